@@ -364,3 +364,123 @@ def monitor_llm_agent_without_context(spark: SparkSession, folder: str) -> DataF
 def monitor_every_agent_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The LLM-agent job once per agent across the fleet, in one plan."""
     return _run(spark, folder, Scope.per_value(standard_config(), "agent_name"), "vigil_every_agent", views=False)
+
+
+# ---------------------------------------------------------------------- settings table
+def _log_columns(spark: SparkSession, folder: str) -> list[str]:
+    return tables.read_table(spark, folder, tables.LOG).columns
+
+
+def validate_monitor_configs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each monitor settings row marked valid or invalid, with the reason."""
+    from vigil.plans.fleet import validate_configs
+    configs = tables.read_table(spark, folder, tables.CONFIGS)
+    return validate_configs(configs, _log_columns(spark, folder))
+
+
+def _configured_scope(spark: SparkSession, folder: str) -> Scope:
+    from vigil.plans.fleet import configured_scope
+    configs = tables.read_table(spark, folder, tables.CONFIGS)
+    return configured_scope(configs, _log_columns(spark, folder), AS_OF)
+
+
+def monitor_configured_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid settings row monitored in one plan; all models' metrics published together."""
+    return _run(spark, folder, _configured_scope(spark, folder), "vigil_configured")
+
+
+# ---------------------------------------------------------------------- views, dashboards, alerts
+def _published(spark: SparkSession, folder: str, job, namespace: str) -> sinks.Targets:
+    job(spark, folder)
+    return _targets(namespace)
+
+
+def monitoring_summary_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored summary view: every metrics row, newest period first."""
+    t = _published(spark, folder, monitor_llm_agent_daily, "vigil_llm_daily")
+    return spark.table(t.view(t.summary_view))
+
+
+def feature_drift_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored feature-drift view: detail rows newest first, then highest PSI."""
+    t = _published(spark, folder, monitor_llm_agent_daily, "vigil_llm_daily")
+    return spark.table(t.view(t.feature_drift_view))
+
+
+def latest_status_per_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored latest view over all configured models: each model's newest row."""
+    t = _published(spark, folder, monitor_configured_models, "vigil_configured")
+    return spark.table(t.view(t.latest_view))
+
+
+def kpi_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard tiles per configured model from its newest period."""
+    from vigil.operators import views
+    return views.kpi_tiles(monitor_configured_models(spark, folder))
+
+
+def metric_time_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard series: max PSI, hallucination rate and request count over time."""
+    from vigil.operators import views
+    return views.metric_series(monitor_llm_agent_daily(spark, folder))
+
+
+def latest_feature_psi(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard bars: every feature's PSI in the model's newest period."""
+    from vigil.operators import views
+    return views.latest_feature_psi(feature_drift_detail_daily(spark, folder))
+
+
+def drift_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard table of feature name, PSI, status and period."""
+    from vigil.operators import views
+    return views.drift_table(feature_drift_detail_daily(spark, folder))
+
+
+def hallucination_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert rows for periods whose hallucination rate reaches 0.10, stored for a notifier."""
+    from vigil.operators import views
+    alerts = views.hallucination_alerts(monitor_llm_agent_daily(spark, folder), 0.10)
+    return sinks.write_alerts(alerts, "vigil_llm_daily.hallucination_alerts")
+
+
+def psi_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert rows for periods whose max PSI reaches 0.25, stored for a notifier."""
+    from vigil.operators import views
+    alerts = views.psi_alerts(monitor_llm_agent_daily(spark, folder), 0.25)
+    return sinks.write_alerts(alerts, "vigil_llm_daily.psi_alerts")
+
+
+def fleet_latest_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Status board: each agent's newest period with its drift and hallucination figures."""
+    from vigil.operators import views
+    board = views.latest(monitor_every_agent_daily(spark, folder))
+    return board.select(F.col(MODEL).alias("agent_name"), PERIOD, "overall_status", "max_feature_psi",
+                        "hallucination_rate_proxy", "request_count")
+
+
+# ---------------------------------------------------------------------- data quality
+def quarantine_unparseable_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature values that are not numbers, over both whole tables, stored in their own table."""
+    from vigil.operators.values import unreadable_values
+    baseline, scoring = _inputs(spark, folder)
+    keep = ["request_id", "ingested_ts"]
+    feats = list(NUMERIC)
+    rows = unreadable_values(scoring, feats, tables.LOG, keep).unionByName(
+        unreadable_values(baseline, feats, tables.BASELINE, keep))
+    sinks.ensure_schema(spark, "vigil_quality")
+    sinks.write_table(rows, "vigil_quality.quarantined_feature_values")
+    return spark.table("vigil_quality.quarantined_feature_values")
+
+
+# ---------------------------------------------------------------------- Kolmogorov-Smirnov
+def ks_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact two-sample KS statistic per numeric feature and period."""
+    from vigil.operators.ks import exact_ks
+    return exact_ks(_plan(spark, folder).numeric_values).select(PERIOD, "feature_name", "ks", "n_baseline", "n_period")
+
+
+def ks_feature_drift_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """KS per numeric feature and period on the grid of baseline percentiles."""
+    from vigil.operators.ks import grid_ks
+    return grid_ks(_plan(spark, folder).numeric_values).select(PERIOD, "feature_name", "ks", "n_baseline", "n_period")

@@ -40,7 +40,17 @@ def running_counts(values: DataFrame, keys: list[str] | None = None) -> DataFram
     values up to and including it, and the key's value count."""
     keys = keys or _keys(values)
     counts = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
-    sliced = counts.repartitionByRange(_slices(values), *keys, "value").withColumn(
+    return running_totals(counts, keys)
+
+
+def running_totals(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Running sum of ``n`` in ``value`` order within each key, for ``(keys, value, n)`` rows.
+
+    Adds ``cum`` (sum of ``n`` up to and including the row) and ``total``.  Rows are
+    range-partitioned on ``(keys, value)`` into slices; a window runs inside each
+    slice and the sums of earlier slices are added, so no key has to fit one task.
+    """
+    sliced = counts.repartitionByRange(_slices(counts), *keys, "value").withColumn(
         "_slice", F.spark_partition_id())
     sliced = materialize(sliced)
     per_slice = sliced.groupBy(*keys, "_slice").agg(F.sum("n").alias("_slice_n"))
@@ -52,26 +62,38 @@ def running_counts(values: DataFrame, keys: list[str] | None = None) -> DataFram
     )
     upto = Window.partitionBy(*keys, "_slice").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     within = sliced.withColumn("_cum", F.sum("n").over(upto))
+    extra = [c for c in counts.columns if c not in (*keys, "value", "n")]
     return within.join(offsets, [*keys, "_slice"]).select(
-        *keys, "value", "n", (F.col("_cum") + F.col("_offset")).alias("cum"), "total")
+        *keys, "value", "n", *extra, (F.col("_cum") + F.col("_offset")).alias("cum"), "total")
 
 
 def exact_edges(values: DataFrame, bins: int = 10) -> DataFrame:
-    """``(keys, edges, edge_count)`` with exact decile edges; keys with no values give no row."""
+    """``(keys, edges, edge_count)`` with exact decile edges; keys with no values give no row.
+
+    A distinct value is an edge when some target rank falls in its run of ties,
+    ``cum - n < r_i <= cum``.  The number of targets at or below a count ``c`` has a
+    closed form (see :func:`_targets_upto`), so the test has the same size for any
+    number of bins.
+    """
     keys = _keys(values)
     rc = running_counts(values, keys)
-    cum, n = F.col("cum"), F.col("n")
-    hit = F.lit(False)
-    for i in range(bins + 1):
-        r = _rank(i, "total", bins)
-        hit = hit | ((r > cum - n) & (r <= cum))
+    hit = _targets_upto(F.col("cum"), bins) > _targets_upto(F.col("cum") - F.col("n"), bins)
     edges = rc.filter(hit).groupBy(*keys).agg(F.array_sort(F.collect_list("value")).alias("edges"))
     return edges.withColumn("edge_count", F.size("edges").cast("int"))
 
 
-def _rank(i: int, total: str, bins: int) -> Column:
-    """``max(1, ceil(i * total / bins))`` in exact long arithmetic."""
-    return F.expr(f"greatest(1L, ({i}L * {total} + {bins - 1}L) div {bins}L)")
+def _targets_upto(c: Column, bins: int) -> Column:
+    """How many target ranks ``r_i = max(1, ceil(i * total / bins))``, ``i = 0..bins``,
+    are at most ``c``: ``r_0 = 1`` counts once ``c >= 1``, and for ``i >= 1``
+    ``ceil(i * total / bins) <= c`` exactly when ``i <= floor(c * bins / total)``."""
+    first = F.when(c >= 1, F.lit(1).cast("long")).otherwise(F.lit(0).cast("long"))
+    rest = F.least(F.lit(bins).cast("long"), _div(c * F.lit(bins).cast("long"), F.col("total")))
+    return first + rest
+
+
+def _div(a: Column, b: Column) -> Column:
+    """Integer division of non-negative longs."""
+    return ((a - F.pmod(a, b)) / b).cast("long")
 
 
 def sketch_edges(values: DataFrame, bins: int = 10, relative_error: float = 0.001) -> DataFrame:

@@ -6,19 +6,25 @@ registered as views under their table names, and serve as test oracles.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
 
 
-def load(name: str) -> str:
-    """The statement in ``<name>.sql`` with the shared scope inlined."""
+def _body(name: str) -> str:
     text = (_HERE / f"{name}.sql").read_text()
-    if "{scoped_inputs}" in text:
-        shared = (_HERE / "scoped_inputs.sql").read_text()
-        shared = "\n".join(line for line in shared.splitlines() if not line.startswith("--"))
-        text = text.replace("{scoped_inputs}", shared)
-    return text
+    return "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+
+
+def load(name: str) -> str:
+    """The statement in ``<name>.sql``; ``{other}`` places inline ``other.sql``."""
+    text = _body(name)
+    while True:
+        match = re.search(r"\{([a-z_]+)\}", text)
+        if not match:
+            return text
+        text = text.replace(match.group(0), _body(match.group(1)))
 
 
 def names() -> list[str]:

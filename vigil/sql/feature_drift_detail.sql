@@ -3,14 +3,7 @@
 -- feature_cat_1, feature_cat_2 per daily period, with drift status.
 WITH
 {scoped_inputs},
-num AS (
-  SELECT 'baseline' AS side, NULL::TIMESTAMP AS metric_time, f.feature_name, f.value
-  FROM base, LATERAL (VALUES ('feature_1', feature_1), ('feature_2', feature_2), ('feature_3', f3), ('feature_4', feature_4)) f(feature_name, value)
-  UNION ALL
-  SELECT 'scoring', metric_time, f.feature_name, f.value
-  FROM score, LATERAL (VALUES ('feature_1', feature_1), ('feature_2', feature_2), ('feature_3', f3), ('feature_4', feature_4)) f(feature_name, value)
-),
-num_ok AS (SELECT * FROM num WHERE value IS NOT NULL AND NOT isnan(value)),
+{numeric_long},
 ranked AS (
   SELECT feature_name, value,
          row_number() OVER (PARTITION BY feature_name ORDER BY value) AS r,
