@@ -484,3 +484,74 @@ def ks_feature_drift_grid(spark: SparkSession, folder: str) -> DataFrame:
     """KS per numeric feature and period on the grid of baseline percentiles."""
     from vigil.operators.ks import grid_ks
     return grid_ks(_plan(spark, folder).numeric_values).select(PERIOD, "feature_name", "ks", "n_baseline", "n_period")
+
+
+# ---------------------------------------------------------------------- history
+def refresh_recent_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental refresh: a run replaces only its own model's recomputed periods.
+
+    The prior table holds an earlier run (run time 2026-11-24, only rows landed by
+    then) for ``llm_daily`` and a copy of it as ``other_model``; the current run then
+    replaces the periods it recomputed.
+    """
+    from vigil.plans.refresh import create_history, replace_periods
+    earlier = datetime(2026, 11, 24, tzinfo=timezone.utc)
+    baseline, scoring = _inputs(spark, folder)
+    run1 = MonitorPlan(baseline, scoring, standard_config(as_of=earlier, scoring_ingested_before=earlier)).metrics()
+    prior = run1.unionByName(run1.withColumn(MODEL, F.lit("other_model")))
+    table = "vigil_refresh.model_monitoring_metrics"
+    sinks.ensure_schema(spark, "vigil_refresh")
+    create_history(prior, table)
+    run2 = MonitorPlan(baseline, scoring, standard_config()).metrics()
+    return replace_periods(run2, table)
+
+
+def replay_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill: each day's run as scheduled at midnight, using only rows landed by then.
+
+    All 30 runs are one plan; each run's row for the day before it is appended to
+    the history table (replacing only that period).
+    """
+    from vigil.plans.refresh import ReplayScope, replace_periods
+    scope = ReplayScope.daily(standard_config(model_name="llm_replay"),
+                              datetime(2026, 11, 2, tzinfo=timezone.utc), AS_OF)
+    baseline, scoring = _inputs(spark, folder)
+    rows = MonitorPlan(baseline, scoring, scope).metrics().withColumn(MODEL, F.lit("llm_replay"))
+    sinks.ensure_schema(spark, "vigil_replay")
+    return replace_periods(rows, "vigil_replay.model_monitoring_history")
+
+
+# ---------------------------------------------------------------------- streaming
+def _stream(spark: SparkSession, folder: str, name: str, alerts: bool = False):
+    from vigil.streaming.refresh import StreamingMonitor, new_state_dir
+    namespace = f"vigil_stream_{name}"
+    baseline = tables.read_table(spark, folder, tables.BASELINE)
+    monitor = StreamingMonitor(spark, baseline, standard_config(), _targets(namespace),
+                               new_state_dir(spark, name),
+                               alerts_table=f"{namespace}.alert_rows" if alerts else None)
+    monitor.run(tables.read_log_stream(spark, folder))
+    return monitor
+
+
+def stream_monitoring_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The LLM-agent metrics table kept current from the log read as a stream."""
+    m = _stream(spark, folder, "metrics")
+    return spark.table(m.targets.metrics).select(*_metric_columns())
+
+
+def stream_feature_drift_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature detail table kept current from the log read as a stream."""
+    from vigil.operators.report import DETAIL_COLUMNS
+    m = _stream(spark, folder, "detail")
+    return spark.table(m.targets.detail).select(*DETAIL_COLUMNS)
+
+
+def stream_alert_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hallucination and PSI alert rows kept current from the streamed metrics."""
+    m = _stream(spark, folder, "alerts", alerts=True)
+    return spark.table(m.alerts_table)
+
+
+def _metric_columns() -> list[str]:
+    from vigil.operators.report import METRIC_COLUMNS
+    return METRIC_COLUMNS

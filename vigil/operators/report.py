@@ -66,7 +66,7 @@ def monitoring_metrics(summary: DataFrame, period: DataFrame, scope: Scope,
 
 def metric_extras(scope: Scope) -> list[str]:
     """Performance columns of the run: accuracy and/or mae as the model types have them."""
+    if scope.performance_columns is not None:
+        return list(scope.performance_columns)
     types = {c.model_type for c in scope.configs}
-    if len(scope.configs) > 1:
-        return ["accuracy", "mae"]
     return [m for m, t in (("accuracy", "classification"), ("mae", "regression")) if t in types]

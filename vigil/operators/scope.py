@@ -76,6 +76,7 @@ def _pick(setting: Column, candidates: list[str], columns: list[str], cast: str
 class Scope:
     configs: tuple[MonitorConfig, ...]
     segment_column: str | None = None
+    performance_columns: tuple[str, ...] | None = None
 
     @classmethod
     def single(cls, cfg: MonitorConfig) -> "Scope":
@@ -88,7 +89,7 @@ class Scope:
         names = [c.model_name for c in configs]
         if len(set(names)) != len(names):
             raise ValueError("model names must be unique")
-        return cls(tuple(configs))
+        return cls(tuple(configs), performance_columns=("accuracy", "mae"))
 
     @classmethod
     def per_value(cls, template: MonitorConfig, column: str) -> "Scope":

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +42,30 @@ def ensure_schema(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
 
 
+def table_location(spark: SparkSession, table: str) -> str | None:
+    """Storage folder of an existing catalog table, or None when there is no such table."""
+    if not spark.catalog.tableExists(table):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else None
+
+
+def fresh_location(spark: SparkSession, table: str) -> str:
+    """A new folder for ``table`` under the warehouse, never one that already holds data."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    namespace, _, name = table.rpartition(".")
+    return f"{warehouse}/{namespace or 'default'}.db/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def write_table(df: DataFrame, table: str, fmt: str = DEFAULT_FORMAT, partition_by: list[str] | None = None) -> None:
-    """Replace ``table`` with the rows of ``df``."""
-    writer = df.write.format(fmt).mode("overwrite")
+    """Replace ``table`` with the rows of ``df``.
+
+    A table this catalog already knows keeps its folder; a new table gets a fresh
+    folder, so files left by another session are never overwritten.
+    """
+    spark = df.sparkSession
+    location = table_location(spark, table) or fresh_location(spark, table)
+    writer = df.write.format(fmt).mode("overwrite").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
