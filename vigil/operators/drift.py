@@ -9,7 +9,8 @@ shuffles of counts, whatever the number of features and periods.
 PSI of a period is ``sum((a - e) * ln(a / e))`` over the buckets seen on either
 side, ``a`` and ``e`` floored at ``eps`` and not renormalised.  Splitting the sum
 into the period's buckets plus a per-feature baseline constant avoids repeating
-the baseline distribution once per period:
+the baseline distribution once per period (``term(0, e)`` is the term of a bucket
+the period lacks):
 
     psi = sum over period buckets b of [term(a_b, e_b) - term(0, e_b) if b in baseline]
           + sum over baseline buckets of term(0, e_b)
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.status import psi_term
@@ -50,9 +51,10 @@ def distributions(observations: DataFrame) -> DataFrame:
     """
     group = _present(observations, [MODEL, SIDE, PERIOD, "feature_name", "feature_type"])
     counts = observations.groupBy(*group, "bucket").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy(*group).agg(F.sum("n").alias("_total"))
-    joined = null_safe_join(counts, totals, group)
-    return joined.withColumn("pct", F.col("n") / F.col("_total")).drop("_total")
+    # A window over already-counted buckets: each group holds one row per bucket seen
+    # for that feature and period, never raw rows, and null periods group together.
+    total = F.sum("n").over(Window.partitionBy(*group))
+    return counts.withColumn("pct", F.col("n") / total)
 
 
 def baseline_distribution(dist: DataFrame) -> DataFrame:
@@ -66,17 +68,27 @@ def period_distribution(dist: DataFrame) -> DataFrame:
 
 
 def psi(dist: DataFrame, eps: float = 1e-6) -> DataFrame:
-    """``(keys, metric_time, psi)``: one row per feature and period with scoring rows."""
+    """``(keys, metric_time, psi)``: one row per feature and period with scoring rows.
+
+    One pass over the distribution rows: a window over each bucket (at most one
+    baseline row plus one row per period) attaches the baseline share to the period
+    rows, one aggregate sums the terms per period (the baseline rows give the
+    constant, under a null period), and a window over each feature's handful of
+    period sums adds the constant.  Keeping it to one branch means the
+    distributions are computed once.
+    """
     keys = feature_keys(dist)
-    base = baseline_distribution(dist).select(*keys, "bucket", F.col("pct").alias("_e"))
-    per = period_distribution(dist).select(*keys, PERIOD, "bucket", F.col("pct").alias("_a"))
-    const = base.groupBy(*keys).agg(F.sum(psi_term(F.lit(0.0), F.col("_e"), eps)).alias("_const"))
-    joined = per.join(base, [*keys, "bucket"], "left")
-    term = psi_term(F.col("_a"), F.col("_e"), eps) - F.when(
-        F.col("_e").isNotNull(), psi_term(F.lit(0.0), F.col("_e"), eps)).otherwise(F.lit(0.0))
-    part = joined.groupBy(*keys, PERIOD).agg(F.sum(term).alias("_part"))
-    out = part.join(const, keys, "left")
-    return out.select(*keys, PERIOD, (F.col("_part") + F.coalesce(F.col("_const"), F.lit(0.0))).alias("psi"))
+    is_base = F.col(SIDE) == "baseline"
+    e = F.max(F.when(is_base, F.col("pct"))).over(Window.partitionBy(*keys, "bucket"))
+    with_e = dist.select(*keys, SIDE, PERIOD, "pct", e.alias("_e"))
+    floor_term = psi_term(F.lit(0.0), F.col("_e"), eps)
+    term = F.when(is_base, floor_term).otherwise(
+        psi_term(F.col("pct"), F.col("_e"), eps)
+        - F.when(F.col("_e").isNotNull(), floor_term).otherwise(F.lit(0.0)))
+    part = with_e.groupBy(*keys, PERIOD).agg(F.sum(term).alias("_part"))
+    const = F.max(F.when(F.col(PERIOD).isNull(), F.col("_part"))).over(Window.partitionBy(*keys))
+    scored = part.select(*keys, PERIOD, (F.col("_part") + F.coalesce(const, F.lit(0.0))).alias("psi"))
+    return scored.filter(F.col(PERIOD).isNotNull())
 
 
 def contributions(dist: DataFrame, eps: float = 1e-6) -> DataFrame:
