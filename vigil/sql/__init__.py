@@ -1,7 +1,9 @@
 """SQL statements (DuckDB dialect) that state what some jobs return.
 
 They are independent restatements of the jobs over the same input tables,
-registered as views under their table names, and serve as test oracles.
+registered as views under their table names, and serve as test oracles.  Shared
+common table expressions live in ``parts/`` and are inlined where a statement
+names them in braces.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ _HERE = Path(__file__).parent
 
 
 def _body(name: str) -> str:
-    text = (_HERE / f"{name}.sql").read_text()
+    path = _HERE / "parts" / f"{name}.sql"
+    text = (path if path.exists() else _HERE / f"{name}.sql").read_text()
     return "\n".join(line for line in text.splitlines() if not line.startswith("--"))
 
 
@@ -28,4 +31,4 @@ def load(name: str) -> str:
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "scoped_inputs")
+    return sorted(p.stem for p in _HERE.glob("*.sql"))

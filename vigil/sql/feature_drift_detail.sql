@@ -4,61 +4,11 @@
 WITH
 {scoped_inputs},
 {numeric_long},
-ranked AS (
-  SELECT feature_name, value,
-         row_number() OVER (PARTITION BY feature_name ORDER BY value) AS r,
-         count(*) OVER (PARTITION BY feature_name) AS n
-  FROM num_ok WHERE side = 'baseline'
-),
-targets AS (
-  SELECT DISTINCT feature_name, greatest(1, CAST(ceil(i * n / 10.0) AS BIGINT)) AS r
-  FROM (SELECT DISTINCT feature_name, n FROM ranked), range(0, 11) t(i)
-),
-edges AS (
-  SELECT feature_name, list_sort(list_distinct(list(value))) AS edges
-  FROM ranked JOIN targets USING (feature_name, r)
-  GROUP BY feature_name
-  HAVING len(list_distinct(list(value))) >= 3
-),
-binned AS (
-  SELECT side, metric_time, feature_name, 'numeric' AS feature_type,
-         CASE WHEN value < edges[1] OR value > edges[len(edges)] THEN 'unknown'
-              ELSE 'bin_' || CAST(least(len(list_filter(edges, lambda e: e <= value)), len(edges) - 1) AS VARCHAR) END AS bucket
-  FROM num_ok JOIN edges USING (feature_name)
-),
-cat AS (
-  SELECT 'baseline' AS side, NULL::TIMESTAMP AS metric_time, f.feature_name, 'categorical' AS feature_type, coalesce(f.v, 'NULL') AS bucket
-  FROM base, LATERAL (VALUES ('feature_cat_1', feature_cat_1), ('feature_cat_2', feature_cat_2)) f(feature_name, v)
-  UNION ALL
-  SELECT 'scoring', metric_time, f.feature_name, 'categorical', coalesce(f.v, 'NULL')
-  FROM score, LATERAL (VALUES ('feature_cat_1', feature_cat_1), ('feature_cat_2', feature_cat_2)) f(feature_name, v)
-),
-obs AS (SELECT * FROM binned UNION ALL SELECT * FROM cat),
-counts AS (
-  SELECT side, metric_time, feature_name, feature_type, bucket, count(*) AS n
-  FROM obs GROUP BY ALL
-),
-dist AS (
-  SELECT *, n / sum(n) OVER (PARTITION BY side, metric_time, feature_name) AS pct FROM counts
-),
-e AS (SELECT feature_name, feature_type, bucket, pct FROM dist WHERE side = 'baseline'),
-a AS (SELECT metric_time, feature_name, feature_type, bucket, pct FROM dist WHERE side = 'scoring'),
-periods AS (SELECT DISTINCT metric_time, feature_name, feature_type FROM a),
-pairs AS (
-  SELECT p.metric_time, p.feature_name, p.feature_type, e.bucket, e.pct AS e_pct, NULL::DOUBLE AS a_pct
-  FROM periods p JOIN e USING (feature_name, feature_type)
-  UNION ALL
-  SELECT metric_time, feature_name, feature_type, bucket, NULL, pct FROM a
-),
-merged AS (
-  SELECT metric_time, feature_name, feature_type, bucket,
-         greatest(coalesce(max(e_pct), 0), 1e-6) AS ev, greatest(coalesce(max(a_pct), 0), 1e-6) AS av
-  FROM pairs GROUP BY ALL
-),
-psi AS (
-  SELECT metric_time, feature_name, feature_type, sum((av - ev) * ln(av / ev)) AS psi
-  FROM merged GROUP BY ALL
-)
+{exact_edges_cte},
+{binned_cte},
+{categorical_long},
+{dist_cte},
+{psi_cte}
 SELECT 'llm_daily' AS model_name, metric_time, feature_name, feature_type, psi,
        CASE WHEN psi >= 0.25 THEN 'critical' WHEN psi >= 0.10 THEN 'warning' ELSE 'normal' END AS drift_status
 FROM psi

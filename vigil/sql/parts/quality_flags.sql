@@ -3,12 +3,12 @@
 WITH
 {scoped_inputs},
 tok AS (
-  SELECT request_id, metric_time, response, retrieved_context,
+  SELECT request_id, event_ts, agent_name, metric_time, response, retrieved_context,
          list_distinct(list_transform(list_filter(string_split_regex(response, '[\t-\r\x1c-\x20\x{85}\p{Z}]+'), lambda p: length(p) > 3), lambda p: lower(trim(p, '.,!?;:()[]{}"''')))) AS rt,
          list_distinct(list_transform(list_filter(string_split_regex(retrieved_context, '[\t-\r\x1c-\x20\x{85}\p{Z}]+'), lambda p: length(p) > 3), lambda p: lower(trim(p, '.,!?;:()[]{}"''')))) AS ct
   FROM score
 )
-SELECT request_id, metric_time,
+SELECT request_id, event_ts, agent_name, metric_time,
        CAST(length(response) AS INTEGER) AS response_length,
        CASE WHEN response IS NULL OR retrieved_context IS NULL THEN NULL ELSE CAST(len(rt) AS INTEGER) END AS response_tokens,
        CASE WHEN response IS NULL OR retrieved_context IS NULL THEN NULL ELSE CAST(len(list_intersect(rt, ct)) AS INTEGER) END AS shared_tokens,
