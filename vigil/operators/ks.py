@@ -40,21 +40,25 @@ def _split(values: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def exact_ks(values: DataFrame) -> DataFrame:
-    """``(keys, metric_time, ks, n_baseline, n_period)`` from long numeric values."""
+    """``(keys, metric_time, ks, n_baseline, n_period)`` from long numeric values.
+
+    Only features with baseline values are scored.
+    """
     keys = [k for k in KEY if k in values.columns]
     base, per = _split(values)
-    base_n = base.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
-    n_base = base_n.groupBy(*keys).agg(F.sum("n").alias("n_baseline"))
     per_counts = per.groupBy(*keys, PERIOD, "value").agg(F.count(F.lit(1)).alias("n"))
-    # Baseline CDF at every period value: period values join the baseline counts with weight 0.
-    points = per_counts.select(*keys, "value").distinct().withColumn("n", F.lit(0).cast("long"))
-    union = base_n.unionByName(points).groupBy(*keys, "value").agg(F.sum("n").alias("n"))
-    cdf_b = running_totals(union, keys).select(
-        *keys, "value", F.col("cum").alias("_b_le"), (F.col("cum") - F.col("n")).alias("_b_lt"))
     cdf_p = running_totals(per_counts, [*keys, PERIOD]).select(
         *keys, PERIOD, "value", F.col("cum").alias("_p_le"), (F.col("cum") - F.col("n")).alias("_p_lt"),
         F.col("total").alias("n_period"))
-    joined = cdf_p.join(cdf_b, [*keys, "value"]).join(n_base, keys)
+    # Baseline CDF at every period value: the period values (taken from the stored
+    # period counts) join the baseline counts with weight 0.
+    points = cdf_p.select(*keys, "value").distinct().withColumn("n", F.lit(0).cast("long"))
+    base_n = base.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
+    union = base_n.unionByName(points).groupBy(*keys, "value").agg(F.sum("n").alias("n"))
+    cdf_b = running_totals(union, keys).filter(F.col("total") > 0).select(
+        *keys, "value", F.col("cum").alias("_b_le"), (F.col("cum") - F.col("n")).alias("_b_lt"),
+        F.col("total").alias("n_baseline"))
+    joined = cdf_p.join(cdf_b, [*keys, "value"])
     nb, np_ = F.col("n_baseline").cast("double"), F.col("n_period").cast("double")
     at = F.abs(F.col("_b_le") / nb - F.col("_p_le") / np_)
     below = F.abs(F.col("_b_lt") / nb - F.col("_p_lt") / np_)

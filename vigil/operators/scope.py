@@ -163,11 +163,15 @@ class Scope:
         """Baseline rows tagged with ``model_name``: agent filter, then lookback."""
         return self._tag(df, "baseline")
 
-    def scoring(self, df: DataFrame) -> DataFrame:
-        """Scoring rows tagged with ``model_name`` and ``metric_time`` plus metric inputs."""
-        return self._tag(df, "scoring")
+    def scoring(self, df: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
+        """Scoring rows tagged with ``model_name`` and ``metric_time`` plus metric inputs.
 
-    def _tag(self, df: DataFrame, side: str) -> DataFrame:
+        ``baseline`` (the untagged baseline input) is only needed by scopes whose
+        model keys depend on it.
+        """
+        return self._tag(df, "scoring", baseline)
+
+    def _tag(self, df: DataFrame, side: str, baseline: DataFrame | None = None) -> DataFrame:
         cfg = self.template
         ts = cfg.timestamp_column
         if self.segment_column is not None or len(self.configs) == 1:

@@ -36,7 +36,7 @@ class MonitorPlan:
         self.cfg = scope.template
         self.spark: SparkSession = baseline.sparkSession
         self.baseline_rows = scope.baseline(baseline)
-        self.scoring_rows = scope.scoring(scoring)
+        self.scoring_rows = scope.scoring(scoring, baseline=baseline)
         self._cache: dict[str, DataFrame] = {}
 
     def _memo(self, name, build):

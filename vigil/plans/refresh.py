@@ -69,8 +69,13 @@ class ReplayScope(Scope):
     Run ``D`` keeps the log rows that had landed before ``D`` and reports period
     ``D - 1``.  A period's metrics depend only on its own rows and the baseline, so
     every log row belongs to at most one run (the day after its period) and is
-    never copied; baseline rows are matched to every run whose lookback holds
-    them, through a broadcast of the (bounded) list of runs.
+    never copied.
+
+    Baselines are shared: run ``D`` sees the baseline rows from its cutoff on, and
+    runs whose cutoffs fall before the same first baseline day see the same rows.
+    Each run is mapped to that day (its baseline key); baseline rows are copied once
+    per distinct key, not once per run.  ``model_name`` inside the plan is the
+    baseline key; callers relabel the output.
     """
 
     run_days: tuple[datetime, ...] = ()
@@ -87,28 +92,44 @@ class ReplayScope(Scope):
 
     def _runs(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType([
-            T.StructField(MODEL, T.StringType()),
-            T.StructField("_run_at", T.TimestampType()),
+            T.StructField("_run", T.StringType()),
             T.StructField("_baseline_cutoff", T.TimestampType()),
         ])
-        rows = [(c.model_name, c.as_of, c.baseline_cutoff) for c in self.configs]
+        rows = [(c.model_name, c.baseline_cutoff) for c in self.configs]
         return spark.createDataFrame(rows, schema)
 
-    def _tag(self, df: DataFrame, side: str) -> DataFrame:
+    def baseline_keys(self, baseline: DataFrame) -> DataFrame:
+        """``(_run, model_name)``: each run's baseline key, the first baseline day at or
+        after its cutoff (``none`` when no baseline row is that recent).
+
+        Built from the distinct baseline days, so it has at most one row per run.
+        """
+        ts = F.col(self.template.timestamp_column)
+        days = baseline.filter(ts.isNotNull()).select(period_start(ts, "day").alias("_day")).distinct()
+        runs = F.broadcast(self._runs(baseline.sparkSession))
+        reach = runs.join(days, F.col("_baseline_cutoff").isNull() | (F.col("_day") >= F.col("_baseline_cutoff")), "left")
+        first = reach.groupBy("_run").agg(F.min("_day").alias("_first"))
+        return first.select("_run", F.coalesce(F.date_format(F.col("_first"), "yyyy-MM-dd"), F.lit("none")).alias(MODEL),
+                            F.col("_first"))
+
+    def _tag(self, df: DataFrame, side: str, baseline: DataFrame | None = None) -> DataFrame:
         cfg = self.template
         ts = F.col(cfg.timestamp_column)
         if side == "baseline":
-            runs = F.broadcast(self._runs(df.sparkSession))
-            cond = F.col("_baseline_cutoff").isNull() | (ts >= F.col("_baseline_cutoff"))
-            return df.filter(ts.isNotNull()).join(runs, cond).drop("_run_at", "_baseline_cutoff")
+            keys = F.broadcast(self.baseline_keys(df).select(MODEL, "_first").distinct())
+            rows = df.filter(ts.isNotNull()).withColumn("_day", period_start(ts, "day"))
+            return rows.join(keys, F.col("_day") >= F.col("_first")).drop("_day", "_first")
         first, last = self.run_days[0], self.run_days[-1]
         day = period_start(ts, "day")
         run_at = F.timestamp_micros(F.unix_micros(day) + F.lit(86400 * 1_000_000))
         df = df.filter((ts >= F.lit(first - timedelta(days=1))) & (ts < F.lit(last)))
         df = df.withColumn("_run_at", run_at).filter(F.col(cfg.ingested_column) < F.col("_run_at"))
         run_day = F.date_from_unix_date((F.unix_seconds(F.col("_run_at")) / 86400).cast("int"))
-        df = df.withColumn(MODEL, run_day.cast("string")).drop("_run_at")
-        df = df.withColumn(PERIOD, day)
+        df = df.withColumn("_run", run_day.cast("string")).drop("_run_at")
+        if baseline is None:
+            raise ValueError("replay scoring rows need the baseline input to find each run's baseline key")
+        keys = F.broadcast(self.baseline_keys(baseline).select("_run", MODEL))
+        df = df.join(keys, "_run", "left").drop("_run").withColumn(PERIOD, day)
         return self._metric_inputs_literal(df, cfg)
 
 

@@ -20,8 +20,10 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vigil.config import MonitorConfig
 from vigil.operators import drift, edges as edges_op, quality, report, values, views
@@ -31,6 +33,8 @@ from vigil.plans.refresh import replace_periods
 from vigil.session import checkpoint_dir
 from vigil.sources import sinks
 
+PERIOD_KEY = "period_key"
+
 # Per-row inputs of the period rates: each rate is the sum over the count of non-null values.
 RATE_INPUTS = {
     "avg_response_length": "response_length",
@@ -92,15 +96,35 @@ class StreamingMonitor:
             parts += [F.sum(F.col(column).cast("double")).alias(f"{name}_sum"), F.count(column).alias(f"{name}_n")]
         sums = flags.groupBy(MODEL, PERIOD).agg(F.count(F.lit(1)).alias("request_count"), *parts)
         # Replaying a batch id rewrites the same folders: its rows are never counted twice.
-        counts.write.mode("overwrite").parquet(f"{self.state_dir}/bucket_counts/batch_id={batch_id}")
-        sums.write.mode("overwrite").parquet(f"{self.state_dir}/period_sums/batch_id={batch_id}")
-        touched = self.spark.read.parquet(f"{self.state_dir}/period_sums/batch_id={batch_id}").select(
-            MODEL, PERIOD).distinct()
-        self._republish(touched)
-
-    def _republish(self, touched: DataFrame) -> None:
-        all_counts = self.spark.read.parquet(f"{self.state_dir}/bucket_counts").drop("batch_id")
-        counts = all_counts.join(F.broadcast(touched), [MODEL, PERIOD], "left_semi").groupBy(
+        # Partials are stored by period key (epoch microseconds), so republishing reads
+        # only the touched periods' folders.
+        key = F.unix_micros(F.col(PERIOD)).alias(PERIOD_KEY)
+        counts.select("*", key).write.mode("overwrite").partitionBy(PERIOD_KEY).parquet(
+            f"{self.state_dir}/bucket_counts/batch_id={batch_id}")
+        sums.select("*", key).write.mode("overwrite").partitionBy(PERIOD_KEY).parquet(
+            f"{self.state_dir}/period_sums/batch_id={batch_id}")
+        self._schemas = {"bucket_counts": counts.schema, "period_sums": sums.schema}
+        # The periods one micro-batch touched: a handful of keys within the lookback.
+        written = self._partials("period_sums", None, batch_id)
+        touched_keys = [r[0] for r in written.select(PERIOD_KEY).distinct().collect()]
+        if touched_keys:
+            self._republish(touched_keys)
+
+    def _partials(self, kind: str, touched_keys: list[int] | None, batch_id: int | None = None) -> DataFrame:
+        """Stored partials of the touched periods (or of one batch); empty when none were written."""
+        folder = f"{self.state_dir}/{kind}" + (f"/batch_id={batch_id}" if batch_id is not None else "")
+        try:
+            rows = self.spark.read.parquet(folder)
+        except AnalysisException:
+            schema = T.StructType(self._schemas[kind].fields + [T.StructField(PERIOD_KEY, T.LongType())])
+            return self.spark.createDataFrame([], schema)
+        if touched_keys is None:
+            return rows
+        return rows.filter(F.col(PERIOD_KEY).isin(touched_keys)).drop("batch_id", PERIOD_KEY)
+
+    def _republish(self, touched_keys: list[int]) -> None:
+        all_counts = self._partials("bucket_counts", touched_keys)
+        counts = all_counts.groupBy(
             MODEL, PERIOD, "feature_name", "feature_type", "bucket").agg(F.sum("n").alias("n"))
         totals = counts.groupBy(MODEL, PERIOD, "feature_name", "feature_type").agg(F.sum("n").alias("_t"))
         per = counts.join(totals, [MODEL, PERIOD, "feature_name", "feature_type"]).select(
@@ -110,8 +134,9 @@ class StreamingMonitor:
         detail = report.feature_detail(drift.psi(dist, self.cfg.eps), self.scope)
         detail_rows = replace_periods(detail, self.targets.detail)
 
-        all_sums = self.spark.read.parquet(f"{self.state_dir}/period_sums").drop("batch_id")
-        sums = all_sums.join(F.broadcast(touched), [MODEL, PERIOD], "left_semi").groupBy(MODEL, PERIOD).agg(
+        all_sums = self._partials("period_sums", touched_keys)
+        touched = all_sums.select(MODEL, PERIOD).distinct()
+        sums = all_sums.groupBy(MODEL, PERIOD).agg(
             *[F.sum(c).alias(c) for c in all_sums.columns if c not in (MODEL, PERIOD)])
 
         rates = [F.when(F.col(f"{n}_n") > 0, F.col(f"{n}_sum") / F.col(f"{n}_n")).alias(n) for n in RATE_INPUTS]
