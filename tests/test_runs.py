@@ -3,14 +3,13 @@
 import os
 import shutil
 import tempfile
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
-import pytest
 from pyspark.sql import functions as F
 
 from vigil import MonitorPlan, Scope, jobs
 from vigil.plans.fleet import configs_from_table, validate_configs
-from vigil.plans.refresh import ReplayScope, create_history, replace_periods
+from vigil.plans.refresh import ReplayScope, replace_periods
 from vigil.sources import sinks, tables
 from vigil.streaming.refresh import StreamingMonitor
 
@@ -76,7 +75,7 @@ def test_replay_equals_separate_daily_runs(spark, sf001):
     for cfg in scope.configs:
         run = MonitorPlan(baseline, scoring, jobs.standard_config(
             model_name="r", as_of=cfg.as_of, scoring_ingested_before=cfg.as_of)).metrics()
-        day_before = cfg.as_of.replace(tzinfo=None) - (cfg.as_of - cfg.as_of.replace(day=cfg.as_of.day - 1))
+        day_before = cfg.as_of.replace(tzinfo=None) - timedelta(days=1)
         want += spark_rows(run.filter(F.col("metric_time") == F.lit(day_before)))
     assert got == sorted(want, key=repr)
 

@@ -74,3 +74,26 @@ def grounded_flag(n_response: Column, n_shared: Column, threshold: float = 0.20)
     ok = n_response.isNotNull() & (n_response > 0)
     ratio = F.when(ok, n_shared.cast("double") / n_response.cast("double"))
     return F.when(ok & (ratio >= F.lit(threshold)), F.lit(1)).otherwise(F.lit(0)).cast("int")
+
+
+TEXT_FLAG_COLUMNS = ("response_length", "response_tokens", "shared_tokens", "is_grounded_proxy",
+                     "hallucination_proxy", "overconfident_language_flag")
+
+
+def text_flags(response: Column, context: Column | None, min_length: int = 3, threshold: float = 0.20,
+               phrases: tuple[str, ...] = CERTAINTY_PHRASES) -> dict[str, Column]:
+    """The per-row text proxies of one (response, context) pair, by output column name.
+
+    Without a context the word counts and both grounding flags are null.
+    """
+    out = {"response_length": response_length(response).cast("int"),
+           "overconfident_language_flag": overconfidence_flag(response, phrases)}
+    if context is None:
+        null = F.lit(None).cast("int")
+        out.update(response_tokens=null, shared_tokens=null, is_grounded_proxy=null, hallucination_proxy=null)
+        return out
+    n_resp, n_shared = grounding_counts(token_set(response, min_length), token_set(context, min_length))
+    grounded = grounded_flag(n_resp, n_shared, threshold)
+    out.update(response_tokens=n_resp, shared_tokens=n_shared, is_grounded_proxy=grounded,
+               hallucination_proxy=(F.lit(1) - grounded).cast("int"))
+    return out

@@ -12,13 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.config import MonitorConfig
-from vigil.functions.text import (
-    grounded_flag,
-    grounding_counts,
-    overconfidence_flag,
-    response_length,
-    token_set,
-)
+from vigil.functions.text import TEXT_FLAG_COLUMNS, text_flags, token_set
 from vigil.operators.scope import MODEL, PERIOD
 
 
@@ -27,24 +21,19 @@ def quality_flags(scoring: DataFrame, cfg: MonitorConfig) -> DataFrame:
     ``is_grounded_proxy``, ``hallucination_proxy`` and ``overconfident_language_flag``.
 
     Without a context column the two grounding flags are null; for models that are
-    not LLM agents every quality column is null.
+    not LLM agents every quality column is null.  Scopes that copy rows to several
+    models compute these columns once per row before the copy; they are kept.
     """
-    r_tok = token_set(F.col("_response"), cfg.min_token_length)
-    c_tok = token_set(F.col("_context"), cfg.min_token_length)
-    n_resp, n_shared = grounding_counts(r_tok, c_tok)
-    has_ctx = F.col("_has_context")
-    with_counts = scoring.withColumn("response_tokens", F.when(has_ctx, n_resp)).withColumn(
-        "shared_tokens", F.when(has_ctx, n_shared))
-    grounded = F.when(has_ctx, grounded_flag(F.col("response_tokens"), F.col("shared_tokens"),
-                                             cfg.grounding_threshold))
-    return (
-        with_counts
-        .withColumn("response_length", F.when(F.col("_is_llm"), response_length(F.col("_response"))))
-        .withColumn("is_grounded_proxy", grounded.cast("int"))
-        .withColumn("hallucination_proxy", (F.lit(1) - F.col("is_grounded_proxy")).cast("int"))
-        .withColumn("overconfident_language_flag",
-                    F.when(F.col("_is_llm"), overconfidence_flag(F.col("_response"), cfg.certainty_phrases)))
-    )
+    if all(c in scoring.columns for c in TEXT_FLAG_COLUMNS):
+        return scoring
+    flags = text_flags(F.col("_response"), F.col("_context"), cfg.min_token_length,
+                       cfg.grounding_threshold, cfg.certainty_phrases)
+    has_ctx, is_llm = F.col("_has_context"), F.col("_is_llm")
+    cols = []
+    for name in TEXT_FLAG_COLUMNS:
+        gate = is_llm if name in ("response_length", "overconfident_language_flag") else has_ctx
+        cols.append(F.when(gate, flags[name]).cast("int").alias(name))
+    return scoring.select("*", *cols)
 
 
 def period_metrics(flags: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.config import MonitorConfig
+from vigil.functions.text import TEXT_FLAG_COLUMNS, text_flags
 
 MODEL = "model_name"
 PERIOD = "metric_time"
@@ -139,6 +140,7 @@ class Scope:
             T.StructField("_context_column", T.StringType()),
             T.StructField("_prediction_column", T.StringType()),
             T.StructField("_label_column", T.StringType()),
+            T.StructField("_text_pair", T.IntegerType()),
             T.StructField("psi_warn", T.DoubleType()),
             T.StructField("psi_crit", T.DoubleType()),
             T.StructField("hallucination_warn", T.DoubleType()),
@@ -152,12 +154,17 @@ class Scope:
                 c.context_column if c.has_context else None,
                 c.prediction_column if c.model_type != "llm_agent" else None,
                 c.label_column if c.model_type != "llm_agent" else None,
+                self.text_pairs().index(_text_pair(c)) if c.model_type == "llm_agent" else None,
                 float(c.psi_warn), float(c.psi_crit), float(c.hallucination_warn), float(c.hallucination_crit),
             )
             for c in self.configs
         ]
         return spark.createDataFrame(rows, schema)
 
+    def text_pairs(self) -> list[tuple[str, str | None]]:
+        """Distinct (response, context) column pairs of the LLM models, in order."""
+        return _ordered_union([[_text_pair(c)] for c in self.configs if c.model_type == "llm_agent"])
+
     # ------------------------------------------------------------------ tagging
     def baseline(self, df: DataFrame) -> DataFrame:
         """Baseline rows tagged with ``model_name``: agent filter, then lookback."""
@@ -205,6 +212,8 @@ class Scope:
             F.struct(F.lit(False).alias("_pooled"), F.col(cfg.agent_column).cast("string").alias("_agent")),
             F.struct(F.lit(True).alias("_pooled"), F.lit(None).cast("string").alias("_agent")),
         )
+        if side == "scoring":
+            df = self._text_flags_once(df)
         df = df.withColumn("_key", F.explode(keys)).select("*", "_key._pooled", "_key._agent").drop("_key")
         s = settings.alias("s")
         joined = df.alias("d").join(
@@ -224,6 +233,17 @@ class Scope:
         out = out.withColumn(PERIOD, period_start(F.col(ts), F.col("_grain")))
         return self._metric_inputs_many(out, df.columns)
 
+    def _text_flags_once(self, df: DataFrame) -> DataFrame:
+        """Text proxies per row for each (response, context) pair, before rows are copied
+        to models, so a row shared by several LLM models is tokenised once per pair."""
+        cfg = self.template
+        structs = []
+        for i, (resp, ctx) in enumerate(self.text_pairs()):
+            flags = text_flags(F.col(resp).cast("string"), F.col(ctx).cast("string") if ctx else None,
+                               cfg.min_token_length, cfg.grounding_threshold, cfg.certainty_phrases)
+            structs.append(F.struct(*[flags[n].alias(n) for n in TEXT_FLAG_COLUMNS]).alias(f"_text{i}"))
+        return df.select("*", *structs)
+
     # ------------------------------------------------------------------ metric inputs
     def _metric_inputs_literal(self, df: DataFrame, cfg: MonitorConfig) -> DataFrame:
         null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("double")
@@ -258,8 +278,16 @@ class Scope:
         correct = F.when(mtype == "classification",
                          F.when(pred_s == label_s, F.lit(1.0)).otherwise(F.lit(0.0)))
         abs_err = F.when(mtype == "regression", F.abs(pred_d - label_d))
+        pair = F.col("_text_pair")
+        text_cols = []
+        for name in TEXT_FLAG_COLUMNS:
+            picked = F.lit(None).cast("int")
+            for i in range(len(self.text_pairs())):
+                picked = F.when(pair == i, F.col(f"_text{i}.{name}")).otherwise(picked)
+            text_cols.append(picked.cast("int").alias(name))
         out = df.select(
             *[c for c in df.columns if not c.startswith("_")],
+            *text_cols,
             (mtype == "llm_agent").alias("_is_llm"),
             F.col("_context_column").isNotNull().alias("_has_context"),
             _pick(F.col("_response_column"), responses, data_columns).alias("_response"),
@@ -270,7 +298,11 @@ class Scope:
         return out
 
 
-def _ordered_union(lists) -> list[str]:
+def _text_pair(cfg: MonitorConfig) -> tuple[str, str | None]:
+    return (cfg.response_column, cfg.context_column if cfg.has_context else None)
+
+
+def _ordered_union(lists) -> list:
     seen: list[str] = []
     for items in lists:
         for item in items:
