@@ -6,7 +6,7 @@ the JVM next to the scan; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.config import CERTAINTY_PHRASES, TOKEN_STRIP_CHARS
@@ -80,20 +80,27 @@ TEXT_FLAG_COLUMNS = ("response_length", "response_tokens", "shared_tokens", "is_
                      "hallucination_proxy", "overconfident_language_flag")
 
 
-def text_flags(response: Column, context: Column | None, min_length: int = 3, threshold: float = 0.20,
-               phrases: tuple[str, ...] = CERTAINTY_PHRASES) -> dict[str, Column]:
-    """The per-row text proxies of one (response, context) pair, by output column name.
+def with_text_flags(df: DataFrame, response: Column, context: Column | None, prefix: str = "",
+                    min_length: int = 3, threshold: float = 0.20,
+                    phrases: tuple[str, ...] = CERTAINTY_PHRASES) -> DataFrame:
+    """Adds the per-row text proxies of one (response, context) pair as columns
+    ``<prefix><name>`` for each name in :data:`TEXT_FLAG_COLUMNS`.
 
-    Without a context the word counts and both grounding flags are null.
+    The word sets are computed once, as their own columns, and every count and flag
+    reads those columns, so each text is tokenised once per row.  Without a context
+    the word counts and both grounding flags are null.
     """
-    out = {"response_length": response_length(response).cast("int"),
-           "overconfident_language_flag": overconfidence_flag(response, phrases)}
+    p = prefix
+    out = df.select("*", response_length(response).cast("int").alias(f"{p}response_length"),
+                    overconfidence_flag(response, phrases).alias(f"{p}overconfident_language_flag"))
     if context is None:
         null = F.lit(None).cast("int")
-        out.update(response_tokens=null, shared_tokens=null, is_grounded_proxy=null, hallucination_proxy=null)
-        return out
-    n_resp, n_shared = grounding_counts(token_set(response, min_length), token_set(context, min_length))
-    grounded = grounded_flag(n_resp, n_shared, threshold)
-    out.update(response_tokens=n_resp, shared_tokens=n_shared, is_grounded_proxy=grounded,
-               hallucination_proxy=(F.lit(1) - grounded).cast("int"))
-    return out
+        return out.select("*", *[null.alias(f"{p}{n}") for n in
+                                 ("response_tokens", "shared_tokens", "is_grounded_proxy", "hallucination_proxy")])
+    words = out.select("*", token_set(response, min_length).alias(f"{p}_rt"), token_set(context, min_length).alias(f"{p}_ct"))
+    n_resp, n_shared = grounding_counts(F.col(f"{p}_rt"), F.col(f"{p}_ct"))
+    counted = words.select("*", n_resp.alias(f"{p}response_tokens"), n_shared.alias(f"{p}shared_tokens")).drop(
+        f"{p}_rt", f"{p}_ct")
+    grounded = grounded_flag(F.col(f"{p}response_tokens"), F.col(f"{p}shared_tokens"), threshold)
+    flagged = counted.select("*", grounded.alias(f"{p}is_grounded_proxy"))
+    return flagged.select("*", (F.lit(1) - F.col(f"{p}is_grounded_proxy")).cast("int").alias(f"{p}hallucination_proxy"))

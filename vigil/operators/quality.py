@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.config import MonitorConfig
-from vigil.functions.text import TEXT_FLAG_COLUMNS, text_flags, token_set
+from vigil.functions.text import TEXT_FLAG_COLUMNS, token_set, with_text_flags
 from vigil.operators.scope import MODEL, PERIOD
 
 
@@ -26,14 +26,14 @@ def quality_flags(scoring: DataFrame, cfg: MonitorConfig) -> DataFrame:
     """
     if all(c in scoring.columns for c in TEXT_FLAG_COLUMNS):
         return scoring
-    flags = text_flags(F.col("_response"), F.col("_context"), cfg.min_token_length,
-                       cfg.grounding_threshold, cfg.certainty_phrases)
+    flagged = with_text_flags(scoring, F.col("_response"), F.col("_context"), "_t_", cfg.min_token_length,
+                              cfg.grounding_threshold, cfg.certainty_phrases)
     has_ctx, is_llm = F.col("_has_context"), F.col("_is_llm")
     cols = []
     for name in TEXT_FLAG_COLUMNS:
         gate = is_llm if name in ("response_length", "overconfident_language_flag") else has_ctx
-        cols.append(F.when(gate, flags[name]).cast("int").alias(name))
-    return scoring.select("*", *cols)
+        cols.append(F.when(gate, F.col(f"_t_{name}")).cast("int").alias(name))
+    return flagged.select(*scoring.columns, *cols)
 
 
 def period_metrics(flags: DataFrame, keys: list[str] | None = None) -> DataFrame:

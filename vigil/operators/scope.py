@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.config import MonitorConfig
-from vigil.functions.text import TEXT_FLAG_COLUMNS, text_flags
+from vigil.functions.text import TEXT_FLAG_COLUMNS, with_text_flags
 
 MODEL = "model_name"
 PERIOD = "metric_time"
@@ -237,12 +237,10 @@ class Scope:
         """Text proxies per row for each (response, context) pair, before rows are copied
         to models, so a row shared by several LLM models is tokenised once per pair."""
         cfg = self.template
-        structs = []
         for i, (resp, ctx) in enumerate(self.text_pairs()):
-            flags = text_flags(F.col(resp).cast("string"), F.col(ctx).cast("string") if ctx else None,
-                               cfg.min_token_length, cfg.grounding_threshold, cfg.certainty_phrases)
-            structs.append(F.struct(*[flags[n].alias(n) for n in TEXT_FLAG_COLUMNS]).alias(f"_text{i}"))
-        return df.select("*", *structs)
+            df = with_text_flags(df, F.col(resp).cast("string"), F.col(ctx).cast("string") if ctx else None,
+                                 f"_text{i}_", cfg.min_token_length, cfg.grounding_threshold, cfg.certainty_phrases)
+        return df
 
     # ------------------------------------------------------------------ metric inputs
     def _metric_inputs_literal(self, df: DataFrame, cfg: MonitorConfig) -> DataFrame:
@@ -283,7 +281,7 @@ class Scope:
         for name in TEXT_FLAG_COLUMNS:
             picked = F.lit(None).cast("int")
             for i in range(len(self.text_pairs())):
-                picked = F.when(pair == i, F.col(f"_text{i}.{name}")).otherwise(picked)
+                picked = F.when(pair == i, F.col(f"_text{i}_{name}")).otherwise(picked)
             text_cols.append(picked.cast("int").alias(name))
         out = df.select(
             *[c for c in df.columns if not c.startswith("_")],
