@@ -44,3 +44,13 @@ def test_configured_models_scan_each_input_column_set_once(spark, sf001):
     single = _plan_text(_plan(spark, sf001).metrics())
     assert text.count("inference_logs.parquet") <= single.count("inference_logs.parquet") + 1
     assert isinstance(scope, Scope) and len(scope.configs) == 10
+
+
+def test_each_text_is_tokenised_once_per_row(spark, sf001):
+    from vigil.plans.fleet import configured_scope
+    configs = tables.read_table(spark, sf001, "monitor_configs")
+    scope = configured_scope(configs, tables.read_table(spark, sf001, "inference_logs").columns, jobs.AS_OF)
+    for plan in (_plan(spark, sf001), _plan(spark, sf001, scope)):
+        text = _plan_text(plan.period_metrics)
+        # One split for the response and one for the context, however many models share the row.
+        assert text.count("split(") == 2 and text.count("array_intersect(") == 1

@@ -208,10 +208,10 @@ class Scope:
         settings = self.settings(spark)
         # Each row may match its own agent's models and every pooled model: expand it
         # into both match keys and equi-join the (bounded, broadcast) settings table.
-        keys = F.array(
-            F.struct(F.lit(False).alias("_pooled"), F.col(cfg.agent_column).cast("string").alias("_agent")),
-            F.struct(F.lit(True).alias("_pooled"), F.lit(None).cast("string").alias("_agent")),
-        )
+        own = F.struct(F.lit(False).alias("_pooled"), F.col(cfg.agent_column).cast("string").alias("_agent"))
+        pooled = F.struct(F.lit(True).alias("_pooled"), F.lit(None).cast("string").alias("_agent"))
+        kinds = {c.agent_filter is None for c in self.configs}
+        keys = F.array(*([own] if False in kinds else []), *([pooled] if True in kinds else []))
         if side == "scoring":
             df = self._text_flags_once(df)
         df = df.withColumn("_key", F.explode(keys)).select("*", "_key._pooled", "_key._agent").drop("_key")
