@@ -25,6 +25,7 @@ from vigil.config import MonitorConfig
 from vigil.operators import drift, edges as edges_op, quality, report, values
 from vigil.operators.scope import MODEL, PERIOD, Scope
 from vigil.operators.values import SIDE
+from vigil.session import materialize
 from vigil.sources import sinks
 
 
@@ -105,7 +106,13 @@ class MonitorPlan:
 
     @property
     def contributions(self) -> DataFrame:
-        return self._memo("contributions", lambda: drift.contributions(self.distributions, self.cfg.eps))
+        """Each bucket's PSI term per feature and period.
+
+        The report joins the distribution rows with themselves (baseline buckets
+        repeated for every period), so the distribution rows, which are small next to
+        the inputs, are checkpointed once instead of recomputed for each branch.
+        """
+        return self._memo("contributions", lambda: drift.contributions(materialize(self.distributions), self.cfg.eps))
 
     @property
     def detail(self) -> DataFrame:
