@@ -334,6 +334,12 @@ def monitor_llm_agent_daily(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, standard_config(), "vigil_llm_daily")
 
 
+def _daily_published(spark: SparkSession, folder: str, namespace: str) -> sinks.Targets:
+    """The daily LLM-agent job published into ``namespace`` (tables and views)."""
+    _run(spark, folder, standard_config(), namespace)
+    return _targets(namespace)
+
+
 def monitor_llm_agent_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """The whole LLM-agent job at hourly grain."""
     return _run(spark, folder, standard_config(model_name="llm_hourly", time_grain="hour"), "vigil_llm_hourly")
@@ -389,72 +395,77 @@ def monitor_configured_models(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder, _configured_scope(spark, folder), "vigil_configured")
 
 
-# ---------------------------------------------------------------------- views, dashboards, alerts
-def _published(spark: SparkSession, folder: str, job, namespace: str) -> sinks.Targets:
-    job(spark, folder)
+def _configured_published(spark: SparkSession, folder: str, namespace: str) -> sinks.Targets:
+    _run(spark, folder, _configured_scope(spark, folder), namespace)
     return _targets(namespace)
 
 
+# ---------------------------------------------------------------------- views, dashboards, alerts
 def monitoring_summary_view(spark: SparkSession, folder: str) -> DataFrame:
     """The stored summary view: every metrics row, newest period first."""
-    t = _published(spark, folder, monitor_llm_agent_daily, "vigil_llm_daily")
+    t = _daily_published(spark, folder, "vigil_summary_view")
     return spark.table(t.view(t.summary_view))
 
 
 def feature_drift_view(spark: SparkSession, folder: str) -> DataFrame:
     """The stored feature-drift view: detail rows newest first, then highest PSI."""
-    t = _published(spark, folder, monitor_llm_agent_daily, "vigil_llm_daily")
+    t = _daily_published(spark, folder, "vigil_feature_drift_view")
     return spark.table(t.view(t.feature_drift_view))
 
 
 def latest_status_per_model(spark: SparkSession, folder: str) -> DataFrame:
     """The stored latest view over all configured models: each model's newest row."""
-    t = _published(spark, folder, monitor_configured_models, "vigil_configured")
+    t = _configured_published(spark, folder, "vigil_latest_view")
     return spark.table(t.view(t.latest_view))
 
 
 def kpi_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard tiles per configured model from its newest period."""
     from vigil.operators import views
-    return views.kpi_tiles(monitor_configured_models(spark, folder))
+    t = _configured_published(spark, folder, "vigil_kpi_tiles")
+    return views.kpi_tiles(spark.table(t.view(t.latest_view)))
 
 
 def metric_time_series(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard series: max PSI, hallucination rate and request count over time."""
     from vigil.operators import views
-    return views.metric_series(monitor_llm_agent_daily(spark, folder))
+    t = _daily_published(spark, folder, "vigil_metric_series")
+    return views.metric_series(spark.table(t.metrics))
 
 
 def latest_feature_psi(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard bars: every feature's PSI in the model's newest period."""
     from vigil.operators import views
-    return views.latest_feature_psi(feature_drift_detail_daily(spark, folder))
+    return views.latest_feature_psi(_publish_detail(spark, folder, standard_config(), "vigil_latest_feature_psi"))
 
 
 def drift_table(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard table of feature name, PSI, status and period."""
     from vigil.operators import views
-    return views.drift_table(feature_drift_detail_daily(spark, folder))
+    return views.drift_table(_publish_detail(spark, folder, standard_config(), "vigil_drift_table"))
 
 
 def hallucination_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert rows for periods whose hallucination rate reaches 0.10, stored for a notifier."""
     from vigil.operators import views
-    alerts = views.hallucination_alerts(monitor_llm_agent_daily(spark, folder), 0.10)
-    return sinks.write_alerts(alerts, "vigil_llm_daily.hallucination_alerts")
+    t = _daily_published(spark, folder, "vigil_hallucination_alerts")
+    alerts = views.hallucination_alerts(spark.table(t.metrics), 0.10)
+    return sinks.write_alerts(alerts, f"{t.namespace}.alert_rows")
 
 
 def psi_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert rows for periods whose max PSI reaches 0.25, stored for a notifier."""
     from vigil.operators import views
-    alerts = views.psi_alerts(monitor_llm_agent_daily(spark, folder), 0.25)
-    return sinks.write_alerts(alerts, "vigil_llm_daily.psi_alerts")
+    t = _daily_published(spark, folder, "vigil_psi_alerts")
+    alerts = views.psi_alerts(spark.table(t.metrics), 0.25)
+    return sinks.write_alerts(alerts, f"{t.namespace}.alert_rows")
 
 
 def fleet_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     """Status board: each agent's newest period with its drift and hallucination figures."""
     from vigil.operators import views
-    board = views.latest(monitor_every_agent_daily(spark, folder))
+    board = views.latest(_run(spark, folder, Scope.per_value(standard_config(), "agent_name"),
+                              "vigil_fleet_status", views=False))
     return board.select(F.col(MODEL).alias("agent_name"), PERIOD, "overall_status", "max_feature_psi",
                         "hallucination_rate_proxy", "request_count")
 
