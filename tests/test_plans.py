@@ -54,3 +54,12 @@ def test_each_text_is_tokenised_once_per_row(spark, sf001):
         text = _plan_text(plan.period_metrics)
         # One split for the response and one for the context, however many models share the row.
         assert text.count("split(") == 2 and text.count("array_intersect(") == 1
+
+
+def test_scan_count_does_not_grow_with_features(spark, sf001):
+    few = _plan(spark, sf001, jobs.standard_config(numeric_features=("feature_1",),
+                                                    categorical_features=("feature_cat_1",)))
+    many = _plan(spark, sf001, jobs.standard_config(
+        numeric_features=("feature_1", "feature_2", "feature_3", "feature_4", "pred_value", "label_value"),
+        categorical_features=("feature_cat_1", "feature_cat_2", "feature_cat_3", "pred_class")))
+    assert _plan_text(few.detail).count("FileScan parquet") == _plan_text(many.detail).count("FileScan parquet")
