@@ -31,7 +31,7 @@ def numeric_values(df: DataFrame, features: list[str], extra: list[str] | None =
     ids = _ids(df, extra)
     if not present:
         return df.select(*ids, F.lit(None).cast("string").alias("feature_name"),
-                         F.lit(None).cast("double").alias("value")).limit(0)
+                         F.lit(None).cast("double").alias("value")).filter(F.lit(False))
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     cast = df.select(*ids, *[as_double(F.col(f), types[f]).alias(f) for f in present])
     long = cast.unpivot(ids, present, "feature_name", "value")
@@ -48,7 +48,7 @@ def categorical_values(df: DataFrame, features: list[str], extra: list[str] | No
     ids = _ids(df, extra)
     if not present:
         return df.select(*ids, F.lit(None).cast("string").alias("feature_name"),
-                         F.lit(None).cast("string").alias("bucket")).limit(0)
+                         F.lit(None).cast("string").alias("bucket")).filter(F.lit(False))
     cast = df.select(*ids, *[F.coalesce(F.col(f).cast("string"), F.lit("NULL")).alias(f) for f in present])
     return cast.unpivot(ids, present, "feature_name", "bucket")
 
@@ -73,7 +73,7 @@ def unreadable_values(df: DataFrame, features: list[str], source: str, keep: lis
     if not parts:
         return df.select(F.lit(source).alias("source_table"), *keep,
                          F.lit(None).cast("string").alias("feature_name"),
-                         F.lit(None).cast("string").alias("raw_value")).limit(0)
+                         F.lit(None).cast("string").alias("raw_value")).filter(F.lit(False))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
