@@ -41,9 +41,11 @@ def _sample(seed, n):
     return out
 
 
-@pytest.mark.parametrize("partitions", ["1", "3", "8"])
-def test_exact_edges_match_brute_force(spark, partitions):
+@pytest.mark.parametrize("partitions,coalesce", [("1", "true"), ("3", "false"), ("8", "false"), ("8", "true")])
+def test_exact_edges_match_brute_force(spark, partitions, coalesce):
+    # Without coalescing every range slice is kept, so running counts cross slices.
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
     try:
         data = {f"f{k}": _sample(k, n) for k, n in [(1, 1), (2, 2), (3, 37), (4, 500), (5, 1001)]}
         data["const"] = [7.0] * 40
@@ -54,6 +56,7 @@ def test_exact_edges_match_brute_force(spark, partitions):
             assert got[f] == _brute_edges(vs), f
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 def test_sketch_edges_meet_rank_bound(spark):
@@ -125,6 +128,7 @@ def _brute_ks(b, p):
 @pytest.mark.parametrize("partitions", ["2", "8"])
 def test_exact_ks_matches_brute_force(spark, partitions):
     spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         rnd = random.Random(5)
         base = {"f": _sample(11, 400), "g": [float(rnd.randint(0, 3)) for _ in range(200)]}
@@ -148,3 +152,4 @@ def test_exact_ks_matches_brute_force(spark, partitions):
             assert k <= grid[(f, d)] + 0.01 + 1 / len(clean_b) + m + 1e-12
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

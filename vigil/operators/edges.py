@@ -30,11 +30,6 @@ def _keys(df: DataFrame) -> list[str]:
     return [k for k in KEY if k in df.columns]
 
 
-def _slices(df: DataFrame) -> int:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(n, 4096))
-
-
 def running_counts(values: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``(keys, value, n, cum, total)``: per distinct value, its count, the count of
     values up to and including it, and the key's value count."""
@@ -50,8 +45,9 @@ def running_totals(counts: DataFrame, keys: list[str]) -> DataFrame:
     range-partitioned on ``(keys, value)`` into slices; a window runs inside each
     slice and the sums of earlier slices are added, so no key has to fit one task.
     """
-    sliced = counts.repartitionByRange(_slices(counts), *keys, "value").withColumn(
-        "_slice", F.spark_partition_id())
+    # No fixed slice count: adaptive execution merges neighbouring ranges of a small
+    # input, which keeps slice ids in value order, and keeps many slices for a large one.
+    sliced = counts.repartitionByRange(*keys, "value").withColumn("_slice", F.spark_partition_id())
     sliced = materialize(sliced)
     per_slice = sliced.groupBy(*keys, "_slice").agg(F.sum("n").alias("_slice_n"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
