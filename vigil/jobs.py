@@ -16,11 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.config import MonitorConfig
-from vigil.operators import quality
+from vigil.operators import quality, views
+from vigil.operators.ks import exact_ks, grid_ks
+from vigil.operators.report import DETAIL_COLUMNS, METRIC_COLUMNS, drift_summary
 from vigil.operators.scope import MODEL, PERIOD, Scope
-from vigil.operators.values import SIDE
+from vigil.operators.values import SIDE, unreadable_values
+from vigil.plans.fleet import configured_scope, validate_configs
 from vigil.plans.monitor import MonitorPlan
+from vigil.plans.refresh import ReplayScope, create_history, replace_periods
 from vigil.sources import sinks, tables
+from vigil.streaming.refresh import StreamingMonitor, new_state_dir
 
 AS_OF = datetime(2026, 12, 1, tzinfo=timezone.utc)
 NUMERIC = ("feature_1", "feature_2", "feature_3", "feature_4")
@@ -220,7 +225,6 @@ def _publish_detail(spark: SparkSession, folder: str, cfg: MonitorConfig, namesp
 
 def drift_summary_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Per period: mean and max PSI, critical and warning feature counts."""
-    from vigil.operators.report import drift_summary
     return drift_summary(_plan(spark, folder).detail).drop(MODEL)
 
 
@@ -379,13 +383,11 @@ def _log_columns(spark: SparkSession, folder: str) -> list[str]:
 
 def validate_monitor_configs(spark: SparkSession, folder: str) -> DataFrame:
     """Each monitor settings row marked valid or invalid, with the reason."""
-    from vigil.plans.fleet import validate_configs
     configs = tables.read_table(spark, folder, tables.CONFIGS)
     return validate_configs(configs, _log_columns(spark, folder))
 
 
 def _configured_scope(spark: SparkSession, folder: str) -> Scope:
-    from vigil.plans.fleet import configured_scope
     configs = tables.read_table(spark, folder, tables.CONFIGS)
     return configured_scope(configs, _log_columns(spark, folder), AS_OF)
 
@@ -421,33 +423,28 @@ def latest_status_per_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard tiles per configured model from its newest period."""
-    from vigil.operators import views
     t = _configured_published(spark, folder, "vigil_kpi_tiles")
     return views.kpi_tiles(spark.table(t.view(t.latest_view)))
 
 
 def metric_time_series(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard series: max PSI, hallucination rate and request count over time."""
-    from vigil.operators import views
     t = _daily_published(spark, folder, "vigil_metric_series")
     return views.metric_series(spark.table(t.metrics))
 
 
 def latest_feature_psi(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard bars: every feature's PSI in the model's newest period."""
-    from vigil.operators import views
     return views.latest_feature_psi(_publish_detail(spark, folder, standard_config(), "vigil_latest_feature_psi"))
 
 
 def drift_table(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard table of feature name, PSI, status and period."""
-    from vigil.operators import views
     return views.drift_table(_publish_detail(spark, folder, standard_config(), "vigil_drift_table"))
 
 
 def hallucination_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert rows for periods whose hallucination rate reaches 0.10, stored for a notifier."""
-    from vigil.operators import views
     t = _daily_published(spark, folder, "vigil_hallucination_alerts")
     alerts = views.hallucination_alerts(spark.table(t.metrics), 0.10)
     return sinks.write_alerts(alerts, f"{t.namespace}.alert_rows")
@@ -455,7 +452,6 @@ def hallucination_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def psi_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert rows for periods whose max PSI reaches 0.25, stored for a notifier."""
-    from vigil.operators import views
     t = _daily_published(spark, folder, "vigil_psi_alerts")
     alerts = views.psi_alerts(spark.table(t.metrics), 0.25)
     return sinks.write_alerts(alerts, f"{t.namespace}.alert_rows")
@@ -463,7 +459,6 @@ def psi_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def fleet_latest_status(spark: SparkSession, folder: str) -> DataFrame:
     """Status board: each agent's newest period with its drift and hallucination figures."""
-    from vigil.operators import views
     board = views.latest(_run(spark, folder, Scope.per_value(standard_config(), "agent_name"),
                               "vigil_fleet_status", views=False))
     return board.select(F.col(MODEL).alias("agent_name"), PERIOD, "overall_status", "max_feature_psi",
@@ -473,7 +468,6 @@ def fleet_latest_status(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------- data quality
 def quarantine_unparseable_features(spark: SparkSession, folder: str) -> DataFrame:
     """Feature values that are not numbers, over both whole tables, stored in their own table."""
-    from vigil.operators.values import unreadable_values
     baseline, scoring = _inputs(spark, folder)
     keep = ["request_id", "ingested_ts"]
     feats = list(NUMERIC)
@@ -487,13 +481,11 @@ def quarantine_unparseable_features(spark: SparkSession, folder: str) -> DataFra
 # ---------------------------------------------------------------------- Kolmogorov-Smirnov
 def ks_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Exact two-sample KS statistic per numeric feature and period."""
-    from vigil.operators.ks import exact_ks
     return exact_ks(_plan(spark, folder).numeric_values).select(PERIOD, "feature_name", "ks", "n_baseline", "n_period")
 
 
 def ks_feature_drift_grid(spark: SparkSession, folder: str) -> DataFrame:
     """KS per numeric feature and period on the grid of baseline percentiles."""
-    from vigil.operators.ks import grid_ks
     return grid_ks(_plan(spark, folder).numeric_values).select(PERIOD, "feature_name", "ks", "n_baseline", "n_period")
 
 
@@ -505,7 +497,6 @@ def refresh_recent_periods(spark: SparkSession, folder: str) -> DataFrame:
     then) for ``llm_daily`` and a copy of it as ``other_model``; the current run then
     replaces the periods it recomputed.
     """
-    from vigil.plans.refresh import create_history, replace_periods
     earlier = datetime(2026, 11, 24, tzinfo=timezone.utc)
     baseline, scoring = _inputs(spark, folder)
     run1 = MonitorPlan(baseline, scoring, standard_config(as_of=earlier, scoring_ingested_before=earlier)).metrics()
@@ -523,7 +514,6 @@ def replay_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     All 30 runs are one plan; each run's row for the day before it is appended to
     the history table (replacing only that period).
     """
-    from vigil.plans.refresh import ReplayScope, replace_periods
     scope = ReplayScope.daily(standard_config(model_name="llm_replay"),
                               datetime(2026, 11, 2, tzinfo=timezone.utc), AS_OF)
     baseline, scoring = _inputs(spark, folder)
@@ -534,7 +524,6 @@ def replay_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------------- streaming
 def _stream(spark: SparkSession, folder: str, name: str, alerts: bool = False):
-    from vigil.streaming.refresh import StreamingMonitor, new_state_dir
     namespace = f"vigil_stream_{name}"
     baseline = tables.read_table(spark, folder, tables.BASELINE)
     monitor = StreamingMonitor(spark, baseline, standard_config(), _targets(namespace),
@@ -547,12 +536,11 @@ def _stream(spark: SparkSession, folder: str, name: str, alerts: bool = False):
 def stream_monitoring_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The LLM-agent metrics table kept current from the log read as a stream."""
     m = _stream(spark, folder, "metrics")
-    return spark.table(m.targets.metrics).select(*_metric_columns())
+    return spark.table(m.targets.metrics).select(*METRIC_COLUMNS)
 
 
 def stream_feature_drift_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The feature detail table kept current from the log read as a stream."""
-    from vigil.operators.report import DETAIL_COLUMNS
     m = _stream(spark, folder, "detail")
     return spark.table(m.targets.detail).select(*DETAIL_COLUMNS)
 
@@ -561,8 +549,3 @@ def stream_alert_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Hallucination and PSI alert rows kept current from the streamed metrics."""
     m = _stream(spark, folder, "alerts", alerts=True)
     return spark.table(m.alerts_table)
-
-
-def _metric_columns() -> list[str]:
-    from vigil.operators.report import METRIC_COLUMNS
-    return METRIC_COLUMNS

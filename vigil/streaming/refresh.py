@@ -21,7 +21,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,10 +126,9 @@ class StreamingMonitor:
         all_counts = self._partials("bucket_counts", touched_keys)
         counts = all_counts.groupBy(
             MODEL, PERIOD, "feature_name", "feature_type", "bucket").agg(F.sum("n").alias("n"))
-        totals = counts.groupBy(MODEL, PERIOD, "feature_name", "feature_type").agg(F.sum("n").alias("_t"))
-        per = counts.join(totals, [MODEL, PERIOD, "feature_name", "feature_type"]).select(
-            MODEL, F.lit("scoring").alias(SIDE), PERIOD, "feature_name", "feature_type", "bucket", "n",
-            (F.col("n") / F.col("_t")).alias("pct"))
+        total = F.sum("n").over(Window.partitionBy(MODEL, PERIOD, "feature_name", "feature_type"))
+        per = counts.select(MODEL, F.lit("scoring").alias(SIDE), PERIOD, "feature_name", "feature_type", "bucket",
+                            "n", (F.col("n") / total).alias("pct"))
         dist = self.baseline_dist.select(*per.columns).unionByName(per)
         detail = report.feature_detail(drift.psi(dist, self.cfg.eps), self.scope)
         detail_rows = replace_periods(detail, self.targets.detail)
