@@ -133,3 +133,13 @@ def test_stream_with_restart_equals_batch(spark, sf001):
     assert spark_rows(spark.table(targets.detail).select(*plan.detail.columns)) == spark_rows(plan.detail)
     from vigil.operators.views import alert_rows
     assert spark_rows(spark.table("vigil_stream_test.alerts")) == spark_rows(alert_rows(plan.metrics()))
+
+
+def test_agent_specific_models_in_one_plan_equal_separate_runs(spark, sf001):
+    baseline, scoring = _inputs(spark, sf001)
+    configs = [jobs.standard_config(model_name=a, agent_filter=a) for a in ("order_status_bot_v5", "billing_helper_v3")]
+    together = spark_rows(MonitorPlan(baseline, scoring, Scope.many(configs)).metrics().drop("accuracy", "mae"))
+    want = []
+    for cfg in configs:
+        want += spark_rows(MonitorPlan(baseline, scoring, cfg).metrics())
+    assert together == sorted(want, key=repr)

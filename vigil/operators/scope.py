@@ -212,6 +212,11 @@ class Scope:
         pooled = F.struct(F.lit(True).alias("_pooled"), F.lit(None).cast("string").alias("_agent"))
         kinds = {c.agent_filter is None for c in self.configs}
         keys = F.array(*([own] if False in kinds else []), *([pooled] if True in kinds else []))
+        if True not in kinds:
+            # Every model names its agent: other agents' rows can match nothing, and the
+            # list of agents reaches the scan as an IN filter.
+            agents = sorted({c.agent_filter for c in self.configs})
+            df = df.filter(F.col(cfg.agent_column).isin(agents))
         if side == "scoring":
             df = self._text_flags_once(df)
         df = df.withColumn("_key", F.explode(keys)).select("*", "_key._pooled", "_key._agent").drop("_key")
