@@ -143,3 +143,14 @@ def test_agent_specific_models_in_one_plan_equal_separate_runs(spark, sf001):
     for cfg in configs:
         want += spark_rows(MonitorPlan(baseline, scoring, cfg).metrics())
     assert together == sorted(want, key=repr)
+
+
+def test_prediction_drift_per_model_equals_single_runs(spark, sf001):
+    rows = {r["model_name"]: r for r in jobs.prediction_drift_per_model(spark, sf001).collect()}
+    assert {"intent_classifier", "handle_time_regressor"} <= set(rows)
+    got = spark_rows(jobs.prediction_drift_per_model(spark, sf001).filter(
+        F.col("model_name") == "intent_classifier").select("metric_time", "feature_name", "psi", "drift_status"))
+    assert got == spark_rows(jobs.prediction_class_drift(spark, sf001))
+    got = spark_rows(jobs.prediction_drift_per_model(spark, sf001).filter(
+        F.col("model_name") == "handle_time_regressor").select("metric_time", "feature_name", "psi", "drift_status"))
+    assert got == spark_rows(jobs.prediction_value_drift(spark, sf001))

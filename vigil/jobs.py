@@ -21,7 +21,7 @@ from vigil.operators.ks import exact_ks, grid_ks
 from vigil.operators.report import DETAIL_COLUMNS, METRIC_COLUMNS, drift_summary
 from vigil.operators.scope import MODEL, PERIOD, Scope
 from vigil.operators.values import SIDE, unreadable_values
-from vigil.plans.fleet import configured_scope, validate_configs
+from vigil.plans.fleet import configs_from_table, configured_scope, prediction_drift_configs, validate_configs
 from vigil.plans.monitor import MonitorPlan
 from vigil.plans.refresh import ReplayScope, create_history, replace_periods
 from vigil.sources import sinks, tables
@@ -197,6 +197,18 @@ def prediction_value_drift(spark: SparkSession, folder: str) -> DataFrame:
     return _psi_of(plan, status=True)
 
 
+def prediction_drift_per_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Prediction drift of every valid classifier and regressor in the settings table, in one plan.
+
+    Each model's prediction column is scored like a feature against that model's own
+    baseline rows: the predicted class as a category, the predicted value in exact
+    decile bins.
+    """
+    configs = configs_from_table(tables.read_table(spark, folder, tables.CONFIGS), _log_columns(spark, folder), AS_OF)
+    plan = _plan(spark, folder, Scope.many(prediction_drift_configs(configs)))
+    return plan.detail
+
+
 def per_agent_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Feature PSI per agent, each agent against its own baseline rows."""
     plan = _plan(spark, folder, Scope.per_value(standard_config(), "agent_name"))

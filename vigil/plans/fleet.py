@@ -93,3 +93,15 @@ def configs_from_table(configs: DataFrame, log_columns: list[str], as_of: dateti
 
 def configured_scope(configs: DataFrame, log_columns: list[str], as_of: datetime) -> Scope:
     return Scope.many(configs_from_table(configs, log_columns, as_of))
+
+
+def prediction_drift_configs(configs: list[MonitorConfig]) -> list[MonitorConfig]:
+    """The supervised models of ``configs`` with the prediction column as their only feature:
+    categorical for classifiers, numeric for regressors."""
+    out = []
+    for c in configs:
+        if c.model_type == "classification":
+            out.append(c.replace(numeric_features=(), categorical_features=(c.prediction_column,)))
+        elif c.model_type == "regression":
+            out.append(c.replace(numeric_features=(c.prediction_column,), categorical_features=()))
+    return out
