@@ -154,3 +154,12 @@ def test_prediction_drift_per_model_equals_single_runs(spark, sf001):
     got = spark_rows(jobs.prediction_drift_per_model(spark, sf001).filter(
         F.col("model_name") == "handle_time_regressor").select("metric_time", "feature_name", "psi", "drift_status"))
     assert got == spark_rows(jobs.prediction_value_drift(spark, sf001))
+
+
+def test_ks_per_agent_equals_single_agent_runs(spark, sf001):
+    from vigil.operators.ks import exact_ks
+    got = spark_rows(jobs.ks_per_agent(spark, sf001).filter(F.col("agent_name") == "order_status_bot_v5").drop("agent_name"))
+    baseline, scoring = _inputs(spark, sf001)
+    plan = MonitorPlan(baseline, scoring, jobs.standard_config(agent_filter="order_status_bot_v5"))
+    want = spark_rows(exact_ks(plan.numeric_values).select("metric_time", "feature_name", "ks", "n_baseline", "n_period"))
+    assert got == want and got

@@ -496,6 +496,13 @@ def ks_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     return exact_ks(_plan(spark, folder).numeric_values).select(PERIOD, "feature_name", "ks", "n_baseline", "n_period")
 
 
+def ks_per_agent(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact KS per agent, numeric feature and period, each agent against its own baseline rows."""
+    plan = _plan(spark, folder, Scope.per_value(standard_config(), "agent_name"))
+    return exact_ks(plan.numeric_values).select(F.col(MODEL).alias("agent_name"), PERIOD, "feature_name", "ks",
+                                                "n_baseline", "n_period")
+
+
 def ks_feature_drift_grid(spark: SparkSession, folder: str) -> DataFrame:
     """KS per numeric feature and period on the grid of baseline percentiles."""
     return grid_ks(_plan(spark, folder).numeric_values).select(PERIOD, "feature_name", "ks", "n_baseline", "n_period")
