@@ -95,32 +95,38 @@ class StreamingMonitor:
         for name, column in RATE_INPUTS.items():
             parts += [F.sum(F.col(column).cast("double")).alias(f"{name}_sum"), F.count(column).alias(f"{name}_n")]
         sums = flags.groupBy(MODEL, PERIOD).agg(F.count(F.lit(1)).alias("request_count"), *parts)
-        # Replaying a batch id rewrites the same folders: its rows are never counted twice.
-        # Partials are stored by period key (epoch microseconds), so republishing reads
-        # only the touched periods' folders.
+        # Partials are stored period first (period key in epoch microseconds, then batch
+        # id) with dynamic partition overwrite: a replayed batch rewrites only its own
+        # folders, so nothing is counted twice, and republishing lists only the folders
+        # of the periods it touched.
         key = F.unix_micros(F.col(PERIOD)).alias(PERIOD_KEY)
-        counts.select("*", key).write.mode("overwrite").partitionBy(PERIOD_KEY).parquet(
-            f"{self.state_dir}/bucket_counts/batch_id={batch_id}")
-        sums.select("*", key).write.mode("overwrite").partitionBy(PERIOD_KEY).parquet(
-            f"{self.state_dir}/period_sums/batch_id={batch_id}")
         self._schemas = {"bucket_counts": counts.schema, "period_sums": sums.schema}
-        # The periods one micro-batch touched: a handful of keys within the lookback.
-        written = self._partials("period_sums", None, batch_id)
-        touched_keys = [r[0] for r in written.select(PERIOD_KEY).distinct().collect()]
+        # The write option (not a session setting) because a micro-batch runs on the
+        # stream's own session.
+        for kind, df in (("bucket_counts", counts), ("period_sums", sums)):
+            (df.select("*", key, F.lit(batch_id).alias("batch_id")).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD_KEY, "batch_id")
+             .parquet(f"{self.state_dir}/{kind}"))
+        # The periods this micro-batch touched: a handful of keys within the lookback.
+        written = self._read(f"{self.state_dir}/period_sums/{PERIOD_KEY}=*/batch_id={batch_id}", "period_sums")
+        touched_keys = sorted({r[0] for r in written.select(PERIOD_KEY).distinct().collect()})
         if touched_keys:
             self._republish(touched_keys)
 
-    def _partials(self, kind: str, touched_keys: list[int] | None, batch_id: int | None = None) -> DataFrame:
-        """Stored partials of the touched periods (or of one batch); empty when none were written."""
-        folder = f"{self.state_dir}/{kind}" + (f"/batch_id={batch_id}" if batch_id is not None else "")
+    def _read(self, pattern: str, kind: str) -> DataFrame:
+        """Stored partials matching ``pattern``; empty (with their schema) when none exist."""
         try:
-            rows = self.spark.read.parquet(folder)
+            return self.spark.read.option("basePath", f"{self.state_dir}/{kind}").parquet(pattern)
         except AnalysisException:
-            schema = T.StructType(self._schemas[kind].fields + [T.StructField(PERIOD_KEY, T.LongType())])
+            schema = T.StructType(self._schemas[kind].fields + [T.StructField(PERIOD_KEY, T.LongType()),
+                                                                T.StructField("batch_id", T.LongType())])
             return self.spark.createDataFrame([], schema)
-        if touched_keys is None:
-            return rows
-        return rows.filter(F.col(PERIOD_KEY).isin(touched_keys)).drop("batch_id", PERIOD_KEY)
+
+    def _partials(self, kind: str, touched_keys: list[int]) -> DataFrame:
+        """All batches' partials of the touched periods, read from those periods' folders only."""
+        keys = ",".join(str(k) for k in touched_keys)
+        rows = self._read(f"{self.state_dir}/{kind}/{PERIOD_KEY}={{{keys}}}", kind)
+        return rows.drop("batch_id", PERIOD_KEY)
 
     def _republish(self, touched_keys: list[int]) -> None:
         all_counts = self._partials("bucket_counts", touched_keys)
