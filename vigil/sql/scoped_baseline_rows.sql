@@ -1,4 +1,4 @@
 -- Baseline rows inside the 30-day baseline lookback.
 WITH
 {scoped_inputs}
-SELECT request_id, event_ts, agent_name FROM base
+SELECT request_id, timezone('UTC', event_ts) AS event_ts, agent_name FROM base
