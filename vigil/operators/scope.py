@@ -75,6 +75,13 @@ def _pick(setting: Column, candidates: list[str], columns: list[str], cast: str
 
 @dataclass(frozen=True)
 class Scope:
+    """The models of a run and how input rows are assigned to them.
+
+    Build one with :meth:`single`, :meth:`many` (a settings table's models) or
+    :meth:`per_value` (one model per agent); ``performance_columns`` fixes which of
+    ``accuracy`` and ``mae`` the metrics carry.
+    """
+
     configs: tuple[MonitorConfig, ...]
     segment_column: str | None = None
     performance_columns: tuple[str, ...] | None = None

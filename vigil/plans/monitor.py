@@ -30,6 +30,13 @@ from vigil.sources import sinks
 
 
 class MonitorPlan:
+    """The monitoring job for one scope, built lazily step by step.
+
+    ``baseline`` and ``scoring`` are the raw input tables; ``scope`` is a
+    :class:`MonitorConfig` (one model) or a :class:`Scope` (several models).  Each
+    property is a DataFrame of one step; :meth:`publish` writes the outputs.
+    """
+
     def __init__(self, baseline: DataFrame, scoring: DataFrame, scope: Scope | MonitorConfig):
         if isinstance(scope, MonitorConfig):
             scope = Scope.single(scope)
