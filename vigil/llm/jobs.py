@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.exact_search import top_k
+from vigil.llm.graph_search import build_index, search, valid_vector
 from vigil.llm.language import identify, train
 from vigil.llm.packing import pack
 from vigil.llm.perspectives import rotate_perspectives
+from vigil.llm.pieces import decode, encode
 from vigil.llm.url_rules import judge_urls
 from vigil.llm.web_archive import read_archives, write_archives
 
@@ -23,6 +26,7 @@ SITE_RULES = [
 
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer(name: str) -> str:
@@ -64,3 +68,34 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives, then list what a reader of the archives finds."""
     return read_archives(write_archives(table(spark, folder, "pages")), with_payload=False).drop("url")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, found through the graph index."""
+    rows = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return search(build_index(rows), rows.where("id % 20 = 0"), k=20)
+
+
+def best_scored_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings that score highest with every fiftieth one, exactly, in integers of 1/256."""
+    rows = table(spark, folder, "embeddings").where(
+        F.col("embedding").isNotNull() & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    )
+    scaled = rows.select(
+        F.col("vec_id").alias("id"),
+        F.transform("embedding", lambda x, i: i).alias("terms"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("weights"),
+    )
+    return top_k(scaled, scaled.where("id % 50 = 0"), k=5)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document, with digests that show whether texts survive the round trip."""
+    model = tokenizer(PIECE_MODEL)
+    docs = encode(table(spark, folder, "documents").select("doc_id", "text"), model).drop("text")
+    return decode(docs, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
