@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from vigil.llm.exact_search import top_k
 from vigil.llm.graph_search import build_index, search, valid_vector
 from vigil.llm.language import identify, train
+from vigil.llm.near_duplicates import near_duplicates
 from vigil.llm.packing import pack
 from vigil.llm.perspectives import rotate_perspectives
 from vigil.llm.pieces import decode, encode
+from vigil.llm.repeats import remove_repeats
 from vigil.llm.url_rules import judge_urls
 from vigil.llm.web_archive import read_archives, write_archives
 
@@ -99,3 +101,18 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share four fifths of their word pairs, directly or through others, as groups."""
+    return near_duplicates(table(spark, folder, "documents"), size=2, percent=80)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every passage of 200 bytes or more that occurs twice in the corpus, and tell what is left."""
+    docs = remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return docs.select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -263,20 +263,22 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``docs`` with ``kept`` (the bytes of ``text`` that do not repeat) and ``removed`` (merged spans).
+    """``docs`` with the bytes of ``text`` that do not repeat as ``kept``, and the merged spans ``removed``.
+
+    ``kept_text`` is the same as text, without characters that were cut in half.
 
     A null text is empty and texts shorter than ``length`` bytes stay whole.  Every occurrence of
     a repeated passage goes, judged on the input as it is.  Existing columns with these names
     are replaced; all rows, repeated ones too, and other columns are kept.
     """
-    kept = docs.drop("kept", "removed", "_own", "_key", "_spans")
+    kept = docs.drop("kept", "removed", "kept_text", "_own", "_key", "_spans")
     names = kept.columns
     found = repeated_spans(docs, length).select(F.col("key").alias("_key"), F.col("spans").alias("_spans"))
     joined = kept.withColumn("_own", text_key(F.col("text"))).join(found, F.col("_own") == F.col("_key"), "left").drop("_own", "_key")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed = [], []
+            texts, removed, whole = [], [], []
             for text, marks in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist(), strict=True):
                 data, at, parts, merged = (text or "").encode(), 0, [], []
                 for mark in marks or []:
@@ -287,12 +289,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 for mark in merged:
                     parts.append(data[at : mark["start"]])
                     at = mark["end"]
-                texts.append(b"".join([*parts, data[at:]]))
+                parts.append(data[at:])
+                texts.append(b"".join(parts))
+                whole.append("".join(p.decode("utf-8", "ignore") for p in parts))
                 removed.append(merged)
             own = [batch.column(c) for c in names]
             spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([*own, pa.array(texts, pa.binary()), pa.array(removed, spans_type)], names=[*names, "kept", "removed"])
+            yield pa.RecordBatch.from_arrays([*own, pa.array(texts, pa.binary()), pa.array(removed, spans_type), pa.array(whole, pa.string())], names=[*names, "kept", "removed", "kept_text"])
 
     span = T.StructType().add("start", "integer").add("end", "integer")
-    added = T.StructType().add("kept", "binary").add("removed", T.ArrayType(span))
+    added = T.StructType().add("kept", "binary").add("removed", T.ArrayType(span)).add("kept_text", "string")
     return joined.mapInArrow(cut, T.StructType(kept.schema.fields + added.fields))
