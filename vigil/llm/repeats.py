@@ -200,7 +200,7 @@ def _judge(table: pa.Table, length: int) -> pa.Table:
 
 def text_key(text: Column) -> Column:
     """What identifies a text: equal texts have equal repeated spans."""
-    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+    return F.coalesce(F.unhex(F.md5(F.coalesce(text, F.lit("")))), F.lit(b""))
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -211,7 +211,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     no row.  Copies of a text count as one with several occurrences.  Anchors with more than
     4,096 occurrences would overfill a shard, so digests of their single substrings are counted.
     """
-    keyed = texts.select(text_key(F.col("text")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    keyed = texts.drop("key").withColumn("key", text_key(F.col("text")))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,19 +220,21 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([f[i] for f in found] or [[]]), t)) for i, t in enumerate((pa.int32(), pa.int32(), pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column("key"), *lists], names=["key", "start", "run", "anchor"])
 
-    long = keyed.where(F.octet_length("text") >= length)
-    found = materialize(
-        long.mapInArrow(find, "key binary, start array<int>, run array<int>, anchor array<long>")
-        .groupBy("key").agg(F.first(F.arrays_zip("start", "run", "anchor")).alias("passages"), F.count("*").alias("copies"))
+    long = keyed.where(F.octet_length("text") >= length).select("key", "text")
+    found = long.mapInArrow(find, "key binary, start array<int>, run array<int>, anchor array<long>")
+    found = materialize(found.select(F.monotonically_increasing_id().alias("row"), "key", F.arrays_zip("start", "run", "anchor").alias("passages")))
+    passages = found.select("row", F.explode("passages").alias("p")).select("row", "p.*")
+    repeated = materialize(passages.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
+    total, hot = repeated.agg(F.sum(F.when(F.col("n") <= HOT, F.col("n"))), F.count_if(F.col("n") > HOT)).first()
+    wanted = (
+        passages.join(repeated, "anchor").groupBy("row")
+        .agg(F.collect_list(F.struct("start", "run", "anchor", (F.col("n") > HOT).alias("hot"))).alias("passages"))
+        .join(found.select("row", "key"), "row").groupBy("key")
+        .agg(F.count("*").alias("copies"), F.first("passages").alias("passages"))
+        .select(F.col("key").alias("_wanted"), "copies", F.col("passages").alias("_passages"))
     )
-    passages = found.select("key", "copies", F.explode("passages").alias("p")).select("key", "copies", "p.*")
-    repeated = materialize(passages.groupBy("anchor").agg(F.sum("copies").alias("n"), F.count("*").alias("places")).where("n > 1"))
-    total, hot = repeated.agg(F.sum(F.when(F.col("places") <= HOT, F.col("places"))), F.count_if(F.col("places") > HOT)).first()
-    wanted = passages.join(repeated, "anchor").groupBy("key").agg(
-        F.first("copies").alias("copies"), F.collect_list(F.struct("start", "run", "anchor", (F.col("places") > HOT).alias("hot"))).alias("passages")
-    )
-    # One text of each key is enough.
-    held = keyed.join(wanted, "key").dropDuplicates(["key"])
+    # One text of each key is enough.  All columns stay, so that the shuffle by key also serves the removal.
+    held = keyed.join(wanted, F.col("key") == F.col("_wanted")).dropDuplicates(["key"])
     shards = max(1, -(-(total or 0) * (length + length // 2) // SHARD_BYTES))
 
     def cut(hot: bool):
@@ -240,7 +242,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
             for batch in batches:
                 for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
                     text = row["text"].encode()
-                    own = [p for p in row["passages"] if p["hot"] == hot]
+                    own = [p for p in row["_passages"] if p["hot"] == hot]
                     if hot:
                         rows = [(a, hashlib.blake2b(text[a : a + length], digest_size=16).digest(), 0) for p in own for a in range(p["start"], p["start"] + p["run"])]
                     else:
@@ -269,12 +271,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A null text is empty and texts shorter than ``length`` bytes stay whole.  Every occurrence of
     a repeated passage goes, judged on the input as it is.  Existing columns with these names
-    are replaced; all rows, repeated ones too, and other columns are kept.
+    are replaced, and one named ``key`` is dropped; all rows, repeated ones too, and other columns are kept.
     """
-    kept = docs.drop("kept", "removed", "kept_text", "_own", "_key", "_spans")
+    kept = docs.drop("kept", "removed", "kept_text", "key", "_spans")
     names = kept.columns
-    found = repeated_spans(docs, length).select(F.col("key").alias("_key"), F.col("spans").alias("_spans"))
-    joined = kept.withColumn("_own", text_key(F.col("text"))).join(found, F.col("_own") == F.col("_key"), "left").drop("_own", "_key")
+    found = repeated_spans(kept, length).select(F.col("key").alias("_key"), F.col("spans").alias("_spans"))
+    joined = kept.withColumn("key", text_key(F.col("text"))).join(found, F.col("key") == F.col("_key"), "left").drop("key", "_key")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
