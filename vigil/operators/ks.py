@@ -84,13 +84,13 @@ def grid_ks(values: DataFrame, points: int = 100) -> DataFrame:
                         F.sum("n").over(w).alias("_cum"), F.sum("n").over(tot).alias("_n"))
     sizes = grid.select(*keys, F.size("_grid").alias("_size"))
     # Every grid index for every (period or baseline) series, carrying the last count forward.
-    series = cum.select(*keys, SIDE, PERIOD).distinct().join(sizes, keys).select(
-        *keys, SIDE, PERIOD, F.explode(F.sequence(F.lit(0), F.col("_size") - 1)).alias("_g"))
-    filled = null_safe_join(series, cum, [*keys, SIDE, PERIOD, "_g"], "left")
+    # A series wholly above the grid has no count on it, yet keeps its own total.
+    series = cum.select(*keys, SIDE, PERIOD, "_n").distinct().join(sizes, keys).select(
+        *keys, SIDE, PERIOD, "_n", F.explode(F.sequence(F.lit(0), F.col("_size") - 1)).alias("_g"))
+    filled = null_safe_join(series, cum.drop("_n"), [*keys, SIDE, PERIOD, "_g"], "left")
     w2 = Window.partitionBy(*keys, SIDE, PERIOD).orderBy("_g").rowsBetween(Window.unboundedPreceding, 0)
     filled = filled.select(*keys, SIDE, PERIOD, "_g",
-                           F.coalesce(F.last("_cum", ignorenulls=True).over(w2), F.lit(0)).alias("_cum"),
-                           F.max("_n").over(Window.partitionBy(*keys, SIDE, PERIOD)).alias("_n"))
+                           F.coalesce(F.last("_cum", ignorenulls=True).over(w2), F.lit(0)).alias("_cum"), "_n")
     b = filled.filter(F.col(SIDE) == "baseline").select(*keys, "_g", (F.col("_cum") / F.col("_n")).alias("_fb"),
                                                          F.col("_n").alias("n_baseline"))
     p = filled.filter(F.col(SIDE) == "scoring").select(*keys, PERIOD, "_g", (F.col("_cum") / F.col("_n")).alias("_fp"),

@@ -264,7 +264,7 @@ class Scope:
         if cfg.model_type == "classification":
             correct = F.when(F.col(cfg.prediction_column) == F.col(cfg.label_column), F.lit(1.0)).otherwise(F.lit(0.0))
         elif cfg.model_type == "regression":
-            abs_err = F.abs(F.col(cfg.prediction_column).cast("double") - F.col(cfg.label_column).cast("double"))
+            abs_err = F.abs(F.col(cfg.prediction_column).try_cast("double") - F.col(cfg.label_column).try_cast("double"))
         return df.select(
             "*",
             F.lit(is_llm).alias("_is_llm"),
@@ -281,12 +281,15 @@ class Scope:
         preds = _ordered_union([c.prediction_column] for c in self.configs if c.prediction_column)
         labels = _ordered_union([c.label_column] for c in self.configs if c.label_column)
         mtype = F.col("_model_type")
-        pred_s = _pick(F.col("_prediction_column"), preds, data_columns, "string")
-        label_s = _pick(F.col("_label_column"), labels, data_columns, "string")
+        # Each pair is compared in its own types, as in a run of that model alone.
+        equal = F.lit(False)
+        for pred, label in sorted({(c.prediction_column, c.label_column) for c in self.configs if c.model_type == "classification"}):
+            own = (F.col("_prediction_column") == pred) & (F.col("_label_column") == label)
+            equal = F.when(own, F.col(pred) == F.col(label)).otherwise(equal)
         pred_d = _pick(F.col("_prediction_column"), preds, data_columns, "double")
         label_d = _pick(F.col("_label_column"), labels, data_columns, "double")
         correct = F.when(mtype == "classification",
-                         F.when(pred_s == label_s, F.lit(1.0)).otherwise(F.lit(0.0)))
+                         F.when(equal, F.lit(1.0)).otherwise(F.lit(0.0)))
         abs_err = F.when(mtype == "regression", F.abs(pred_d - label_d))
         pair = F.col("_text_pair")
         text_cols = []

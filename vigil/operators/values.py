@@ -20,6 +20,12 @@ def _ids(df: DataFrame, extra: list[str]) -> list[str]:
     return [c for c in [MODEL, PERIOD, SIDE] + extra if c in df.columns]
 
 
+def _require(df: DataFrame, features: list[str]) -> None:
+    missing = [f for f in features if f not in df.columns]
+    if missing:
+        raise ValueError(f"features that the table does not have: {', '.join(missing)}")
+
+
 def numeric_values(df: DataFrame, features: list[str], extra: list[str] | None = None) -> DataFrame:
     """``(model_name, [metric_time,] feature_name, value)`` for usable numeric values.
 
@@ -27,14 +33,14 @@ def numeric_values(df: DataFrame, features: list[str], extra: list[str] | None =
     infinities stay.
     """
     extra = extra or []
-    present = [f for f in features if f in df.columns]
+    _require(df, features)
     ids = _ids(df, extra)
-    if not present:
+    if not features:
         return df.select(*ids, F.lit(None).cast("string").alias("feature_name"),
                          F.lit(None).cast("double").alias("value")).filter(F.lit(False))
     types = dict((f.name, f.dataType) for f in df.schema.fields)
-    cast = df.select(*ids, *[as_double(F.col(f), types[f]).alias(f) for f in present])
-    long = cast.unpivot(ids, present, "feature_name", "value")
+    cast = df.select(*ids, *[as_double(F.col(f), types[f]).alias(f) for f in features])
+    long = cast.unpivot(ids, features, "feature_name", "value")
     return long.filter(usable(F.col("value")))
 
 
@@ -44,13 +50,13 @@ def categorical_values(df: DataFrame, features: list[str], extra: list[str] | No
     Values are kept exactly as stored: case, white space and Unicode are significant.
     """
     extra = extra or []
-    present = [f for f in features if f in df.columns]
+    _require(df, features)
     ids = _ids(df, extra)
-    if not present:
+    if not features:
         return df.select(*ids, F.lit(None).cast("string").alias("feature_name"),
                          F.lit(None).cast("string").alias("bucket")).filter(F.lit(False))
-    cast = df.select(*ids, *[F.coalesce(F.col(f).cast("string"), F.lit("NULL")).alias(f) for f in present])
-    return cast.unpivot(ids, present, "feature_name", "bucket")
+    cast = df.select(*ids, *[F.coalesce(F.col(f).cast("string"), F.lit("NULL")).alias(f) for f in features])
+    return cast.unpivot(ids, features, "feature_name", "bucket")
 
 
 def restrict_features(long: DataFrame, pairs: DataFrame | None) -> DataFrame:

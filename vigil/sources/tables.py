@@ -26,11 +26,18 @@ def load_inputs(spark: SparkSession, base: str, baseline: str = BASELINE, scorin
 def read_log_stream(spark: SparkSession, folder: str, name: str = LOG, max_files_per_trigger: int | None = None) -> DataFrame:
     """The inference log as a stream of Parquet files in ``folder``.
 
-    The stream uses the log's declared schema (read once from the folder), never
-    inference, and picks the log's files by name so other tables in the folder are
-    ignored.
+    The log is the file or directory ``{name}.parquet`` in ``folder``, a path or URI; other
+    tables there are ignored.  Without one, ``folder`` itself holds the log's files.  The
+    stream uses the log's declared schema (read once), never inference.
     """
-    pattern = f"{name}.parquet" if os.path.exists(f"{folder.rstrip('/')}/{name}.parquet") else "*.parquet"
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    pattern = "*.parquet"
+    if files.exists(path):
+        if files.getFileStatus(path).isDirectory():
+            folder = path.toString()
+        else:
+            pattern = f"{name}.parquet"
     sample = spark.read.option("pathGlobFilter", pattern).parquet(folder)
     reader = spark.readStream.schema(sample.schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:

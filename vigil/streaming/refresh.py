@@ -117,7 +117,9 @@ class StreamingMonitor:
         """Stored partials matching ``pattern``; empty (with their schema) when none exist."""
         try:
             return self.spark.read.option("basePath", f"{self.state_dir}/{kind}").parquet(pattern)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             schema = T.StructType(self._schemas[kind].fields + [T.StructField(PERIOD_KEY, T.LongType()),
                                                                 T.StructField("batch_id", T.LongType())])
             return self.spark.createDataFrame([], schema)
