@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
+ROWS_AT_ONCE = 512
 NO_PAIR = np.iinfo(np.int64).max
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -147,6 +148,11 @@ class PieceModel:
         return text.removeprefix(SPACE).replace(SPACE, " ")
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small parts of the batches, so that a worker holds the symbols of few texts at a time."""
+    return (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, ROWS_AT_ONCE))
+
+
 @lru_cache(maxsize=2)
 def piece_model(path: str) -> PieceModel:
     """The model of this Python worker, kept between tasks."""
@@ -161,7 +167,7 @@ def encode(docs: DataFrame, model: str, text: str = "text", ids: str = "ids") ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = piece_model(model).encode([t or "" for t in batch.column(text).to_pylist()])
             offsets = np.cumsum([0, *(len(x) // 4 for x in found)])
             column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
@@ -176,7 +182,7 @@ def decode(rows: DataFrame, model: str, ids: str = "ids", text: str = "decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_model(model)
-        for batch in batches:
+        for batch in slices(batches):
             column = batch.column(ids)
             values, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
             found = [pieces.decode(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
