@@ -13,8 +13,8 @@ substring that occurs elsewhere.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,8 @@ GRAM = 32
 BLOCK = 1 << 19  # bytes searched for anchors at a time
 PLACE = np.uint64((1 << 20) - 1)  # low bits that hold a position within a block
 SHARD_BYTES = 2 << 20
-HOT = 4_096  # occurrences of an anchor beyond which its substrings are compared one by one
+HOT = 4_096  # occurrences of an anchor beyond which its passages are divided before they are compared
+WIDTHS = (43, 11, 3, 1)  # substrings in each part of such a passage, step by step
 FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
@@ -43,12 +44,13 @@ def words(data: np.ndarray) -> np.ndarray:
 def anchors(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Passages of the texts that lie at ``starts`` to ``ends`` in ``data``.
 
-    Returns text number, first substring, number of substrings and anchor hash of each.
+    Returns text number, first substring, number of substrings, anchor hash and the anchor's
+    distance from the first substring of each.
     """
     grams = length - GRAM + 1
     count = len(data) - length + 1
     if count < 1:
-        return (np.zeros(0, np.int64),) * 4
+        return (np.zeros(0, np.int64),) * 5
     word = words(data)
     last = len(data) - GRAM + 1
     value = sum(word[8 * i : 8 * i + last] * f for i, f in enumerate(FACTORS))
@@ -72,11 +74,11 @@ def anchors(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int)
     stop = np.flatnonzero(np.append(change | ~inside, True))
     run = stop[np.searchsorted(stop, first, side="right")] - first
     text = np.searchsorted(starts, first, side="right") - 1
-    return text, first - starts[text], run, value[anchor[first]].view(np.int64)
+    return text, first - starts[text], run, value[anchor[first]].view(np.int64), anchor[first] - first
 
 
 def text_anchors(texts: list[bytes], length: int) -> list[tuple[np.ndarray, ...]]:
-    """First substring, number of substrings and anchor hash of every passage of each text."""
+    """First substring, number of substrings, anchor hash and place of every passage of each text."""
     pieces = [(i, at) for i, t in enumerate(texts) for at in range(0, max(1, len(t) - length + 1), BLOCK)]
     found, block, held = [], [], 0
     for n, (i, at) in enumerate(pieces):
@@ -87,13 +89,13 @@ def text_anchors(texts: list[bytes], length: int) -> list[tuple[np.ndarray, ...]
             starts = ends - [len(x[2]) for x in block]
             filled = np.flatnonzero(ends > starts)
             if len(filled):
-                text, first, run, value = anchors(np.frombuffer(b"".join(x[2] for x in block), np.uint8), starts[filled], ends[filled], length)
+                text, first, run, value, place = anchors(np.frombuffer(b"".join(x[2] for x in block), np.uint8), starts[filled], ends[filled], length)
                 owner, shift = (np.array([block[j][k] for j in filled], np.int64) for k in (0, 1))
-                found.append((owner[text], first + shift[text], run, value))
+                found.append((owner[text], first + shift[text], run, value, place))
             block, held = [], 0
-    owner, first, run, value = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in range(4))
+    owner, *fields = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in range(5))
     cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
-    return [(first[a:b], run[a:b], value[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return [tuple(f[a:b] for f in fields) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 def suffix_order(data: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -203,13 +205,44 @@ def text_key(text: Column) -> Column:
     return F.coalesce(F.unhex(F.md5(F.coalesce(text, F.lit("")))), F.lit(b""))
 
 
+def divided(passages: DataFrame, length: int) -> DataFrame:
+    """The repeated stretches of ``passages`` around anchors too common for one shard.
+
+    Substrings that hold the anchor at about the same ``place`` share a core.  A part of a passage
+    whose core occurs once has no repeats, and one whose core always has the same surroundings
+    repeats whole.  Only the parts between, at the edges of what is common, are divided again,
+    at last into single substrings, which are their own cores.
+    """
+    found = []
+    for width in WIDTHS:
+        run, place, at = F.octet_length("data") - length + 1, F.col("place"), F.col("part") * width
+        first = place - F.least(place, at + width - 1)
+        last = place - F.greatest(place - run + 1, at)
+        parts = (
+            passages.withColumn("part", F.explode(F.sequence(((place - run + 1) / width).cast("int"), (place / width).cast("int"))))
+            .select(
+                "key", "copies", (F.col("start") + first).alias("start"), (place - first).alias("place"),
+                F.unhex(F.md5(F.substring("data", place - at + 1, F.lit(length - width + 1)))).alias("core"),
+                F.substring("data", first + 1, last - first + length).alias("data"),
+            )
+        )
+        cores = (
+            parts.groupBy("core", F.md5("data").alias("whole")).agg(F.sum("copies").alias("n"))
+            .groupBy("core").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).where("n > 1").select("core", "kinds")
+        )
+        shared = materialize(parts.join(materialize(cores), "core").drop("core"))
+        found.append(shared.where("kinds = 1").select("key", "start", (F.col("start") + F.octet_length("data")).alias("end")))
+        passages = shared.where("kinds > 1").drop("kinds")
+    return reduce(DataFrame.union, found)
+
+
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``key`` and ``spans`` (start and end in bytes) of what repeats anywhere in ``texts`` (``text``).
 
     A byte is covered if some ``length`` bytes around it, in UTF-8, start at another place too,
     in the same text or another.  ``key`` is the ``text_key`` of the text; texts without repeats have
     no row.  Copies of a text count as one with several occurrences.  Anchors with more than
-    4,096 occurrences would overfill a shard, so digests of their single substrings are counted.
+    4,096 occurrences would overfill a shard, so their passages are ``divided`` instead.
     """
     keyed = texts.drop("key").withColumn("key", text_key(F.col("text")))
 
@@ -217,18 +250,18 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             found = text_anchors([t.encode() for t in batch.column("text").to_pylist()], length)
             offsets = pa.array(np.cumsum([0, *(len(f[0]) for f in found)]), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([f[i] for f in found] or [[]]), t)) for i, t in enumerate((pa.int32(), pa.int32(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), *lists], names=["key", "start", "run", "anchor"])
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([f[i] for f in found] or [[]]), t)) for i, t in enumerate((pa.int32(), pa.int32(), pa.int64(), pa.int16()))]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), *lists], names=["key", "start", "run", "anchor", "place"])
 
     long = keyed.where(F.octet_length("text") >= length).select("key", "text")
-    found = long.mapInArrow(find, "key binary, start array<int>, run array<int>, anchor array<long>")
-    found = materialize(found.select(F.monotonically_increasing_id().alias("row"), "key", F.arrays_zip("start", "run", "anchor").alias("passages")))
+    found = long.mapInArrow(find, "key binary, start array<int>, run array<int>, anchor array<long>, place array<short>")
+    found = materialize(found.select(F.monotonically_increasing_id().alias("row"), "key", F.arrays_zip("start", "run", "anchor", "place").alias("passages")))
     passages = found.select("row", F.explode("passages").alias("p")).select("row", "p.*")
     repeated = materialize(passages.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
     total, hot = repeated.agg(F.sum(F.when(F.col("n") <= HOT, F.col("n"))), F.count_if(F.col("n") > HOT)).first()
     wanted = (
         passages.join(repeated, "anchor").groupBy("row")
-        .agg(F.collect_list(F.struct("start", "run", "anchor", (F.col("n") > HOT).alias("hot"))).alias("passages"))
+        .agg(F.collect_list(F.struct("start", "run", "anchor", "place", (F.col("n") > HOT).alias("hot"))).alias("passages"))
         .join(found.select("row", "key"), "row").groupBy("key")
         .agg(F.count("*").alias("copies"), F.first("passages").alias("passages"))
         .select(F.col("key").alias("_wanted"), "copies", F.col("passages").alias("_passages"))
@@ -237,30 +270,26 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     held = keyed.join(wanted, F.col("key") == F.col("_wanted")).dropDuplicates(["key"])
     shards = max(1, -(-(total or 0) * (length + length // 2) // SHARD_BYTES))
 
-    def cut(hot: bool):
+    def cut(hot: bool) -> DataFrame:
+        dealt = "place" if hot else "shard"
+
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
                     text = row["text"].encode()
                     own = [p for p in row["_passages"] if p["hot"] == hot]
-                    if hot:
-                        rows = [(a, hashlib.blake2b(text[a : a + length], digest_size=16).digest(), 0) for p in own for a in range(p["start"], p["start"] + p["run"])]
-                    else:
-                        rows = [(p["start"], text[p["start"] : p["start"] + p["run"] + length - 1], p["anchor"] % shards) for p in own]
-                    if rows:
-                        start, data, shard = zip(*rows, strict=True)
+                    if own:
+                        start, data, last = zip(*((p["start"], text[p["start"] : p["start"] + p["run"] + length - 1], p["place"] if hot else p["anchor"] % shards) for p in own), strict=True)
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([row["key"]] * len(rows), pa.binary()), pa.array([row["copies"]] * len(rows), pa.int64()), pa.array(start, pa.int32()), pa.array(data, pa.binary()), pa.array(shard, pa.int32())],
-                            names=["key", "copies", "start", "data", "shard"],
+                            [pa.array([row["key"]] * len(own), pa.binary()), pa.array([row["copies"]] * len(own), pa.int64()), pa.array(start, pa.int32()), pa.array(data, pa.binary()), pa.array(last, pa.int32())],
+                            names=["key", "copies", "start", "data", dealt],
                         )
 
-        return held.mapInArrow(run, "key binary, copies long, start int, data binary, shard int")
+        return held.mapInArrow(run, f"key binary, copies long, start int, data binary, {dealt} int")
 
     marked = cut(False).repartition(shards, "shard").groupBy("shard").applyInArrow(lambda t: _judge(t, length), SPAN)
     if hot:
-        single = cut(True)
-        twice = single.groupBy("data").agg(F.sum("copies").alias("n")).where("n > 1").select("data")
-        marked = marked.union(single.join(twice, "data").select("key", "start", (F.col("start") + length).alias("end")))
+        marked = marked.union(divided(cut(True), length))
     return marked.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
