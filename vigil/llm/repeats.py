@@ -250,13 +250,13 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             found = text_anchors([t.encode() for t in batch.column("text").to_pylist()], length)
             offsets = pa.array(np.cumsum([0, *(len(f[0]) for f in found)]), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([f[i] for f in found] or [[]]), t)) for i, t in enumerate((pa.int32(), pa.int32(), pa.int64(), pa.int16()))]
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([f[i] for f in found] or [[]]), t)) for i, t in enumerate((pa.int32(), pa.int16(), pa.int64(), pa.int16()))]
             yield pa.RecordBatch.from_arrays([batch.column("key"), *lists], names=["key", "start", "run", "anchor", "place"])
 
     long = keyed.where(F.octet_length("text") >= length).select("key", "text")
-    found = long.mapInArrow(find, "key binary, start array<int>, run array<int>, anchor array<long>, place array<short>")
-    found = materialize(found.select(F.monotonically_increasing_id().alias("row"), "key", F.arrays_zip("start", "run", "anchor", "place").alias("passages")))
-    passages = found.select("row", F.explode("passages").alias("p")).select("row", "p.*")
+    found = long.mapInArrow(find, "key binary, start array<int>, run array<short>, anchor array<long>, place array<short>")
+    found = materialize(found.select(F.monotonically_increasing_id().alias("row"), "*"))  # flat arrays take a third of the space of structs
+    passages = found.select("row", F.inline(F.arrays_zip("start", "run", "anchor", "place")))
     repeated = materialize(passages.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
     total, hot = repeated.agg(F.sum(F.when(F.col("n") <= HOT, F.col("n"))), F.count_if(F.col("n") > HOT)).first()
     wanted = (
@@ -289,7 +289,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
     marked = cut(False).repartition(shards, "shard").groupBy("shard").applyInArrow(lambda t: _judge(t, length), SPAN)
     if hot:
-        marked = marked.union(divided(cut(True), length))
+        marked = marked.union(divided(materialize(cut(True)), length))
     return marked.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
