@@ -30,7 +30,7 @@ BLOCK = 1 << 19  # bytes searched for anchors at a time
 PLACE = np.uint64((1 << 20) - 1)  # low bits that hold a position within a block
 SHARD_BYTES = 2 << 20
 HOT = 4_096  # occurrences of an anchor beyond which its passages are divided before they are compared
-WIDTHS = (43, 11, 3, 1)  # substrings in each part of such a passage, step by step
+WIDTHS = (43, 11, 3, 1)  # substrings in each part of a divided passage, step by step
 FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
@@ -208,31 +208,26 @@ def text_key(text: Column) -> Column:
 def divided(passages: DataFrame, length: int) -> DataFrame:
     """The repeated stretches of ``passages`` around anchors too common for one shard.
 
-    Substrings that hold the anchor at about the same ``place`` share a core.  A part of a passage
-    whose core occurs once has no repeats, and one whose core always has the same surroundings
-    repeats whole.  Only the parts between, at the edges of what is common, are divided again,
-    at last into single substrings, which are their own cores.
+    A passage that occurs twice repeats whole, and one of its copies stands for it from then on.
+    Substrings that hold the anchor at about the same ``place`` share a core.  Different passages
+    with a common core are divided into smaller parts, at last into single substrings, which
+    are their own cores; what shares its core with nothing else is done.
     """
     found = []
-    for width in WIDTHS:
+    for width in (length - GRAM + 1, *WIDTHS):
         run, place, at = F.octet_length("data") - length + 1, F.col("place"), F.col("part") * width
         first = place - F.least(place, at + width - 1)
         last = place - F.greatest(place - run + 1, at)
-        parts = (
-            passages.withColumn("part", F.explode(F.sequence(((place - run + 1) / width).cast("int"), (place / width).cast("int"))))
-            .select(
-                "key", "copies", (F.col("start") + first).alias("start"), (place - first).alias("place"),
-                F.unhex(F.md5(F.substring("data", place - at + 1, F.lit(length - width + 1)))).alias("core"),
-                F.substring("data", first + 1, last - first + length).alias("data"),
-            )
-        )
-        cores = (
-            parts.groupBy("core", F.md5("data").alias("whole")).agg(F.sum("copies").alias("n"))
-            .groupBy("core").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).where("n > 1").select("core", "kinds")
-        )
-        shared = materialize(parts.join(materialize(cores), "core").drop("core"))
-        found.append(shared.where("kinds = 1").select("key", "start", (F.col("start") + F.octet_length("data")).alias("end")))
-        passages = shared.where("kinds > 1").drop("kinds")
+        parts = passages.withColumn("part", F.explode(F.sequence(((place - run + 1) / width).cast("int"), (place / width).cast("int")))).select(
+            "key", "copies", (F.col("start") + first).alias("start"), (place - first).alias("place"),
+            F.unhex(F.md5(F.substring("data", place - at + 1, F.lit(length - width + 1)))).alias("core"),
+            F.substring("data", first + 1, last - first + length).alias("data"),
+        ).withColumn("whole", F.unhex(F.md5("data")))
+        kinds = materialize(parts.groupBy("core", "whole").agg(F.sum("copies").alias("n"), F.first(F.struct("key", "start", "place", "data")).alias("one")))
+        twice = kinds.where("n > 1").select("core", "whole")
+        found.append(parts.join(twice, ["core", "whole"]).select("key", "start", (F.col("start") + F.octet_length("data")).alias("end")))
+        mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
+        passages = materialize(kinds.join(mixed, "core").select("one.*", F.col("n").alias("copies")))
     return reduce(DataFrame.union, found)
 
 
