@@ -124,7 +124,8 @@ def test_stream_with_restart_equals_batch(spark, sf001):
     stream = tables.read_log_stream(spark, f"{folder}/log", max_files_per_trigger=1)
     monitor.run(stream)
     _publish_files(late, f"{folder}/part2", f"{folder}/log", first=100)
-    restarted = StreamingMonitor(spark, baseline, jobs.standard_config(), targets, state,
+    # The restart keeps the first edges and shares, whatever has become of the baseline.
+    restarted = StreamingMonitor(spark, baseline.limit(0), jobs.standard_config(), targets, state,
                                  alerts_table="vigil_stream_test.alerts")
     restarted.run(tables.read_log_stream(spark, f"{folder}/log", max_files_per_trigger=1))
     base_in, score_in = _inputs(spark, sf001)
@@ -135,6 +136,16 @@ def test_stream_with_restart_equals_batch(spark, sf001):
     assert spark_rows(spark.table("vigil_stream_test.alerts")) == spark_rows(alert_rows(plan.metrics()))
 
 
+def test_a_second_run_on_a_shorter_log_leaves_no_old_periods(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="vigil-shorter-", dir="/tmp")
+    tables.read_table(spark, sf001, "baseline_inferences").write.parquet(f"{folder}/baseline_inferences.parquet")
+    log = tables.read_table(spark, sf001, "inference_logs")
+    log.filter("event_ts < '2026-11-28'").write.parquet(f"{folder}/inference_logs.parquet")
+    for job in (jobs.stream_monitoring_metrics, jobs.replay_daily_runs):
+        latest = [job(spark, f).agg(F.max("metric_time").cast("date").cast("string")).first()[0] for f in (sf001, folder)]
+        assert latest[0] > "2026-11-27" and latest[1] <= "2026-11-27"
+
+
 def test_agent_specific_models_in_one_plan_equal_separate_runs(spark, sf001):
     baseline, scoring = _inputs(spark, sf001)
     configs = [jobs.standard_config(model_name=a, agent_filter=a) for a in ("order_status_bot_v5", "billing_helper_v3")]

@@ -10,6 +10,7 @@ of the session catalog, so one job's tables never replace another's.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,12 +142,12 @@ def numeric_period_distribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def categorical_baseline_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline share of each category of each categorical feature."""
-    return _dist(_plan(spark, folder), "baseline", "categorical")
+    return _dist(_plan(spark, folder, standard_config(numeric_features=())), "baseline", "categorical")
 
 
 def categorical_period_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each period's share of each category of each categorical feature."""
-    return _dist(_plan(spark, folder), "scoring", "categorical")
+    return _dist(_plan(spark, folder, standard_config(numeric_features=())), "scoring", "categorical")
 
 
 def psi_bucket_contributions(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +171,7 @@ def numeric_feature_psi(spark: SparkSession, folder: str) -> DataFrame:
 
 def categorical_feature_psi(spark: SparkSession, folder: str) -> DataFrame:
     """PSI of each categorical feature per daily period."""
-    return _psi_of(_plan(spark, folder), "categorical")
+    return _psi_of(_plan(spark, folder, standard_config(numeric_features=())), "categorical")
 
 
 def numeric_feature_psi_sketch_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,20 +531,20 @@ def refresh_recent_periods(spark: SparkSession, folder: str) -> DataFrame:
 def replay_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill: each day's run as scheduled at midnight, using only rows landed by then.
 
-    All 30 runs are one plan; each run's row for the day before it is appended to
-    the history table (replacing only that period).
+    All 30 runs are one plan; the history table starts afresh with each run's row for the day before it.
     """
     scope = ReplayScope.daily(standard_config(model_name="llm_replay"),
                               datetime(2026, 11, 2, tzinfo=timezone.utc), AS_OF)
     baseline, scoring = _inputs(spark, folder)
     rows = MonitorPlan(baseline, scoring, scope).metrics().withColumn(MODEL, F.lit("llm_replay"))
     sinks.ensure_schema(spark, "vigil_replay")
-    return replace_periods(rows, "vigil_replay.model_monitoring_history")
+    return create_history(rows, "vigil_replay.model_monitoring_history")
 
 
 # ---------------------------------------------------------------------- streaming
 def _stream(spark: SparkSession, folder: str, name: str, alerts: bool = False):
-    namespace = f"vigil_stream_{name}"
+    # New state needs new tables: periods of an earlier stream would stay in old ones.
+    namespace = f"vigil_stream_{name}_{uuid.uuid4().hex[:12]}"
     baseline = tables.read_table(spark, folder, tables.BASELINE)
     monitor = StreamingMonitor(spark, baseline, standard_config(), _targets(namespace),
                                new_state_dir(spark, name),

@@ -18,6 +18,7 @@ progress is tracked by the stream's checkpoint in the shared checkpoint folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -64,18 +65,29 @@ class StreamingMonitor:
 
     # ------------------------------------------------------------------ baseline
     def _freeze_baseline(self) -> None:
-        """Edges and baseline shares, computed once and stored with the stream's state."""
+        """Edges and baseline shares, computed once and stored with the stream's state.
+
+        A restart reads them back, so stored counts keep their bins if the baseline has changed.
+        """
         tagged = self.scope.baseline(self.baseline).withColumn(SIDE, F.lit("baseline")).withColumn(
             PERIOD, F.lit(None).cast("timestamp"))
         num = values.numeric_values(tagged, list(self.cfg.numeric_features))
-        edges = edges_op.baseline_edges(num.select(MODEL, "feature_name", "value"), self.cfg.bins,
-                                        self.cfg.exact_edges, self.cfg.quantile_error)
-        edges.write.mode("overwrite").parquet(f"{self.state_dir}/edges")
-        self.edges = self.spark.read.parquet(f"{self.state_dir}/edges")
-        obs = self._observations(tagged, num)
-        base = drift.distributions(obs)
-        base.write.mode("overwrite").parquet(f"{self.state_dir}/baseline_distribution")
-        self.baseline_dist = self.spark.read.parquet(f"{self.state_dir}/baseline_distribution")
+        self.edges = self._frozen("edges", lambda: edges_op.baseline_edges(
+            num.select(MODEL, "feature_name", "value"), self.cfg.bins, self.cfg.exact_edges, self.cfg.quantile_error))
+        self.baseline_dist = self._frozen(
+            "baseline_distribution", lambda: drift.distributions(self._observations(tagged, num)))
+
+    def _frozen(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table ``name``, built first if no run has finished writing it."""
+        path = f"{self.state_dir}/{name}"
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException as error:
+            # An interrupted first write leaves a folder without data files.
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+        build().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def _observations(self, tagged: DataFrame, num: DataFrame) -> DataFrame:
         cols = [MODEL, SIDE, PERIOD, "feature_name", "feature_type", "bucket"]
