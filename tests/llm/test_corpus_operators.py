@@ -64,7 +64,9 @@ def test_perspectives_mask_only_the_own_speaker(spark):
 
 def test_packing_places_every_token_once(docs):
     tokenizer = Tokenizer.from_file(BYTES)
-    tokenizer.encode_special_tokens = True
+    # Made-up texts that quote the end marker.
+    quoted = ["a \n <|endoftext|>  b <|endoftext|><|endoftext|>c", "<|endoftext|>", "x  <|endoftext|> <|endoftext"]
+    docs = docs.union(docs.sparkSession.createDataFrame([(100 + i, t, None, "s1") for i, t in enumerate(quoted)], DOCS))
     for targets in (None, {"s0": 3.0, "s1": 1.0}):
         pieces = pack(docs, BYTES, targets, sequence=64, window=256).toPandas()
         for row in docs.collect():

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigil.llm.vocabulary import byte_encoder
+from vigil.llm.vocabulary import added_token_pattern, byte_encoder
 from vigil.session import materialize
 
 SEQUENCE = 1024
@@ -36,12 +36,15 @@ class WordEncoder(dict):
     """Token ids of ``" word"`` as little-endian bytes, encoded once per distinct word.
 
     A space followed by another character always starts a token of the byte-level split
-    pattern, so words between single spaces can be encoded apart.
+    pattern, so words between single spaces can be encoded apart.  The vocabulary's added
+    tokens, such as an end marker quoted in a text, are one id each and part the text around them.
     """
 
     def __init__(self, path: str):
         super().__init__()
-        self.encoder, self.dtype = byte_encoder(path)
+        self.encoder, added, self.dtype = byte_encoder(path)
+        self.added = {t: np.array([i], self.dtype).tobytes() for t, i in added.items()}
+        self.split = added_token_pattern(added).split
 
     def __missing__(self, word: str) -> bytes:
         ids = self[word] = self._ids(" " + word)
@@ -51,6 +54,10 @@ class WordEncoder(dict):
         return np.array(self.encoder.encode_ordinary(text), self.dtype).tobytes()
 
     def encode(self, text: str) -> bytes:
+        parts = self.split(text)  # every second part is an added token
+        return b"".join(self.added[p] if i % 2 else self._between(p) for i, p in enumerate(parts) if p)
+
+    def _between(self, text: str) -> bytes:
         if INNER_SPACE.search(text):
             return self._ids(text)
         if len(self) > CACHED_WORDS:
@@ -205,7 +212,7 @@ def pack(
     weights = [totals[q] if targets is None else targets.get(q, 0.0) for q in queues]
     mixture_of = np.array([totals[q] for q in queues], np.int64), np.array(weights, float), window, sequence
     number = {q: i for i, q in enumerate(queues)}
-    dtype = byte_encoder(tokenizer)[1]
+    dtype = byte_encoder(tokenizer)[-1]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixture = Mixture(*mixture_of)
