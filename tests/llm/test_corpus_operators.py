@@ -120,6 +120,22 @@ def test_searches_against_brute_force(spark):
         assert own.sort_values("rank").vec_id.tolist() == best and own.sort_values("rank").score.tolist() == score[best].tolist()
 
 
+def test_search_with_a_third_of_the_rows_equal(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(1500, 16))
+    vectors[rng.permutation(1500)[:500]] = vectors[7]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>").repartition(4)
+    found = search(build_index(table, shard_rows=600), table.where("id % 10 = 7"), 10).toPandas()
+    hits = 0
+    for q, own in found.groupby("query_id"):
+        score = np.einsum("nd,d->n", vectors, vectors[q])
+        score[q] = -np.inf
+        best = np.lexsort((np.arange(1500), -score.round(9)))[:10]
+        assert len(own) == 10
+        hits += len(set(best) & set(own.vec_id))
+    assert hits >= 0.95 * 10 * 150
+
+
 @pytest.mark.parametrize("small", [near_duplicates.SMALL_BUCKET, 1])
 def test_near_duplicates_group_by_whole_sets(docs, monkeypatch, small):
     monkeypatch.setattr(near_duplicates, "SMALL_BUCKET", small)

@@ -5,12 +5,18 @@ level holds a sixteenth of the one below, and each node keeps diverse near neigh
 flat array.  A query descends greedily to the bottom level and searches it with a beam;
 the shards' results are merged.
 
+Equal vectors are one node, which holds the smallest of their ids, so copies neither crowd
+other rows out of a search nor hide one another.
+
 Vectors get one more component that gives all of a shard the same length.  The nearest of
 those are the rows with the largest inner product, whatever the original lengths are.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +30,7 @@ FAN = 16  # neighbours on upper levels, and how much smaller each level is
 BEAM = 128
 EXPAND = 4  # nodes of the beam that are opened per step
 AT_ONCE = 256
+MOST = 100  # neighbours that a search can ask for
 
 
 def neighbours(points: np.ndarray, most: int) -> np.ndarray:
@@ -70,22 +77,26 @@ def _both_ways(links: np.ndarray) -> np.ndarray:
 
 
 class Graph:
-    """One shard's rows with its levels, top first: the nodes of each and their flat neighbour arrays."""
+    """One shard's distinct vectors with its levels, top first: the flat neighbour arrays of each.
+
+    ``ids`` has those of the first vector, then those of the second, and so on; ``copies`` tells how many each has.
+    """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, levels: list[np.ndarray]):
-        self.ids, self.vectors, self.levels = ids, vectors, levels
+    def __init__(self, ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, levels: list[np.ndarray]):
+        self.ids, self.copies, self.vectors, self.levels = ids, copies, vectors, levels
+        self.first = np.cumsum(copies) - copies
         squares = (vectors**2).sum(1)
         rest = np.sqrt(np.maximum(squares.max(initial=0) - squares, 0))
         scale = np.sqrt(squares.max(initial=0)) or 1.0
         self.points = (np.column_stack([vectors, rest]) / scale).astype(np.float32)
 
     @classmethod
-    def build(cls, ids: np.ndarray, vectors: np.ndarray) -> Graph:
-        """Rows come in random order, so that each level is the first part of the one below."""
-        graph, sizes = cls(ids, vectors, []), [len(ids)]
+    def build(cls, ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray) -> Graph:
+        """Vectors come in random order, so that each level is the first part of the one below."""
+        graph, sizes = cls(ids, copies, vectors, []), [len(vectors)]
         while sizes[-1] > 4 * FAN:
             sizes.append(sizes[-1] // FAN)
-        graph.levels = [neighbours(graph.points[:n], FAN if n < len(ids) else 2 * FAN) for n in reversed(sizes)]
+        graph.levels = [neighbours(graph.points[:n], FAN if n < len(vectors) else 2 * FAN) for n in reversed(sizes)]
         return graph
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -134,12 +145,19 @@ class Graph:
             own_ids, own = query_ids[at : at + AT_ONCE], queries[at : at + AT_ONCE]
             nodes, filled = self.search(own, max(beam, k + 1))
             score = np.einsum("qd,qnd->qn", own, self.vectors[nodes])
-            ids = self.ids[nodes]
-            score[~filled | (ids == own_ids[:, None])] = -np.inf
-            order = np.lexsort((ids, -score), axis=1)[:, :k]
-            ids, score = np.take_along_axis(ids, order, 1), np.take_along_axis(score, order, 1)
-            held = score > -np.inf
-            found.append((np.repeat(own_ids, held.sum(1)), ids[held], score[held]))
+            score[~filled] = -np.inf
+            # Each node has at least one id, so one node more than asked for makes up for the query's own.
+            order = np.lexsort((self.ids[self.first[nodes]], -score), axis=1)[:, : k + 1]
+            nodes, score = np.take_along_axis(nodes, order, 1), np.take_along_axis(score, order, 1)
+            copies = np.where(score > -np.inf, self.copies[nodes], 0)
+            asker, each = np.repeat(np.arange(len(own)), copies.sum(1)), copies.ravel()
+            place = np.arange(len(asker)) - np.repeat(np.cumsum(each) - each, each)
+            ids, score = self.ids[np.repeat(self.first[nodes].ravel(), each) + place], np.repeat(score.ravel(), each)
+            order = np.lexsort((ids, -score, asker))
+            order = order[ids[order] != own_ids[asker[order]]]
+            asker, ids, score = asker[order], ids[order], score[order]
+            best = np.arange(len(asker)) - np.searchsorted(asker, asker) < k
+            found.append((own_ids[asker[best]], ids[best], score[best]))
         columns = [np.concatenate([f[i] for f in found]) for i in range(3)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 
@@ -155,27 +173,56 @@ def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return table.column("id").to_numpy(), values.reshape(table.num_rows, -1)
 
 
-def build_index(rows: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def distinct_vectors(vectors: DataFrame, most: int) -> DataFrame:
+    """Each ``vector`` once, with the ``most`` smallest of its distinct ``ids``.
+
+    Copies are gathered before the shuffle, so a vector that many rows share moves as a few short lists.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, ids = batch.column("vector"), batch.column("id").to_numpy()
+            data = lists.flatten().to_numpy(zero_copy_only=False)
+            ends = np.cumsum(lists.value_lengths().to_numpy()).tolist()
+            groups = defaultdict(list)
+            for i in np.argsort(ids, kind="stable").tolist():
+                groups[data[ends[i - 1] if i else 0 : ends[i]].tobytes()].append(i)
+            kept = [np.unique(ids[g])[:most] for g in groups.values()]
+            offsets = pa.array(np.cumsum([0, *map(len, kept)]), pa.int32())
+            own = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(kept or [ids]), pa.int64()))
+            yield pa.RecordBatch.from_arrays([lists.take(pa.array([g[0] for g in groups.values()], pa.int64())), own], names=["vector", "ids"])
+
+    gathered = vectors.select("id", "vector").mapInArrow(gather, "vector array<double>, ids array<long>")
+    ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids"))))
+    return gathered.groupBy("vector").agg(F.slice(ids, 1, most).alias("ids"))
+
+
+def build_index(rows: DataFrame, shard_rows: int = SHARD_ROWS, most: int = MOST) -> DataFrame:
     """One row per shard of the valid vectors of ``rows`` (``id``, ``vector``), with its graph.
 
-    Vectors of different sizes lie in different shards.  Written once to the checkpoint folder.
+    Vectors of different sizes lie in different shards, which hold about ``shard_rows`` distinct
+    vectors.  Searches can ask for up to ``most`` neighbours.  A repeated row counts once.
+    Written once to the checkpoint folder.
     """
     vectors = rows.select(F.col("id").cast("long"), F.col("vector").cast("array<double>")).where(F.col("id").isNotNull() & valid_vector(F.col("vector")))
-    vectors = vectors.withColumn("width", F.size("vector"))
-    widths = vectors.groupBy("width").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
-    dealt = vectors.join(widths, "width").withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
+    vectors = vectors.withColumn("vector", F.transform("vector", lambda x: x + F.lit(0.0)))  # -0.0 equals 0.0
+    widths = vectors.groupBy(F.size("vector").alias("width")).agg(F.ceil(F.approx_count_distinct("vector") / shard_rows).alias("shards"))
+    nodes = distinct_vectors(vectors, most + 1).withColumn("width", F.size("vector")).withColumn("id", F.col("ids")[0])
+    dealt = nodes.join(F.broadcast(widths), "width").withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
 
     def build(table: pa.Table) -> pa.Table:
         order = np.random.default_rng(table.num_rows).permutation(table.num_rows)
-        ids, vectors = matrix(table.sort_by("id"))
-        graph = Graph.build(ids[order], vectors[order])
+        table = table.sort_by("id").take(pa.array(order))
+        ids, vectors = table.column("ids").combine_chunks(), matrix(table)[1]
+        graph = Graph.build(ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64), vectors)
         return pa.table({
             "width": pa.array([vectors.shape[1]], pa.int32()), "shard": pa.array([table.column("shard")[0].as_py()], pa.int64()),
-            "ids": pa.array([graph.ids.tobytes()], pa.binary()), "vectors": pa.array([graph.vectors.tobytes()], pa.binary()),
+            "most": pa.array([most], pa.int32()), "ids": pa.array([graph.ids.tobytes()], pa.binary()),
+            "copies": pa.array([graph.copies.tobytes()], pa.binary()), "vectors": pa.array([graph.vectors.tobytes()], pa.binary()),
             "levels": pa.array([[x.tobytes() for x in graph.levels]], pa.list_(pa.binary())),
         })
 
-    schema = "width int, shard long, ids binary, vectors binary, levels array<binary>"
+    schema = "width int, shard long, most int, ids binary, copies binary, vectors binary, levels array<binary>"
     return materialize(dealt.groupBy("width", "shard").applyInArrow(build, schema))
 
 
@@ -197,9 +244,11 @@ def search(index: DataFrame, queries: DataFrame, k: int, beam: int = BEAM) -> Da
         if not shard.num_rows or not queries.num_rows:
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         held = shard.to_pylist()[0]
-        ids = np.frombuffer(held["ids"], np.int64)
+        if k > held["most"]:
+            raise ValueError(f"the index was built for searches of up to {held['most']} neighbours, not {k}")
+        ids, copies = np.frombuffer(held["ids"], np.int64), np.frombuffer(held["copies"], np.int64)
         levels = [np.frombuffer(x, np.int32).reshape(-1, FAN if i < len(held["levels"]) - 1 else 2 * FAN) for i, x in enumerate(held["levels"])]
-        return Graph(ids, np.frombuffer(held["vectors"]).reshape(len(ids), -1), levels).nearest(*matrix(queries), k, beam)
+        return Graph(ids, copies, np.frombuffer(held["vectors"]).reshape(len(copies), -1), levels).nearest(*matrix(queries), k, beam)
 
     keys = ("width", "shard", "block")
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(ask, "query_id long, vec_id long, score double")
