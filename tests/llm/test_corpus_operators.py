@@ -11,7 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vigil.llm import near_duplicates, repeats
+from vigil.llm import near_duplicates, packing, repeats
 from vigil.llm.exact_search import top_k
 from vigil.llm.graph_search import build_index, search
 from vigil.llm.language import identify, train
@@ -80,6 +80,15 @@ def test_packing_places_every_token_once(docs):
         assert (pieces.offset == filled.cumsum() - pieces.length).all()
 
 
+def test_many_sources_keep_their_names_and_targets(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_QUEUES", 4)
+    docs = spark.createDataFrame([(i, words(i, 40), None, f"s{i % 8}") for i in range(80)], DOCS)
+    pieces = pack(docs, BYTES, {"s0": 3.0, "s1": 1.0, "s2": 1.0}, sequence=64, window=64).toPandas()
+    assert (pieces.source == "s" + (pieces.doc_id % 8).astype(str)).all()
+    served = pieces[pieces.sequence_id < 20].groupby("source").length.sum()
+    assert set(served.index) <= {"s0", "s1", "s2"} and abs(served["s0"] / served.sum() - 0.6) < 0.03
+
+
 def test_windows_hold_the_target_shares():
     mixture = Mixture(np.array([60_000, 30_000, 10_000]), np.array([6.0, 3.0, 1.0]), 1000, 100)
     for i in range(100):

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -72,10 +72,17 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def tokenize(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
+def shared_queues(targets: Mapping[str | None, float]) -> Callable[[str | None], str]:
+    """Names the queue of a source: about ``MAX_QUEUES`` in all, each for sources of equal weight only."""
+    levels = {weight: i for i, weight in enumerate(sorted({0.0, *targets.values()}))}
+    each = max(1, MAX_QUEUES // len(levels))
+    return lambda source: f"{levels[targets.get(source, 0.0)]}-{zlib.crc32((source or '').encode()) % each}"
+
+
+def tokenize(docs: DataFrame, tokenizer: str, end_id: int = 0, queue_of: Callable[[str | None], str | None] = lambda source: source) -> DataFrame:
     """Whole texts as token ids, each document closed by ``end_id``.
 
-    Result: ``doc_id``, ``queue`` (the source), ``part``, ``start`` (tokens of the same queue
+    Result: ``doc_id``, ``source``, ``queue`` (named by ``queue_of`` the source), ``part``, ``start`` (tokens of the same queue
     before this document within the part), ``length`` and ``ids`` (binary, little-endian).  A
     null text is empty and keeps its ``end_id``.  Written once to the checkpoint folder, so
     parts and starts stay as they are when executors are lost.
@@ -85,7 +92,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
         words, served = word_encoder(tokenizer), {}
         end = np.array([end_id], words.dtype).tobytes()
         for batch in batches:
-            texts, queues = batch.column("text"), batch.column("queue").to_pylist()
+            texts, queues = batch.column("text"), [queue_of(s) for s in batch.column("source").to_pylist()]
             ids, starts = [], []
             for text, queue in zip(texts, queues, strict=True):
                 ids.append(words.encode(text.as_py() or "") + end)
@@ -93,14 +100,14 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int = 0) -> DataFrame:
                 served[queue] = starts[-1] + len(ids[-1]) // len(end)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"), batch.column("queue"), batch.column("part"), pa.array(starts, pa.int64()),
+                    batch.column("doc_id"), batch.column("source"), pa.array(queues, pa.string()), batch.column("part"), pa.array(starts, pa.int64()),
                     pa.array([len(x) // len(end) for x in ids], pa.int64()), pa.array(ids, pa.binary()),
                 ],
-                names=["doc_id", "queue", "part", "start", "length", "ids"],
+                names=["doc_id", "source", "queue", "part", "start", "length", "ids"],
             )
 
-    rows = docs.select("doc_id", "text", F.col("source").alias("queue"), F.spark_partition_id().alias("part"))
-    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, queue string, part int, start long, length long, ids binary"
+    rows = docs.select("doc_id", "text", F.col("source").cast("string"), F.spark_partition_id().alias("part"))
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, source string, queue string, part int, start long, length long, ids binary"
     return materialize(rows.mapInArrow(encode, schema))
 
 
@@ -197,19 +204,26 @@ def pack(
 
     ``targets`` gives each source's weight in a window; a missing source has weight 0 and
     follows when all others have run dry.  Without targets, sources mix in proportion to their
-    tokens.  More than 4,096 sources share that many queues by hash.
+    tokens.  More than 4,096 sources share about that many queues, each with sources of equal weight
+    only; a shared queue has the weight of all its sources and serves them in the order of their rows.
 
     A null text is empty, a null source is a queue of its own, repeated rows are packed
     as often as they occur, other columns are ignored and an empty table gives no rows.
     """
-    if docs.select("source").distinct().limit(MAX_QUEUES + 1).count() > MAX_QUEUES:
-        docs = docs.withColumn("source", F.pmod(F.xxhash64("source"), F.lit(MAX_QUEUES)).cast("string"))
-    tokens = tokenize(docs, tokenizer, end_id)
+    shared = docs.select("source").distinct().limit(MAX_QUEUES + 1).count() > MAX_QUEUES
+    tokens = tokenize(docs, tokenizer, end_id, shared_queues(targets or {})) if shared else tokenize(docs, tokenizer, end_id)
     parts = tokens.groupBy("queue", "part").agg(F.sum("length").alias("n"))
     parts = parts.withColumn("base", F.sum("n").over(Window.partitionBy("queue").orderBy("part")) - F.col("n"))
     totals = {r.queue: r.n for r in parts.groupBy("queue").agg(F.sum("n").alias("n")).collect()}  # at most MAX_QUEUES rows
     queues = sorted(totals, key=lambda q: (q is None, q or ""))
-    weights = [totals[q] if targets is None else targets.get(q, 0.0) for q in queues]
+    if targets is None:
+        weight = totals
+    elif shared:
+        sources = tokens.select("queue", "source").distinct().groupBy("queue").agg(F.first("source").alias("one"), F.count("*").alias("n"))
+        weight = {r.queue: r.n * targets.get(r.one, 0.0) for r in sources.collect()}
+    else:
+        weight = {q: targets.get(q, 0.0) for q in queues}
+    weights = [weight[q] for q in queues]
     mixture_of = np.array([totals[q] for q in queues], np.int64), np.array(weights, float), window, sequence
     number = {q: i for i, q in enumerate(queues)}
     dtype = byte_encoder(tokenizer)[-1]
@@ -228,7 +242,7 @@ def pack(
             at, n, crc, total, sequence_id, offset, ids = zip(*found, strict=True) if found else [()] * 7
             own = [pa.array(x, pa.int64()) for x in (at, n, crc, total, sequence_id, offset)]
             take = pa.array(rows, pa.int64())
-            out = [batch.column("doc_id").take(take), *own, batch.column("queue").take(take)]
+            out = [batch.column("doc_id").take(take), *own, batch.column("source").take(take)]
             yield pa.RecordBatch.from_arrays(out + [pa.array(ids, pa.binary())] * with_ids, names=names)
 
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source", *["ids"] * with_ids]
@@ -237,4 +251,4 @@ def pack(
     if parts.count() <= SMALL_ROWS:  # a few bytes each; beyond that the join shuffles
         bases = F.broadcast(bases)
     placed = tokens.join(bases, F.col("queue").eqNullSafe(F.col("_queue")) & (F.col("part") == F.col("_part")))
-    return placed.select("doc_id", "queue", (F.col("start") + F.col("base")).alias("start"), "length", "ids").mapInArrow(place, schema)
+    return placed.select("doc_id", "source", "queue", (F.col("start") + F.col("base")).alias("start"), "length", "ids").mapInArrow(place, schema)
