@@ -38,8 +38,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the tokens of what is left into sequences that mix the sources evenly."""
-    return pack(docs, tokenizer(BYTE_TOKENIZER), with_ids=True)
+    """Pack the tokens of what is left into sequences that mix the sources evenly, whatever their sizes."""
+    return pack(docs, tokenizer(BYTE_TOKENIZER), targets={}, other=1.0, with_ids=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

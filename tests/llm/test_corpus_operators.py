@@ -11,7 +11,8 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vigil.llm import near_duplicates, packing, repeats
+import corpus_pipeline
+from vigil.llm import jobs, near_duplicates, packing, repeats
 from vigil.llm.exact_search import top_k
 from vigil.llm.graph_search import build_index, search
 from vigil.llm.language import identify, train
@@ -89,6 +90,15 @@ def test_many_sources_keep_their_names_and_targets(spark, monkeypatch):
     assert set(served.index) <= {"s0", "s1", "s2"} and abs(served["s0"] / served.sum() - 0.6) < 0.03
 
 
+def test_jobs_mix_sources_evenly_whatever_their_sizes(spark, tmp_path):
+    text = words(4, 1000)
+    docs = spark.createDataFrame([(i, text, None, "small" if i % 4 == 0 else "large") for i in range(160)], DOCS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for pieces in (jobs.packed_sequences(spark, str(tmp_path)), corpus_pipeline.training_sequences(spark, docs, str(tmp_path))):
+        served = {r.source: r.n for r in pieces.where("sequence_id < 64").groupBy("source").agg(F.sum("length").alias("n")).collect()}
+        assert abs(served["small"] / (64 * packing.SEQUENCE) - 0.5) < 0.1
+
+
 def test_windows_hold_the_target_shares():
     mixture = Mixture(np.array([60_000, 30_000, 10_000]), np.array([6.0, 3.0, 1.0]), 1000, 100)
     for i in range(100):

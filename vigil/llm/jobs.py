@@ -52,8 +52,8 @@ def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's tokens placed in sequences of 1,024 that mix the sources evenly."""
-    return pack(table(spark, folder, "documents"), tokenizer(BYTE_TOKENIZER))
+    """Every document's tokens placed in sequences of 1,024 that mix the sources evenly, whatever their sizes."""
+    return pack(table(spark, folder, "documents"), tokenizer(BYTE_TOKENIZER), targets={}, other=1.0)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

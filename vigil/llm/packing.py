@@ -72,11 +72,11 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def shared_queues(targets: Mapping[str | None, float]) -> Callable[[str | None], str]:
+def shared_queues(targets: Mapping[str | None, float], other: float) -> Callable[[str | None], str]:
     """Names the queue of a source: about ``MAX_QUEUES`` in all, each for sources of equal weight only."""
-    levels = {weight: i for i, weight in enumerate(sorted({0.0, *targets.values()}))}
+    levels = {weight: i for i, weight in enumerate(sorted({other, *targets.values()}))}
     each = max(1, MAX_QUEUES // len(levels))
-    return lambda source: f"{levels[targets.get(source, 0.0)]}-{zlib.crc32((source or '').encode()) % each}"
+    return lambda source: f"{levels[targets.get(source, other)]}-{zlib.crc32((source or '').encode()) % each}"
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int = 0, queue_of: Callable[[str | None], str | None] = lambda source: source) -> DataFrame:
@@ -146,6 +146,7 @@ class Mixture:
         self.phases = phases(totals, targets, window)
         self.total, self.sequence = int(totals.sum()), sequence
         self.window_at = lru_cache(maxsize=4096)(self._window_at)
+        self.served = np.array([p.served for p in self.phases]).reshape(len(self.phases), len(totals))
 
     def _window_at(self, k: int, i: int) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of each queue served before window ``i`` of phase ``k``, and where its run starts."""
@@ -158,7 +159,10 @@ class Mixture:
     def pieces(self, queue: int, start: int, length: int) -> Iterator[tuple[int, int, int, int]]:
         """Offset in the document, length, sequence and offset there of each piece."""
         done = 0
-        for k, p in enumerate(self.phases):
+        for k in range(int(np.searchsorted(self.served[:, queue], start, side="right")) - 1, len(self.phases)):
+            if done == length:
+                break
+            p = self.phases[k]
             first, own = int(p.served[queue]), int(p.tokens[queue])
             while done < length and first <= start + done < first + own:
                 t = start + done - first
@@ -190,6 +194,7 @@ def pack(
     docs: DataFrame,
     tokenizer: str,
     targets: Mapping[str | None, float] | None = None,
+    other: float = 0.0,
     sequence: int = SEQUENCE,
     window: int = WINDOW,
     end_id: int = 0,
@@ -202,8 +207,8 @@ def pack(
     the token ids themselves as ``ids`` if ``with_ids``.  Sequences hold ``sequence`` tokens; the
     last tokens fill sequences whose lengths are falling powers of two, so none needs padding.
 
-    ``targets`` gives each source's weight in a window; a missing source has weight 0 and
-    follows when all others have run dry.  Without targets, sources mix in proportion to their
+    ``targets`` gives each source's weight in a window, and ``other`` that of every source it does
+    not name; a source of weight 0 follows when all others have run dry.  Without targets, sources mix in proportion to their
     tokens.  More than 4,096 sources share about that many queues, each with sources of equal weight
     only; a shared queue has the weight of all its sources and serves them in the order of their rows.
 
@@ -211,7 +216,7 @@ def pack(
     as often as they occur, other columns are ignored and an empty table gives no rows.
     """
     shared = docs.select("source").distinct().limit(MAX_QUEUES + 1).count() > MAX_QUEUES
-    tokens = tokenize(docs, tokenizer, end_id, shared_queues(targets or {})) if shared else tokenize(docs, tokenizer, end_id)
+    tokens = tokenize(docs, tokenizer, end_id, shared_queues(targets or {}, other)) if shared else tokenize(docs, tokenizer, end_id)
     parts = tokens.groupBy("queue", "part").agg(F.sum("length").alias("n"))
     parts = parts.withColumn("base", F.sum("n").over(Window.partitionBy("queue").orderBy("part")) - F.col("n"))
     totals = {r.queue: r.n for r in parts.groupBy("queue").agg(F.sum("n").alias("n")).collect()}  # at most MAX_QUEUES rows
@@ -220,9 +225,9 @@ def pack(
         weight = totals
     elif shared:
         sources = tokens.select("queue", "source").distinct().groupBy("queue").agg(F.first("source").alias("one"), F.count("*").alias("n"))
-        weight = {r.queue: r.n * targets.get(r.one, 0.0) for r in sources.collect()}
+        weight = {r.queue: r.n * targets.get(r.one, other) for r in sources.collect()}
     else:
-        weight = {q: targets.get(q, 0.0) for q in queues}
+        weight = {q: targets.get(q, other) for q in queues}
     weights = [weight[q] for q in queues]
     mixture_of = np.array([totals[q] for q in queues], np.int64), np.array(weights, float), window, sequence
     number = {q: i for i, q in enumerate(queues)}
