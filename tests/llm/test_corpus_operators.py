@@ -165,6 +165,17 @@ def test_near_duplicates_group_by_whole_sets(docs, monkeypatch, small):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_at_half_similarity(spark):
+    # Each pair shares 40 of 60 words, so 40 of 80 distinct ones, half; the third text of each group links to the second only.
+    rows = []
+    for g in range(100):
+        w = [f"w{g}x{i}" for i in range(100)]
+        rows += [(3 * g, " ".join(w[:60])), (3 * g + 1, " ".join(w[20:80])), (3 * g + 2, " ".join(w[40:100]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=1, percent=50).collect()
+    assert all(r.component_id == r.doc_id // 3 * 3 for r in found)
+    assert near_duplicates.banding(80) == (30, 5) and near_duplicates.most_unlike(80, 150) == 37
+
+
 @pytest.mark.parametrize("hot", [repeats.HOT, 1])
 def test_repeats_against_brute_force(docs, monkeypatch, hot):
     monkeypatch.setattr(repeats, "HOT", hot)

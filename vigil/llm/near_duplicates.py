@@ -10,6 +10,7 @@ candidates are confirmed on their whole shingle sets.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 from vigil.session import materialize
 
 BANDS, ROWS = 30, 5  # at similarity 0.8 a pair shares no band once in 150,000
-#: Share of one-bit bins in which a pair may differ before it counts as unlike.  At similarity 0.8 they
-#: differ in a tenth, and exceed this once in ten million pairs.
-UNLIKE = 0.25
+MISSED = (1 - 0.8**ROWS) ** BANDS
+#: Standard deviations by which a pair's one-bit bins may differ more than expected before it counts as unlike.
+UNLIKE = 6.1
 SMALL_BUCKET = 64  # members up to which a bucket's open pairs become rows
 BLOCK_MEMBERS = 1024
 BLOCK = 1 << 19
@@ -34,6 +35,21 @@ LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 GAP = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """Bands and rows with which a pair that is ``percent`` similar is missed no more often than at 80."""
+    if percent >= 80:
+        return BANDS, ROWS
+    similar = max(percent, 1) / 100
+    rows = max(1, round(ROWS * math.log(0.8) / math.log(similar)))
+    return math.ceil(math.log(MISSED) / math.log(1 - similar**rows)), rows
+
+
+def most_unlike(percent: int, bins: int) -> int:
+    """In how many one-bit bins a pair that is ``percent`` similar may differ; half of its unequal bins do."""
+    differ = (1 - min(percent, 80) / 100) / 2
+    return int(bins * differ + UNLIKE * math.sqrt(bins * differ * (1 - differ)))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit numbers over all others."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -179,18 +195,21 @@ def connected(links: DataFrame) -> DataFrame:
         labels = found.select("id", F.col("low").alias("component"))
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: int | None = None, rows: int | None = None) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) whose word shingles overlap by ``percent`` or more.
 
     Result: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to) and
     ``kept`` (whether that is the document itself).  Words lie between white space, with A-Z
-    lower-cased.  Null texts and texts without words have no shingles and no links.
+    lower-cased.  Null texts and texts without words have no shingles and no links.  Bands and
+    rows follow from ``percent`` unless both are given.
 
     Documents with equal sets count as one.  In each bucket of a band, all are first compared
     with the one that has the smallest id.  Pairs of the same bucket that this leaves in
     different components are then compared too, so no candidate pair is lost; large buckets do
     so block by block.  Repeated rows stay repeated; rows with a null id have a null component and are kept; other columns are ignored.
     """
+    if bands is None or rows is None:
+        bands, rows = banding(percent)
     source = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     found = materialize(_sketches(source, size, bands, rows))
     classes = found.where("n_shingles > 0 and id is not null").groupBy("digest", "n_shingles").agg(F.min("id").alias("first"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
@@ -233,7 +252,7 @@ def _across(open_: DataFrame, percent: int, bins: int) -> DataFrame:
     differ = reduce(Column.__add__, [F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(_words(bins))])
     fits = 100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")
     apart = (F.col("first_a") < F.col("first_b")) & (F.col("component_a") != F.col("component_b"))
-    pairs = a.join(b, "band").where(apart & fits & (differ <= int(UNLIKE * bins)))
+    pairs = a.join(b, "band").where(apart & fits & (differ <= most_unlike(percent, bins)))
     return pairs.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")).distinct()
 
 
