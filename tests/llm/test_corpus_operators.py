@@ -63,6 +63,13 @@ def test_perspectives_mask_only_the_own_speaker(spark):
     assert [m.role for m in found["bob"].messages] == ["system", "user", "assistant", "user"]
 
 
+def test_perspectives_keep_repeated_remarks_without_a_number(spark):
+    # Made-up turns.
+    rows = [(1, None, "ann", "ok"), (1, None, "bob", "sure?"), (1, None, "ann", "ok")]
+    found = rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert [sorted(m.content for m in r.messages) for r in found] == [["ok", "ok", "sure?"]] * 2
+
+
 def test_packing_places_every_token_once(docs):
     tokenizer = Tokenizer.from_file(BYTES)
     # Made-up texts that quote the end marker.

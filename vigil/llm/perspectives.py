@@ -26,10 +26,12 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS, system_r
     Every speaker but ``system_role`` is a participant.  A null speaker is shown as a user
     without a name and has no perspective of its own.  A null text is empty.  Turns without
     a number form the null part.  Turns with equal numbers are ordered by speaker and text,
-    and a turn delivered twice with equal values counts once.  Conversations without
+    and a numbered turn delivered twice with equal values counts once; without a number nothing
+    tells a second delivery from a repeated remark, so all are kept.  Conversations without
     a participant, and empty tables, give no rows.  Other columns are ignored.
     """
-    said = turns.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text")).distinct()
+    said = turns.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
+    said = said.where("turn is not null").distinct().union(said.where("turn is null"))
     speakers = (
         turns.where(F.col("role").isNotNull() & (F.col("role") != system_role))
         .select("conv_id", F.col("role").alias("perspective")).distinct()
