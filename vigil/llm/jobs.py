@@ -17,6 +17,7 @@ from vigil.llm.pieces import decode, encode
 from vigil.llm.repeats import remove_repeats
 from vigil.llm.url_rules import judge_urls
 from vigil.llm.web_archive import read_archives, write_archives
+from vigil.llm.whitening import whiten
 
 #: Host, path and verdict of the site rules that the crawl is filtered by.
 SITE_RULES = [
@@ -116,3 +117,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's place along the four directions in which embeddings vary most, each with unit variance."""
+    rows = whiten(table(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding", most=4)
+    each = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "one")
+    return rows.select("vec_id", "n", "deviation", "identity_error", each).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation",
+        F.col("one.whitened").alias("whitened"), F.col("one.explained").alias("explained"), "identity_error",
+    )
