@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.llm.collocations import collocations
 from vigil.llm.exact_search import top_k
 from vigil.llm.graph_search import build_index, search, valid_vector
 from vigil.llm.language import identify, train
@@ -127,3 +128,8 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation",
         F.col("one.whitened").alias("whitened"), F.col("one.explained").alias("explained"), "identity_error",
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most telling phrases of two or three words in each language of the corpus."""
+    return collocations(table(spark, folder, "documents"), most_words=3, least=10, best=2000)
