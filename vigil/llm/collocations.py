@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,8 @@ from vigil.llm.near_duplicates import BASE, BYTE_VALUES, INVERSE, LOWER, mix
 from vigil.session import materialize
 
 NO_LANGUAGE = "und"
-BLOCK = 1 << 23  # bytes of text counted together
-TILE = 1 << 10  # ranks along the side of a dense tile
+BLOCK = 1 << 22  # bytes of text counted together
+TILE = 1 << 9  # ranks along the side of a dense tile
 DENSE_TILES = 2  # tiles along the side of the part that is addressed directly
 BITMAP = (1 << 20, 1 << 30)  # least and most bits
 BITS_PER_PHRASE = 16
@@ -44,17 +44,17 @@ class Words:
         edge = np.flatnonzero(np.diff(np.concatenate([[True], gap, [True]]).astype(np.int8)))
         self.start, self.end = edge[::2], edge[1::2]
         self.data = data
-        power = np.full(len(data) + 1, BASE)
-        power[0] = 1
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * np.multiply.accumulate(power)[:-1])])
-        power[1:] = INVERSE
-        back = np.multiply.accumulate(power)[self.start]
+        ahead, back = _powers(max(BLOCK + BLOCK // 4, len(data)))
+        total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[data] * ahead[: len(data)], out=total[1:])
         owner = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), self.start, side="right")
         self.language = languages[owner] if len(owner) else np.zeros(0, np.uint64)
-        self.code = mix((total[self.end] - total[self.start]) * back + (self.end - self.start).astype(np.uint64) + self.language)
+        self.code = mix((total[self.end] - total[self.start]) * back[self.start] + (self.end - self.start).astype(np.uint64) + self.language)
         breaks = np.cumsum(BREAK[data])
         piece = breaks[self.start]
-        self.left = np.searchsorted(piece, piece, side="right") - np.arange(len(piece))
+        ends = np.append(np.flatnonzero(np.diff(piece)) + 1, len(piece))
+        self.left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(piece))
+        self.ranks = _by_count(*_groups(self.code))
 
     def spelled(self, first: np.ndarray, size: int) -> pa.Array:
         """The phrases of ``size`` words that start at the words ``first``, joined by single spaces."""
@@ -70,21 +70,40 @@ class Words:
         return pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(text[keep])])
 
 
-def ranked(code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rank of each code by falling count; each rank's first place and count."""
-    _, first, own, count = np.unique(code, return_index=True, return_inverse=True, return_counts=True)
-    return _by_count(own, first, count)
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse."""
+    both = []
+    for base in (BASE, INVERSE):
+        power = np.full(size, base)
+        power[0] = 1
+        both.append(np.multiply.accumulate(power))
+    return both[0], both[1]
+
+
+def _groups(code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A number for each place that equal codes share; each number's place of one such code and their count."""
+    order = np.argsort(code)
+    new = np.append(True, np.diff(code[order]) != 0)[: len(code)]
+    start = np.flatnonzero(new)
+    own = np.empty(len(code), np.int64)
+    own[order] = np.cumsum(new) - 1
+    return own, order[start], np.diff(start, append=len(code))
 
 
-def _by_count(own: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _by_count(own: np.ndarray, place: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers given anew by falling count."""
     order = np.argsort(-count, kind="stable")
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
-    return rank[own], first[order], count[order]
+    return rank[own], place[order], count[order]
 
 
 def ranked_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """As :func:`ranked`, for pairs of ranks: dense tiles for frequent ones, sorted coordinates for others."""
+    """The rank of each pair by falling count; each rank's place of one such pair and its count.
+
+    Pairs of frequent ranks are counted in dense tiles, others as sorted coordinates.
+    """
     side = TILE * DENSE_TILES
     dense = (left < side) & (right < side)
     near = np.flatnonzero(dense)
@@ -92,43 +111,36 @@ def ranked_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nd
     tile = left[near] // TILE * DENSE_TILES + right[near] // TILE
     cell = (tile * TILE + left[near] % TILE) * TILE + right[near] % TILE
     count = np.bincount(cell, minlength=side * side)
-    first = np.zeros(side * side, np.int64)
-    first[cell[::-1]] = near[::-1]
+    place, number = np.zeros(side * side, np.int64), np.zeros(side * side, np.int64)
+    place[cell] = near
     filled = np.flatnonzero(count)
-    number = np.zeros(side * side, np.int64)
     number[filled] = np.arange(len(filled))
     far = np.flatnonzero(~dense)
-    width = int(right.max(initial=0)) + 1
-    _, far_first, far_own, far_count = np.unique(left[far] * width + right[far], return_index=True, return_inverse=True, return_counts=True)
+    far_own, far_place, far_count = _groups(left[far] * (int(right.max(initial=0)) + 1) + right[far])
     own = np.empty(len(left), np.int64)
     own[near], own[far] = number[cell], far_own + len(filled)
-    return _by_count(own, np.concatenate([first[filled], far[far_first]]), np.concatenate([count[filled], far_count]))
+    return _by_count(own, np.concatenate([place[filled], far[far_place]]), np.concatenate([count[filled], far_count]))
 
 
 def phrases(words: Words, size: int, marks: np.ndarray | None, marked: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First place, count and hash of each distinct phrase of ``size`` words whose ``marked`` parts all have a mark."""
-    code, at = words.code, np.flatnonzero(words.left >= size)
-    own = ranked(code)[0]
-    hashes = code.copy()
-    rank, held = own, np.arange(len(code))  # the phrase that starts at each place of ``held``, word by word longer
-    if size > 1:
-        alive = np.zeros(len(code), bool)
-        alive[at] = True
-        for length in range(2, size + 1):
-            longer, last = np.zeros(len(code), np.uint64), code[length - 1 :]
-            longer[: len(last)] = mix(hashes[: len(last)] * BASE + last)
-            hashes = longer
-            if marks is not None and length in marked:
-                good = marks[(hashes & np.uint64(len(marks) * 8 - 1)) >> np.uint64(3)] >> (hashes & np.uint64(7)).astype(np.uint8) & 1
-                for part in range(size - length + 1):
-                    alive[: len(code) - part] &= good[part:].astype(bool)
-        held = np.flatnonzero(alive)
-        rank = own[held]
-        for length in range(1, size):
-            rank, first, count = ranked_pairs(rank, own[held + length])
-    else:
-        rank, first, count = ranked(code)
-    return held[first], count, hashes[held[first]]
+    """A place, the count and the hash of each distinct phrase of ``size`` words whose ``marked`` parts all have a mark."""
+    code, (own, place, count) = words.code, words.ranks
+    if size == 1:
+        return place, count, code[place]
+    alive, hashes = words.left >= size, code
+    for length in range(2, size + 1):
+        longer, last = np.zeros(len(code), np.uint64), code[length - 1 :]
+        longer[: len(last)] = mix(hashes[: len(last)] * BASE + last)
+        hashes = longer
+        if marks is not None and length in marked:
+            good = marks[(hashes & np.uint64(len(marks) * 8 - 1)) >> np.uint64(3)] >> (hashes & np.uint64(7)).astype(np.uint8) & 1
+            for part in range(size - length + 1):
+                alive[: max(0, len(code) - part)] &= good[part:].astype(bool)
+    start = np.flatnonzero(alive)
+    rank = own[start]
+    for length in range(1, size):
+        rank, place, count = ranked_pairs(rank, own[start + length])
+    return start[place], count, hashes[start[place]]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, list[str]]]:
