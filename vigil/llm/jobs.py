@@ -12,6 +12,7 @@ from vigil.llm.exact_search import top_k
 from vigil.llm.graph_search import build_index, search, valid_vector
 from vigil.llm.language import identify, train
 from vigil.llm.near_duplicates import near_duplicates
+from vigil.llm.near_vectors import near_vectors
 from vigil.llm.packing import pack
 from vigil.llm.perspectives import rotate_perspectives
 from vigil.llm.pieces import decode, encode
@@ -133,3 +134,9 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 most telling phrases of two or three words in each language of the corpus."""
     return collocations(table(spark, folder, "documents"), most_words=3, least=10, best=2000)
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings within a cosine of 0.9 of one another, directly or through others, as groups."""
+    rows = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return near_vectors(rows, similarity=0.9).withColumnRenamed("id", "vec_id")
