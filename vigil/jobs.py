@@ -11,20 +11,27 @@ of the session catalog, so one job's tables never replace another's.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+import zlib
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.config import MonitorConfig
 from vigil.operators import quality, views
+from vigil.operators.calibration import false_alarms
+from vigil.operators.deliveries import landing_profile, repeated_deliveries
+from vigil.operators.incidents import status_incidents as incidents_of
 from vigil.operators.ks import exact_ks, grid_ks
 from vigil.operators.report import DETAIL_COLUMNS, METRIC_COLUMNS, drift_summary
 from vigil.operators.scope import MODEL, PERIOD, Scope
 from vigil.operators.values import SIDE, unreadable_values
-from vigil.plans.fleet import configs_from_table, configured_scope, prediction_drift_configs, validate_configs
+from vigil.plans.fleet import configs_from_table, prediction_drift_configs, validate_configs
+from vigil.plans.fleet_plan import FleetPlan, Schedule
 from vigil.plans.monitor import MonitorPlan
+from vigil.plans.new_baseline import new_baseline
 from vigil.plans.refresh import ReplayScope, create_history, replace_periods
+from vigil.plans.versions import compare_versions
 from vigil.sources import sinks, tables
 from vigil.streaming.refresh import StreamingMonitor, new_state_dir
 
@@ -205,9 +212,7 @@ def prediction_drift_per_model(spark: SparkSession, folder: str) -> DataFrame:
     baseline rows: the predicted class as a category, the predicted value in exact
     decile bins.
     """
-    configs = configs_from_table(tables.read_table(spark, folder, tables.CONFIGS), _log_columns(spark, folder), AS_OF)
-    plan = _plan(spark, folder, Scope.many(prediction_drift_configs(configs)))
-    return plan.detail
+    return FleetPlan(*_inputs(spark, folder), prediction_drift_configs(_configs(spark, folder))).detail
 
 
 def per_agent_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,21 +405,49 @@ def validate_monitor_configs(spark: SparkSession, folder: str) -> DataFrame:
     return validate_configs(configs, _log_columns(spark, folder))
 
 
-def _configured_scope(spark: SparkSession, folder: str) -> Scope:
-    configs = tables.read_table(spark, folder, tables.CONFIGS)
-    return configured_scope(configs, _log_columns(spark, folder), AS_OF)
+def _configs(spark: SparkSession, folder: str) -> list[MonitorConfig]:
+    """The valid settings rows; invalid ones are skipped."""
+    return configs_from_table(tables.read_table(spark, folder, tables.CONFIGS), _log_columns(spark, folder), AS_OF)
 
 
 def monitor_configured_models(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid settings row monitored in one plan; all models' metrics published together."""
-    return _run(spark, folder, _configured_scope(spark, folder), "vigil_configured")
+    t = _configured_published(spark, folder, "vigil_configured")
+    return spark.table(t.metrics)
 
 
 def _configured_published(spark: SparkSession, folder: str, namespace: str) -> sinks.Targets:
-    _run(spark, folder, _configured_scope(spark, folder), namespace)
+    FleetPlan(*_inputs(spark, folder), _configs(spark, folder)).publish(_targets(namespace))
     return _targets(namespace)
 
 
+def prediction_drift_in_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The configured models' metrics with the PSI of their predictions, which can raise a period's status."""
+    plan = FleetPlan(*_inputs(spark, folder), _configs(spark, folder), with_predictions=True)
+    return plan.publish(_targets("vigil_prediction_metrics"))
+
+
+def calibrate_psi_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each configured model's drift thresholds fire on its own baseline, where every alarm is a false one."""
+    baseline = tables.read_table(spark, folder, tables.BASELINE)
+    configs = [c.replace(scoring_lookback_days=c.baseline_lookback_days) for c in _configs(spark, folder)]
+    return false_alarms(FleetPlan(baseline, baseline, configs).detail)
+
+
+def compare_model_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Release check: every agent's model version against its previous one, over the whole log."""
+    return compare_versions(tables.read_table(spark, folder, tables.LOG), standard_config())
+
+
+def publish_new_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the next baseline from the last 30 days of the log, in a table named for its date."""
+    rows = new_baseline(tables.read_table(spark, folder, tables.LOG), standard_config())
+    table = f"vigil_baselines.baseline_inferences_{AS_OF:%Y%m%d}"
+    sinks.ensure_schema(spark, "vigil_baselines")
+    sinks.write_table(rows, table)
+    return spark.table(table)
+
+
 # ---------------------------------------------------------------------- views, dashboards, alerts
 def monitoring_summary_view(spark: SparkSession, folder: str) -> DataFrame:
     """The stored summary view: every metrics row, newest period first."""
@@ -491,6 +524,16 @@ def quarantine_unparseable_features(spark: SparkSession, folder: str) -> DataFra
     return spark.table("vigil_quality.quarantined_feature_values")
 
 
+def duplicate_delivery_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per daily period, the share of log rows that are copies or retries of a request."""
+    return repeated_deliveries(tables.read_table(spark, folder, tables.LOG))
+
+
+def late_landing_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per daily period, how many daily runs its rows missed and how late they landed."""
+    return landing_profile(tables.read_table(spark, folder, tables.LOG))
+
+
 # ---------------------------------------------------------------------- Kolmogorov-Smirnov
 def ks_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Exact two-sample KS statistic per numeric feature and period."""
@@ -510,6 +553,29 @@ def ks_feature_drift_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------- history
+def _history_table(spark: SparkSession, folder: str, namespace: str) -> str:
+    """The history table of the log in ``folder``; each log has its own."""
+    sinks.ensure_schema(spark, namespace)
+    return f"{namespace}.model_monitoring_history_{zlib.crc32(folder.encode()):08x}"
+
+
+def monitor_configured_models_hourly_history(spark: SparkSession, folder: str) -> DataFrame:
+    """A month of hourly runs of all configured models, kept in one table by model and period.
+
+    Each run would replace the periods inside its lookback, so a period keeps what its last covering run saw.
+    All 720 runs are one plan, which computes each period once.
+    """
+    schedule = Schedule(datetime(2026, 11, 1, 1, tzinfo=timezone.utc), AS_OF)
+    rows = FleetPlan(*_inputs(spark, folder), _configs(spark, folder), schedule).metrics()
+    return replace_periods(rows, _history_table(spark, folder, "vigil_fleet_history"))
+
+
+def status_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each configured model's bad periods merged into incidents, stored where a notifier reads them."""
+    history = monitor_configured_models_hourly_history(spark, folder)
+    return sinks.write_alerts(incidents_of(history), "vigil_fleet_history.status_incidents")
+
+
 def refresh_recent_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Incremental refresh: a run replaces only its own model's recomputed periods.
 
@@ -531,14 +597,15 @@ def refresh_recent_periods(spark: SparkSession, folder: str) -> DataFrame:
 def replay_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill: each day's run as scheduled at midnight, using only rows landed by then.
 
-    All 30 runs are one plan; the history table starts afresh with each run's row for the day before it.
+    All 30 runs are one plan.  Each adds its row for the day before it to the history table, where other
+    days stay as they are; only the replayed days are returned.
     """
-    scope = ReplayScope.daily(standard_config(model_name="llm_replay"),
-                              datetime(2026, 11, 2, tzinfo=timezone.utc), AS_OF)
+    first = datetime(2026, 11, 2, tzinfo=timezone.utc)
+    scope = ReplayScope.daily(standard_config(model_name="llm_replay"), first, AS_OF)
     baseline, scoring = _inputs(spark, folder)
     rows = MonitorPlan(baseline, scoring, scope).metrics().withColumn(MODEL, F.lit("llm_replay"))
-    sinks.ensure_schema(spark, "vigil_replay")
-    return create_history(rows, "vigil_replay.model_monitoring_history")
+    history = replace_periods(rows, _history_table(spark, folder, "vigil_replay"))
+    return history.filter((F.col(PERIOD) >= F.lit(first - timedelta(days=1))) & (F.col(PERIOD) < F.lit(AS_OF)))
 
 
 # ---------------------------------------------------------------------- streaming

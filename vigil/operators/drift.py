@@ -27,13 +27,16 @@ from vigil.functions.status import psi_term
 from vigil.operators.scope import MODEL, PERIOD
 from vigil.operators.values import SIDE
 
+SNAPSHOT = "baseline_from"  # which baseline rows a period is compared with, where runs see different ones
+ROLE = "role"  # whether a feature is an input or a prediction, where both are scored
+
 
 def _present(df: DataFrame, cols: list[str]) -> list[str]:
     return [c for c in cols if c in df.columns]
 
 
 def feature_keys(df: DataFrame) -> list[str]:
-    return _present(df, [MODEL, "feature_name", "feature_type"])
+    return _present(df, [MODEL, SNAPSHOT, ROLE, "feature_name", "feature_type"])
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -48,13 +51,21 @@ def distributions(observations: DataFrame) -> DataFrame:
     """``(model_name, side, metric_time, feature_name, feature_type, bucket, n, pct)``.
 
     ``pct`` is the bucket's share of its side's (and period's) rows of that feature.
+    Observations may carry counts ``n`` of their own.
+    """
+    group = [*feature_keys(observations), *_present(observations, [SIDE, PERIOD])]
+    weight = F.sum("n") if "n" in observations.columns else F.count(F.lit(1))
+    return with_shares(observations.groupBy(*group, "bucket").agg(weight.alias("n")), group)
+
+
+def with_shares(counts: DataFrame, group: list[str]) -> DataFrame:
+    """``counts`` with each row's share ``pct`` of its group's ``n``.
+
+    Totals are summed before the shuffle and joined back, so a feature's categories never
+    have to meet in one task.
     """
-    group = _present(observations, [MODEL, SIDE, PERIOD, "feature_name", "feature_type"])
-    counts = observations.groupBy(*group, "bucket").agg(F.count(F.lit(1)).alias("n"))
-    # A window over already-counted buckets: each group holds one row per bucket seen
-    # for that feature and period, never raw rows, and null periods group together.
-    total = F.sum("n").over(Window.partitionBy(*group))
-    return counts.withColumn("pct", F.col("n") / total)
+    totals = counts.groupBy(*group).agg(F.sum("n").alias("_total"))
+    return null_safe_join(counts, totals, group).withColumn("pct", F.col("n") / F.col("_total")).drop("_total")
 
 
 def baseline_distribution(dist: DataFrame) -> DataFrame:

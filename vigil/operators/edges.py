@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vigil.session import materialize
 
-KEY = ["model_name", "feature_name"]
+KEY = ["model_name", "baseline_from", "role", "feature_name"]
 
 
 def _keys(df: DataFrame) -> list[str]:
@@ -32,9 +32,10 @@ def _keys(df: DataFrame) -> list[str]:
 
 def running_counts(values: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``(keys, value, n, cum, total)``: per distinct value, its count, the count of
-    values up to and including it, and the key's value count."""
+    values up to and including it, and the key's value count.  Values may be counted (``n``) already."""
     keys = keys or _keys(values)
-    counts = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
+    weight = F.sum("n") if "n" in values.columns else F.count(F.lit(1))
+    counts = values.groupBy(*keys, "value").agg(weight.alias("n"))
     return running_totals(counts, keys)
 
 

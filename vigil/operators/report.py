@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.status import drift_status, overall_status
+from vigil.operators.drift import ROLE
 from vigil.operators.scope import MODEL, PERIOD, Scope
 
 DETAIL_COLUMNS = ["model_name", "metric_time", "feature_name", "feature_type", "psi", "drift_status"]
@@ -29,17 +30,28 @@ def with_thresholds(df: DataFrame, scope: Scope) -> DataFrame:
     return df.join(F.broadcast(settings), MODEL)
 
 
-def feature_detail(psi: DataFrame, scope: Scope) -> DataFrame:
-    """PSI rows with their drift status, in the detail table's column order."""
+def feature_detail(psi: DataFrame, scope: Scope, extra: list[str] | None = None) -> DataFrame:
+    """PSI rows with their drift status, in the detail table's column order, then ``extra`` columns."""
     graded = with_thresholds(psi, scope)
     return graded.select(
         MODEL, PERIOD, "feature_name", "feature_type", "psi",
-        drift_status(F.col("psi"), F.col("psi_warn"), F.col("psi_crit")).alias("drift_status"),
+        drift_status(F.col("psi"), F.col("psi_warn"), F.col("psi_crit")).alias("drift_status"), *(extra or []),
     )
 
 
 def drift_summary(detail: DataFrame) -> DataFrame:
-    """Per model and period: mean and max PSI, critical and warning feature counts."""
+    """Per model and period: mean and max PSI, critical and warning feature counts.
+
+    Where the detail rows have a role, these leave predictions out, whose PSI is ``prediction_psi``.
+    """
+    if ROLE in detail.columns:
+        is_input = F.col(ROLE) == "input"
+        psi, status = F.when(is_input, F.col("psi")), F.when(is_input, F.col("drift_status"))
+        return detail.groupBy(MODEL, PERIOD).agg(
+            F.avg(psi).alias("avg_feature_psi"), F.max(psi).alias("max_feature_psi"),
+            *[F.when(F.count(psi) > 0, F.count_if(status == s)).alias(f"{s}_feature_count") for s in ("critical", "warning")],
+            F.max(F.when(~is_input, F.col("psi"))).alias("prediction_psi"),
+        )
     return detail.groupBy(MODEL, PERIOD).agg(
         F.avg("psi").alias("avg_feature_psi"),
         F.max("psi").alias("max_feature_psi"),
@@ -53,15 +65,20 @@ def monitoring_metrics(summary: DataFrame, period: DataFrame, scope: Scope,
     """Drift summary and period metrics joined on (model, period), graded.
 
     One full outer join keeps periods that have only drift rows or only scoring
-    rows; the missing side's columns are null, counts included.
+    rows; the missing side's columns are null, counts included.  A ``prediction_psi`` of the
+    summary is graded like the largest feature PSI.
     """
     joined = summary.join(period, [MODEL, PERIOD], "full")
     graded = with_thresholds(joined, scope)
-    status = overall_status(F.col("max_feature_psi"), F.col("hallucination_rate_proxy"),
+    drifted, columns = F.col("max_feature_psi"), list(METRIC_COLUMNS)
+    if "prediction_psi" in summary.columns:
+        drifted = F.greatest(drifted, F.col("prediction_psi"))
+        columns.insert(columns.index("max_feature_psi") + 1, "prediction_psi")
+    status = overall_status(drifted, F.col("hallucination_rate_proxy"),
                             F.col("psi_warn"), F.col("psi_crit"),
                             F.col("hallucination_warn"), F.col("hallucination_crit"))
     graded = graded.withColumn("overall_status", status)
-    return graded.select(*METRIC_COLUMNS, *(extra or []))
+    return graded.select(*columns, *(extra or []))
 
 
 def metric_extras(scope: Scope) -> list[str]:

@@ -149,13 +149,17 @@ class MonitorPlan:
         The metrics are computed from the stored detail table, so drift runs once.
         Returns the stored metrics table.
         """
-        sinks.ensure_schema(self.spark, targets.namespace)
-        sinks.write_table(self.detail, targets.detail)
-        stored_detail = self.spark.table(targets.detail)
-        sinks.write_table(self.metrics(stored_detail), targets.metrics)
-        if views:
-            sinks.create_views(self.spark, targets)
-        return self.spark.table(targets.metrics)
+        return publish(self, targets, views)
+
+
+def publish(plan, targets: "sinks.Targets", views: bool = True) -> DataFrame:
+    """Store the detail and metrics of ``plan`` and create the views over them."""
+    sinks.ensure_schema(plan.spark, targets.namespace)
+    sinks.write_table(plan.detail, targets.detail)
+    sinks.write_table(plan.metrics(plan.spark.table(targets.detail)), targets.metrics)
+    if views:
+        sinks.create_views(plan.spark, targets)
+    return plan.spark.table(targets.metrics)
 
 
 @dataclass(frozen=True)

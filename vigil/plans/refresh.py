@@ -1,10 +1,12 @@
 """Keeping history: incremental refresh and backfill of the metrics table.
 
-The history table is stored partitioned by ``(model_name, metric_time)`` and
-written with dynamic partition overwrite, so a run replaces exactly the periods
+The history table is stored partitioned by model and period and written with dynamic partition overwrite, so a run replaces exactly the periods
 it recomputed (always whole periods) and leaves every other model and older
 period alone.  Re-running the same run rewrites the same partitions with the same
 rows, so it is idempotent.
+
+Partitions are named by the period's time in microseconds, not by its local time, which
+two hours share when clocks go back.
 """
 
 from __future__ import annotations
@@ -21,7 +23,12 @@ from vigil.config import MonitorConfig
 from vigil.operators.scope import MODEL, PERIOD, Scope, period_start
 from vigil.sources.sinks import DEFAULT_FORMAT, write_table
 
-KEYS = [MODEL, PERIOD]
+PERIOD_KEY = "period_key"
+KEYS = [MODEL, PERIOD_KEY]
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(PERIOD_KEY, F.unix_micros(PERIOD))
 
 
 @contextmanager
@@ -40,7 +47,7 @@ def table_exists(spark: SparkSession, table: str) -> bool:
 
 
 def replace_periods(rows: DataFrame, table: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Replace the ``(model_name, metric_time)`` partitions present in ``rows``.
+    """Replace the models' periods that are present in ``rows``.
 
     Creates the table, partitioned by model and period, when it does not exist.
     Returns the stored table with the columns in ``rows``' order.
@@ -48,17 +55,17 @@ def replace_periods(rows: DataFrame, table: str, fmt: str = DEFAULT_FORMAT) -> D
     spark = rows.sparkSession
     columns = rows.columns
     if not table_exists(spark, table):
-        write_table(rows, table, fmt, KEYS)
+        write_table(_keyed(rows), table, fmt, KEYS)
     else:
         stored_order = spark.table(table).columns
         with dynamic_partition_overwrite(spark):
-            rows.select(*stored_order).write.insertInto(table, overwrite=True)
+            _keyed(rows).select(*stored_order).write.insertInto(table, overwrite=True)
     return spark.table(table).select(*columns)
 
 
 def create_history(rows: DataFrame, table: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Start ``table`` afresh from ``rows`` (a prior state), partitioned by model and period."""
-    write_table(rows, table, fmt, KEYS)
+    write_table(_keyed(rows), table, fmt, KEYS)
     return rows.sparkSession.table(table).select(*rows.columns)
 
 

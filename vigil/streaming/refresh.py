@@ -30,12 +30,10 @@ from vigil.config import MonitorConfig
 from vigil.operators import drift, edges as edges_op, quality, report, values, views
 from vigil.operators.scope import MODEL, PERIOD, Scope
 from vigil.operators.values import SIDE
-from vigil.plans.refresh import replace_periods
+from vigil.plans.refresh import PERIOD_KEY, replace_periods
 from vigil.session import checkpoint_dir
 from vigil.sources import sinks
 
-PERIOD_KEY = "period_key"
-
 # Per-row inputs of the period rates: each rate is the sum over the count of non-null values.
 RATE_INPUTS = {
     "avg_response_length": "response_length",
