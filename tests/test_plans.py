@@ -2,7 +2,9 @@
 
 import re
 
-from vigil import MonitorPlan, Scope, jobs
+from vigil import MonitorPlan, jobs
+from vigil.plans.fleet import configs_from_table
+from vigil.plans.fleet_plan import FleetPlan
 from vigil.sources import tables
 
 
@@ -34,23 +36,32 @@ def test_drift_scan_does_not_read_text_columns(spark, sf001):
         assert "retrieved_context" not in schema and "response" not in schema and "prompt" not in schema
 
 
-def test_configured_models_scan_each_input_column_set_once(spark, sf001):
-    configs = tables.read_table(spark, sf001, "monitor_configs")
-    from vigil.plans.fleet import configured_scope
-    scope = configured_scope(configs, tables.read_table(spark, sf001, "inference_logs").columns, jobs.AS_OF)
-    many = _plan(spark, sf001, scope)
-    text = _plan_text(many.metrics())
-    # One plan for every model: the number of log scans does not grow with the number of models.
-    single = _plan_text(_plan(spark, sf001).metrics())
-    assert text.count("inference_logs.parquet") <= single.count("inference_logs.parquet") + 1
-    assert isinstance(scope, Scope) and len(scope.configs) == 10
+def _fleet(spark, folder, models=None):
+    baseline, log = tables.load_inputs(spark, folder)
+    configs = configs_from_table(tables.read_table(spark, folder, "monitor_configs"), log.columns, jobs.AS_OF)
+    return FleetPlan(baseline, log, configs[:models])
+
+
+def test_configured_models_share_their_scans(spark, sf001):
+    many, few = (_plan_text(_fleet(spark, sf001, n).metrics()) for n in (None, 2))
+    assert many.count("inference_logs.parquet") == few.count("inference_logs.parquet")
+
+
+def test_log_rows_are_counted_before_they_meet_models(spark, sf001):
+    lines = _fleet(spark, sf001).observations._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    above, reads = [], 0
+    for line in lines:
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(d, x) for d, x in above if d < depth] + [(depth, line)]
+        if "Relation [" in line:
+            reads += 1
+            upwards = [x for _, x in reversed(above) if "Aggregate [" in x or "isnull(_only" in x]
+            assert "Aggregate [" in upwards[0] and any("isnull(_only" in x for x in upwards)
+    assert reads >= 4
 
 
 def test_each_text_is_tokenised_once_per_row(spark, sf001):
-    from vigil.plans.fleet import configured_scope
-    configs = tables.read_table(spark, sf001, "monitor_configs")
-    scope = configured_scope(configs, tables.read_table(spark, sf001, "inference_logs").columns, jobs.AS_OF)
-    for plan in (_plan(spark, sf001), _plan(spark, sf001, scope)):
+    for plan in (_plan(spark, sf001), _fleet(spark, sf001)):
         text = _plan_text(plan.period_metrics)
         # One split for the response and one for the context, however many models share the row.
         assert text.count("split(") == 2 and text.count("array_intersect(") == 1

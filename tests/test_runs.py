@@ -7,8 +7,9 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
-from vigil import MonitorPlan, Scope, jobs
+from vigil import MonitorPlan, jobs
 from vigil.plans.fleet import configs_from_table, validate_configs
+from vigil.plans.fleet_plan import FleetPlan
 from vigil.plans.refresh import ReplayScope, replace_periods
 from vigil.sources import sinks, tables
 from vigil.streaming.refresh import StreamingMonitor
@@ -43,7 +44,7 @@ def test_many_models_in_one_plan_equal_separate_runs(spark, sf001):
     baseline, scoring = _inputs(spark, sf001)
     configs = configs_from_table(tables.read_table(spark, sf001, "monitor_configs"),
                                  scoring.columns, AS_OF)
-    together = MonitorPlan(baseline, scoring, Scope.many(configs)).metrics()
+    together = FleetPlan(baseline, scoring, configs).metrics()
     got = spark_rows(together)
     want = []
     for cfg in configs:
@@ -149,7 +150,7 @@ def test_a_second_run_on_a_shorter_log_leaves_no_old_periods(spark, sf001):
 def test_agent_specific_models_in_one_plan_equal_separate_runs(spark, sf001):
     baseline, scoring = _inputs(spark, sf001)
     configs = [jobs.standard_config(model_name=a, agent_filter=a) for a in ("order_status_bot_v5", "billing_helper_v3")]
-    together = spark_rows(MonitorPlan(baseline, scoring, Scope.many(configs)).metrics().drop("accuracy", "mae"))
+    together = spark_rows(FleetPlan(baseline, scoring, configs).metrics().drop("accuracy", "mae"))
     want = []
     for cfg in configs:
         want += spark_rows(MonitorPlan(baseline, scoring, cfg).metrics())

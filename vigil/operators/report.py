@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.status import drift_status, overall_status
 from vigil.operators.drift import ROLE
-from vigil.operators.scope import MODEL, PERIOD, Scope
+from vigil.operators.scope import MODEL, PERIOD, THRESHOLDS, Scope
 
 DETAIL_COLUMNS = ["model_name", "metric_time", "feature_name", "feature_type", "psi", "drift_status"]
 
@@ -17,17 +17,13 @@ METRIC_COLUMNS = [
     "avg_response_length", "hallucination_rate_proxy", "overconfidence_rate",
 ]
 
-THRESHOLDS = ["psi_warn", "psi_crit", "hallucination_warn", "hallucination_crit"]
-
-
 def with_thresholds(df: DataFrame, scope: Scope) -> DataFrame:
     """Adds the four threshold columns: literals when all models share them, else
     a join with the (tiny, broadcast) settings table."""
     if scope.segment_column is not None or scope.uniform(*THRESHOLDS):
         cfg = scope.template
         return df.select("*", *[F.lit(float(getattr(cfg, t))).alias(t) for t in THRESHOLDS])
-    settings = scope.settings(df.sparkSession).select(MODEL, *THRESHOLDS)
-    return df.join(F.broadcast(settings), MODEL)
+    return df.join(F.broadcast(scope.thresholds(df.sparkSession)), MODEL)
 
 
 def feature_detail(psi: DataFrame, scope: Scope, extra: list[str] | None = None) -> DataFrame:

@@ -1,13 +1,8 @@
 """Which rows each monitored model sees, and in which period.
 
-A :class:`Scope` tags baseline and scoring rows with ``model_name``.  It covers
-three shapes of run with one code path:
-
-* one model (the usual job): the model name and settings are literals;
-* several configured models: rows are matched to a small broadcast settings table
-  by agent (a model with no agent filter pools every row), so a row can belong to
-  several models and the log is still scanned once;
-* one model per value of a column (the fleet job): ``model_name`` is the agent.
+A :class:`Scope` tags baseline and scoring rows with ``model_name``: that of one model (the usual
+job), or each row's agent (the fleet job, one model per agent).  Several configured models, which can
+share rows, run as a :class:`vigil.plans.fleet_plan.FleetPlan`.
 
 Scoring rows also get ``metric_time`` (the period) and the per-row inputs of the
 quality and performance metrics (``_response``, ``_context``, ``_correct``,
@@ -21,14 +16,14 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vigil.config import MonitorConfig
-from vigil.functions.text import TEXT_FLAG_COLUMNS, with_text_flags
 
 MODEL = "model_name"
 PERIOD = "metric_time"
 
+THRESHOLDS = ["psi_warn", "psi_crit", "hallucination_warn", "hallucination_crit"]
+
 _SECONDS = {"day": 86400, "hour": 3600}
 
 
@@ -63,16 +58,6 @@ def ingested_before(df: DataFrame, column: str, bound: datetime | None) -> DataF
     return df.filter(F.col(column) < F.lit(bound))
 
 
-def _pick(setting: Column, candidates: list[str], columns: list[str], cast: str | None = None) -> Column:
-    """Value of the column whose name is in ``setting``, per row; null when unset."""
-    out = F.lit(None).cast(cast or "string")
-    for name in candidates:
-        if name in columns:
-            value = F.col(name) if cast is None else F.col(name).try_cast(cast)
-            out = F.when(setting == F.lit(name), value).otherwise(out)
-    return out
-
-
 @dataclass(frozen=True)
 class Scope:
     """The models of a run and how input rows are assigned to them.
@@ -123,50 +108,10 @@ class Scope:
     def categorical_features(self) -> list[str]:
         return _ordered_union(c.categorical_features for c in self.configs)
 
-    def feature_pairs(self, spark: SparkSession, kind: str) -> DataFrame | None:
-        """(model_name, feature_name) pairs allowed per model, or None when all models share them."""
-        attr = f"{kind}_features"
-        if self.segment_column is not None or self.uniform(attr):
-            return None
-        rows = [(c.model_name, f) for c in self.configs for f in getattr(c, attr)]
-        schema = T.StructType([T.StructField(MODEL, T.StringType()), T.StructField("feature_name", T.StringType())])
-        return spark.createDataFrame(rows, schema)
-
-    def settings(self, spark: SparkSession) -> DataFrame:
-        """One row per configured model: its thresholds and scope (a tiny local table)."""
-        schema = T.StructType([
-            T.StructField(MODEL, T.StringType()),
-            T.StructField("_model_type", T.StringType()),
-            T.StructField("_pooled", T.BooleanType()),
-            T.StructField("_agent", T.StringType()),
-            T.StructField("_grain", T.StringType()),
-            T.StructField("_baseline_cutoff", T.TimestampType()),
-            T.StructField("_scoring_cutoff", T.TimestampType()),
-            T.StructField("_ingested_before", T.TimestampType()),
-            T.StructField("_response_column", T.StringType()),
-            T.StructField("_context_column", T.StringType()),
-            T.StructField("_prediction_column", T.StringType()),
-            T.StructField("_label_column", T.StringType()),
-            T.StructField("_text_pair", T.IntegerType()),
-            T.StructField("psi_warn", T.DoubleType()),
-            T.StructField("psi_crit", T.DoubleType()),
-            T.StructField("hallucination_warn", T.DoubleType()),
-            T.StructField("hallucination_crit", T.DoubleType()),
-        ])
-        rows = [
-            (
-                c.model_name, c.model_type, c.agent_filter is None, c.agent_filter, c.time_grain,
-                c.baseline_cutoff, c.scoring_cutoff, c.scoring_ingested_before,
-                c.response_column if c.model_type == "llm_agent" else None,
-                c.context_column if c.has_context else None,
-                c.prediction_column if c.model_type != "llm_agent" else None,
-                c.label_column if c.model_type != "llm_agent" else None,
-                self.text_pairs().index(_text_pair(c)) if c.model_type == "llm_agent" else None,
-                float(c.psi_warn), float(c.psi_crit), float(c.hallucination_warn), float(c.hallucination_crit),
-            )
-            for c in self.configs
-        ]
-        return spark.createDataFrame(rows, schema)
+    def thresholds(self, spark: SparkSession) -> DataFrame:
+        """One row per configured model with its alert thresholds (a tiny local table)."""
+        rows = [(c.model_name, *[float(getattr(c, t)) for t in THRESHOLDS]) for c in self.configs]
+        return spark.createDataFrame(rows, ", ".join([f"{MODEL} string", *[f"{t} double" for t in THRESHOLDS]]))
 
     def text_pairs(self) -> list[tuple[str, str | None]]:
         """Distinct (response, context) column pairs of the LLM models, in order."""
@@ -188,74 +133,24 @@ class Scope:
     def _tag(self, df: DataFrame, side: str, baseline: DataFrame | None = None) -> DataFrame:
         cfg = self.template
         ts = cfg.timestamp_column
-        if self.segment_column is not None or len(self.configs) == 1:
-            if self.segment_column is not None:
-                df = df.filter(F.col(self.segment_column).isNotNull())
-                df = df.withColumn(MODEL, F.col(self.segment_column))
-            else:
-                df = agent_filter(df, cfg.agent_column, cfg.agent_filter)
-                df = df.withColumn(MODEL, F.lit(cfg.model_name))
-            cutoff = cfg.baseline_cutoff if side == "baseline" else cfg.scoring_cutoff
-            df = lookback_window(df, ts, cutoff)
-            if side == "baseline":
-                return df
-            df = ingested_before(df, cfg.ingested_column, cfg.scoring_ingested_before)
-            df = df.withColumn(PERIOD, period_start(F.col(ts), cfg.time_grain))
-            return self._metric_inputs_literal(df, cfg)
-        return self._tag_many(df, side)
-
-    def _tag_many(self, df: DataFrame, side: str) -> DataFrame:
-        cfg = self.template
-        ts = cfg.timestamp_column
-        spark = df.sparkSession
-        cutoff_attr = "baseline_cutoff" if side == "baseline" else "scoring_cutoff"
-        cutoffs = [getattr(c, cutoff_attr) for c in self.configs]
-        # The loosest cutoff is a literal, so it reaches the Parquet scan.
-        df = lookback_window(df, ts, None if None in cutoffs else min(cutoffs))
-        settings = self.settings(spark)
-        # Each row may match its own agent's models and every pooled model: expand it
-        # into both match keys and equi-join the (bounded, broadcast) settings table.
-        own = F.struct(F.lit(False).alias("_pooled"), F.col(cfg.agent_column).cast("string").alias("_agent"))
-        pooled = F.struct(F.lit(True).alias("_pooled"), F.lit(None).cast("string").alias("_agent"))
-        kinds = {c.agent_filter is None for c in self.configs}
-        keys = F.array(*([own] if False in kinds else []), *([pooled] if True in kinds else []))
-        if True not in kinds:
-            # Every model names its agent: other agents' rows can match nothing, and the
-            # list of agents reaches the scan as an IN filter.
-            agents = sorted({c.agent_filter for c in self.configs})
-            df = df.filter(F.col(cfg.agent_column).isin(agents))
-        if side == "scoring":
-            df = self._text_flags_once(df)
-        df = df.withColumn("_key", F.explode(keys)).select("*", "_key._pooled", "_key._agent").drop("_key")
-        s = settings.alias("s")
-        joined = df.alias("d").join(
-            F.broadcast(s),
-            (F.col("d._pooled") == F.col("s._pooled")) & F.col("d._agent").eqNullSafe(F.col("s._agent")),
-        )
-        cut = F.col(f"s._{cutoff_attr}")
-        joined = joined.filter(cut.isNull() | (F.col(f"d.{ts}") >= cut))
-        if side == "scoring":
-            bound = F.col("s._ingested_before")
-            joined = joined.filter(bound.isNull() | (F.col(f"d.{cfg.ingested_column}") < bound))
-        data_cols = [F.col(f"d.{c}") for c in df.columns if c not in ("_pooled", "_agent")]
-        out = joined.select(*data_cols, F.col(f"s.{MODEL}"), *[F.col(f"s.{c}") for c in settings.columns
-                                                                 if c.startswith("_") and c not in ("_pooled", "_agent")])
+        if self.segment_column is None and len(self.configs) > 1:
+            raise ValueError("several configured models can share rows; run them as a FleetPlan")
+        if self.segment_column is not None:
+            df = df.filter(F.col(self.segment_column).isNotNull())
+            df = df.withColumn(MODEL, F.col(self.segment_column))
+        else:
+            df = agent_filter(df, cfg.agent_column, cfg.agent_filter)
+            df = df.withColumn(MODEL, F.lit(cfg.model_name))
+        cutoff = cfg.baseline_cutoff if side == "baseline" else cfg.scoring_cutoff
+        df = lookback_window(df, ts, cutoff)
         if side == "baseline":
-            return out.drop(*[c for c in out.columns if c.startswith("_")])
-        out = out.withColumn(PERIOD, period_start(F.col(ts), F.col("_grain")))
-        return self._metric_inputs_many(out, df.columns)
-
-    def _text_flags_once(self, df: DataFrame) -> DataFrame:
-        """Text proxies per row for each (response, context) pair, before rows are copied
-        to models, so a row shared by several LLM models is tokenised once per pair."""
-        cfg = self.template
-        for i, (resp, ctx) in enumerate(self.text_pairs()):
-            df = with_text_flags(df, F.col(resp).cast("string"), F.col(ctx).cast("string") if ctx else None,
-                                 f"_text{i}_", cfg.min_token_length, cfg.grounding_threshold, cfg.certainty_phrases)
-        return df
+            return df
+        df = ingested_before(df, cfg.ingested_column, cfg.scoring_ingested_before)
+        df = df.withColumn(PERIOD, period_start(F.col(ts), cfg.time_grain))
+        return self._metric_inputs(df, cfg)
 
     # ------------------------------------------------------------------ metric inputs
-    def _metric_inputs_literal(self, df: DataFrame, cfg: MonitorConfig) -> DataFrame:
+    def _metric_inputs(self, df: DataFrame, cfg: MonitorConfig) -> DataFrame:
         null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("double")
         is_llm = cfg.model_type == "llm_agent"
         response = F.col(cfg.response_column).cast("string") if is_llm else null_s
@@ -275,41 +170,6 @@ class Scope:
             abs_err.alias("_abs_err"),
         )
 
-    def _metric_inputs_many(self, df: DataFrame, data_columns: list[str]) -> DataFrame:
-        responses = _ordered_union([c.response_column] for c in self.configs if c.response_column)
-        contexts = _ordered_union([c.context_column] for c in self.configs if c.context_column)
-        preds = _ordered_union([c.prediction_column] for c in self.configs if c.prediction_column)
-        labels = _ordered_union([c.label_column] for c in self.configs if c.label_column)
-        mtype = F.col("_model_type")
-        # Each pair is compared in its own types, as in a run of that model alone.
-        equal = F.lit(False)
-        for pred, label in sorted({(c.prediction_column, c.label_column) for c in self.configs if c.model_type == "classification"}):
-            own = (F.col("_prediction_column") == pred) & (F.col("_label_column") == label)
-            equal = F.when(own, F.col(pred) == F.col(label)).otherwise(equal)
-        pred_d = _pick(F.col("_prediction_column"), preds, data_columns, "double")
-        label_d = _pick(F.col("_label_column"), labels, data_columns, "double")
-        correct = F.when(mtype == "classification",
-                         F.when(equal, F.lit(1.0)).otherwise(F.lit(0.0)))
-        abs_err = F.when(mtype == "regression", F.abs(pred_d - label_d))
-        pair = F.col("_text_pair")
-        text_cols = []
-        for name in TEXT_FLAG_COLUMNS:
-            picked = F.lit(None).cast("int")
-            for i in range(len(self.text_pairs())):
-                picked = F.when(pair == i, F.col(f"_text{i}_{name}")).otherwise(picked)
-            text_cols.append(picked.cast("int").alias(name))
-        out = df.select(
-            *[c for c in df.columns if not c.startswith("_")],
-            *text_cols,
-            (mtype == "llm_agent").alias("_is_llm"),
-            F.col("_context_column").isNotNull().alias("_has_context"),
-            _pick(F.col("_response_column"), responses, data_columns).alias("_response"),
-            _pick(F.col("_context_column"), contexts, data_columns).alias("_context"),
-            correct.alias("_correct"),
-            abs_err.alias("_abs_err"),
-        )
-        return out
-
 
 def _text_pair(cfg: MonitorConfig) -> tuple[str, str | None]:
     return (cfg.response_column, cfg.context_column if cfg.has_context else None)

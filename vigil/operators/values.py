@@ -59,13 +59,6 @@ def categorical_values(df: DataFrame, features: list[str], extra: list[str] | No
     return cast.unpivot(ids, features, "feature_name", "bucket")
 
 
-def restrict_features(long: DataFrame, pairs: DataFrame | None) -> DataFrame:
-    """Keep only the (model, feature) pairs each model monitors (a broadcast semi-join)."""
-    if pairs is None:
-        return long
-    return long.join(F.broadcast(pairs), [MODEL, "feature_name"], "left_semi")
-
-
 def unreadable_values(df: DataFrame, features: list[str], source: str, keep: list[str]) -> DataFrame:
     """Rows whose text feature value is present but not a number, one row per (row, feature)."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)

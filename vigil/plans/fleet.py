@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.config import MODEL_TYPES, TIME_GRAINS, MonitorConfig
-from vigil.operators.scope import Scope
 
 
 def _problem(condition: Column, message: str) -> Column:
@@ -91,10 +90,6 @@ def configs_from_table(configs: DataFrame, log_columns: list[str], as_of: dateti
     return out
 
 
-def configured_scope(configs: DataFrame, log_columns: list[str], as_of: datetime) -> Scope:
-    return Scope.many(configs_from_table(configs, log_columns, as_of))
-
-
 def prediction_drift_configs(configs: list[MonitorConfig]) -> list[MonitorConfig]:
     """The supervised models of ``configs`` with the prediction column as their only feature:
     categorical for classifiers, numeric for regressors."""

@@ -65,8 +65,7 @@ class MonitorPlan:
         def build():
             b, s = self._sided()
             feats = self.scope.numeric_features()
-            long = values.numeric_values(b, feats).unionByName(values.numeric_values(s, feats))
-            return values.restrict_features(long, self.scope.feature_pairs(self.spark, "numeric"))
+            return values.numeric_values(b, feats).unionByName(values.numeric_values(s, feats))
         return self._memo("numeric_values", build)
 
     @property
@@ -75,8 +74,7 @@ class MonitorPlan:
         def build():
             b, s = self._sided()
             feats = self.scope.categorical_features()
-            long = values.categorical_values(b, feats).unionByName(values.categorical_values(s, feats))
-            return values.restrict_features(long, self.scope.feature_pairs(self.spark, "categorical"))
+            return values.categorical_values(b, feats).unionByName(values.categorical_values(s, feats))
         return self._memo("categorical_values", build)
 
     # ------------------------------------------------------------------ bins

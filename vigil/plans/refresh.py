@@ -137,7 +137,7 @@ class ReplayScope(Scope):
             raise ValueError("replay scoring rows need the baseline input to find each run's baseline key")
         keys = F.broadcast(self.baseline_keys(baseline).select("_run", MODEL))
         df = df.join(keys, "_run", "left").drop("_run").withColumn(PERIOD, day)
-        return self._metric_inputs_literal(df, cfg)
+        return self._metric_inputs(df, cfg)
 
 
 def _run_name(day: datetime) -> str:
