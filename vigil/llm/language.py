@@ -23,7 +23,7 @@ BUCKETS = 1 << 16
 WIDTH = 16
 SAMPLE_PER_LANGUAGE = 300
 BLOCK = 1 << 20  # bytes hashed at a time
-LETTER = re.compile(r"[^\W\d_]")
+WORD = re.compile(r"[^\W\d_]")
 MIX = np.uint32(2654435769)
 
 
@@ -36,6 +36,11 @@ def buckets(data: np.ndarray, size: int) -> np.ndarray:
     return (code * MIX) >> np.uint32(32 - BUCKETS.bit_length() + 1)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; numbers such as ½ or ② are none."""
+    return any(found.group().isalpha() for found in WORD.finditer(text))
+
+
 def normal(text: str) -> bytes:
     """Lower-cased UTF-8 between spaces, so that one letter already has every n-gram size."""
     return b" " + text.lower().encode("utf-8", "replace") + b"  "
@@ -98,7 +103,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and calibrated probability of each text; ``und`` and 0 where it has no letter."""
-        known = np.array([t is not None and LETTER.search(t) is not None for t in texts], bool)
+        known = np.array([t is not None and has_letter(t) for t in texts], bool)
         if not self.languages or not known.any():
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
         chance = softmax(self.logits([t if k else "" for t, k in zip(texts, known, strict=True)]) / self.temperature)
