@@ -20,9 +20,24 @@ from vigil.llm.repeats import remove_repeats
 from vigil.session import checkpoint_dir
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``text`` and all other columns in one, so that no operator's own columns can clash with them."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_others"))
+
+
+def _whole(packed: DataFrame, columns: list[str]) -> DataFrame:
+    return packed.select(*[F.col("text") if c == "text" else F.col("_others")[c].alias(c) for c in columns])
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language is recognised, such as junk and empty texts."""
-    return identify(docs, train(docs)).where(~F.col("rejected")).select(docs.columns)
+    """Drop documents in which no language is recognised, such as junk and empty texts.
+
+    The languages are learned from the documents' own labels; without any, an error is raised.
+    """
+    model = train(docs)
+    if not model.languages:
+        raise ValueError("no document has both a text and a language label, so no language can be learned")
+    return _whole(identify(_packed(docs), model).where(~F.col("rejected")), docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,8 +48,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that occur elsewhere in the corpus; characters cut in half go with them."""
-    cut = remove_repeats(docs).withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept_text")))
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cut = remove_repeats(_packed(docs)).withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept_text")))
+    return _whole(cut, docs.columns).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
