@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on small rows."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -183,9 +184,9 @@ def test_near_duplicates_at_half_similarity(spark):
     assert near_duplicates.banding(80) == (30, 5) and near_duplicates.most_unlike(80, 150) == 37
 
 
-@pytest.mark.parametrize("hot", [repeats.HOT, 1])
-def test_repeats_against_brute_force(docs, monkeypatch, hot):
-    monkeypatch.setattr(repeats, "HOT", hot)
+@pytest.mark.parametrize("most", [repeats.SHARD_PASSAGES, 1])
+def test_repeats_against_brute_force(docs, monkeypatch, most):
+    monkeypatch.setattr(repeats, "SHARD_PASSAGES", most)
     rows = repeats.remove_repeats(docs).collect()
     data = [(r.text or "").encode() for r in rows]
     seen = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
@@ -212,3 +213,21 @@ def test_archives_round_trip(spark):
     assert (found[1].record_type, found[1].refers_to, found[1].payload_bytes) == ("revisit", 2, 1200)
     assert bytes(found[2].payload).decode() == same and found[1].payload_digest == found[2].payload_digest
     assert {found[i].record_type for i in (2, 3, 4, 5)} == {"response"} and found[3].payload_bytes == 0
+
+
+def test_repeated_passages_job_with_a_line_in_a_third_of_the_documents(spark, tmp_path, monkeypatch):
+    """One made-up line of 150 bytes and one of 400 stand in a third of the documents each, between different words."""
+    monkeypatch.setattr(repeats, "SHARD_PASSAGES", 8)
+    line, passage = words(20, 40)[:140], words(21, 100)[:400]
+    texts = [words(i, 60) + (line if i % 3 == 0 else passage if i % 3 == 1 else "") + words(1000 + i, 60) for i in range(90)]
+    texts += [texts[0], texts[4][30:], None, "", "ab" * 300]
+    spark.createDataFrame([(i, t, "k") for i, t in enumerate(texts)], "doc_id long, text string, key string").repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    data = [(t or "").encode() for t in texts]
+    seen = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
+    found = {r.doc_id: r for r in jobs.repeated_passages(spark, str(tmp_path)).collect()}
+    assert len(found) == len(texts)
+    for i, d in enumerate(data):
+        gone = sorted({k for j in range(len(d) - 199) if seen[d[j : j + 200]] > 1 for k in range(j, j + 200)})
+        spans = sum(a + 1 != b for a, b in zip(gone, gone[1:], strict=False)) + bool(gone)
+        kept = bytes(b for k, b in enumerate(d) if k not in set(gone))
+        assert tuple(found[i])[1:] == (len(d), len(gone), spans, hashlib.sha256(kept).hexdigest())

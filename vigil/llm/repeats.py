@@ -2,10 +2,11 @@
 
 Equal substrings of ``length`` bytes contain equal anchors: of all 32-byte strings inside,
 the one with the smallest hash.  Every text is cut into passages, each holding the
-substrings that share an anchor, and passages whose anchor occurs once are left out.  The
-others meet in shards by anchor, so each shard can be judged alone.
+substrings that share an anchor.  Passages that are equal as a whole repeat as a whole; they are
+found by digest, and one of them stands for all.  Different passages around one anchor may still
+share a part.  They meet in shards by anchor, so each shard can be judged alone.
 
-A shard's distinct passages form one text with a run-compressed Burrows-Wheeler transform.
+A shard's passages form one text with a run-compressed Burrows-Wheeler transform.
 The match lengths at the ends of its runs are measured; everywhere else a match is one byte
 shorter than at the position before.  Streaming these statistics over the text marks every
 substring that occurs elsewhere.
@@ -14,7 +15,7 @@ substring that occurs elsewhere.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,11 @@ GRAM = 32
 BLOCK = 1 << 19  # bytes searched for anchors at a time
 PLACE = np.uint64((1 << 20) - 1)  # low bits that hold a position within a block
 SHARD_BYTES = 2 << 20
-HOT = 4_096  # occurrences of an anchor beyond which its passages are divided before they are compared
+SHARD_PASSAGES = 4_096  # different passages around one anchor that fit a shard; more are divided by what surrounds it
 WIDTHS = (43, 11, 3, 1)  # substrings in each part of a divided passage, step by step
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+BYTES = np.random.default_rng(3).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
@@ -41,16 +45,37 @@ def words(data: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(view).view(">u8").ravel().astype(np.uint64)
 
 
+@lru_cache(maxsize=1)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the digest's base and of its inverse."""
+    both = []
+    for base in (BASE, INVERSE):
+        power = np.full(size, base)
+        power[0] = 1
+        both.append(np.multiply.accumulate(power))
+    return both[0], both[1]
+
+
+def digests(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit digest of each stretch of ``data``, the same wherever the stretch lies."""
+    ahead, back = powers(max(2 * BLOCK, len(data)))
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTES[data] * ahead[: len(data)], out=total[1:])
+    value = (total[end] - total[start]) * back[start]
+    value = (value ^ (value >> np.uint64(31)) ^ (end - start).astype(np.uint64)) * FACTORS[2]
+    return (value ^ (value >> np.uint64(29))).view(np.int64)
+
+
 def anchors(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Passages of the texts that lie at ``starts`` to ``ends`` in ``data``.
 
-    Returns text number, first substring, number of substrings, anchor hash and the anchor's
-    distance from the first substring of each.
+    Returns text number, first substring, number of substrings, anchor hash, the anchor's
+    distance from the first substring and a digest of each.
     """
     grams = length - GRAM + 1
     count = len(data) - length + 1
     if count < 1:
-        return (np.zeros(0, np.int64),) * 5
+        return (np.zeros(0, np.int64),) * 6
     word = words(data)
     last = len(data) - GRAM + 1
     value = sum(word[8 * i : 8 * i + last] * f for i, f in enumerate(FACTORS))
@@ -74,11 +99,11 @@ def anchors(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int)
     stop = np.flatnonzero(np.append(change | ~inside, True))
     run = stop[np.searchsorted(stop, first, side="right")] - first
     text = np.searchsorted(starts, first, side="right") - 1
-    return text, first - starts[text], run, value[anchor[first]].view(np.int64), anchor[first] - first
+    return text, first - starts[text], run, value[anchor[first]].view(np.int64), anchor[first] - first, digests(data, first, first + run + length - 1)
 
 
 def text_anchors(texts: list[bytes], length: int) -> list[tuple[np.ndarray, ...]]:
-    """First substring, number of substrings, anchor hash and place of every passage of each text."""
+    """First substring, number of substrings, anchor hash, place and digest of every passage of each text."""
     pieces = [(i, at) for i, t in enumerate(texts) for at in range(0, max(1, len(t) - length + 1), BLOCK)]
     found, block, held = [], [], 0
     for n, (i, at) in enumerate(pieces):
@@ -89,11 +114,11 @@ def text_anchors(texts: list[bytes], length: int) -> list[tuple[np.ndarray, ...]
             starts = ends - [len(x[2]) for x in block]
             filled = np.flatnonzero(ends > starts)
             if len(filled):
-                text, first, run, value, place = anchors(np.frombuffer(b"".join(x[2] for x in block), np.uint8), starts[filled], ends[filled], length)
+                text, first, *rest = anchors(np.frombuffer(b"".join(x[2] for x in block), np.uint8), starts[filled], ends[filled], length)
                 owner, shift = (np.array([block[j][k] for j in filled], np.int64) for k in (0, 1))
-                found.append((owner[text], first + shift[text], run, value, place))
+                found.append((owner[text], first + shift[text], *rest))
             block, held = [], 0
-    owner, *fields = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in range(5))
+    owner, *fields = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in range(6))
     cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
     return [tuple(f[a:b] for f in fields) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
@@ -181,23 +206,24 @@ def spans(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
     return [(int(part[0]), int(part[-1]) + length) for part in np.split(starts, cut)]
 
 
-SPAN = "key binary, start int, end int"
+SPAN = "row long, start int, end int"
 
 
 def _judge(table: pa.Table, length: int) -> pa.Table:
-    """The repeated stretches of one shard's passages."""
+    """The repeated stretches of one shard's passages, those that repeat as a whole excepted."""
     copies: dict[bytes, int] = {}
     data = table.column("data").to_pylist()
     for passage, n in zip(data, table.column("copies").to_pylist(), strict=True):
         copies[passage] = copies.get(passage, 0) + n
     found = dict(zip(copies, repeated_starts(list(copies), list(copies.values()), length), strict=True))
     rows = [
-        (key, start + a, start + b)
-        for key, start, passage in zip(table.column("key").to_pylist(), table.column("start").to_pylist(), data, strict=True)
+        (row, start + a, start + b)
+        for row, start, passage, n in zip(*(table.column(c).to_pylist() for c in ("row", "start")), data, table.column("copies").to_pylist(), strict=True)
+        if n == 1
         for a, b in spans(found[passage], length)
     ]
     columns = zip(*rows, strict=True) if rows else ([], [], [])
-    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.int32(), pa.int32()), strict=True)], names=["key", "start", "end"])
+    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()), strict=True)], names=["row", "start", "end"])
 
 
 def text_key(text: Column) -> Column:
@@ -205,30 +231,32 @@ def text_key(text: Column) -> Column:
     return F.coalesce(F.unhex(F.md5(F.coalesce(text, F.lit("")))), F.lit(b""))
 
 
-def divided(passages: DataFrame, length: int) -> DataFrame:
-    """The repeated stretches of ``passages`` around anchors too common for one shard.
+def divided(passages: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Passages around anchors that overfill a shard, as parts that fit, and what repeats whole among the parts.
 
-    A passage that occurs twice repeats whole, and one of its copies stands for it from then on.
-    Substrings that hold the anchor at about the same ``place`` share a core.  Different passages
-    with a common core are divided into smaller parts, at last into single substrings, which
-    are their own cores; what shares its core with nothing else is done.
+    Substrings that hold the anchor at about the same ``place`` share a core, the bytes that all of them have.
+    Different passages with a common core are divided into smaller parts until few enough share one; single
+    substrings are their own cores, so this ends.  The core is the ``anchor`` of a part.
     """
-    found = []
-    for width in (length - GRAM + 1, *WIDTHS):
+    fit, whole = [], []
+    for width in WIDTHS:
         run, place, at = F.octet_length("data") - length + 1, F.col("place"), F.col("part") * width
         first = place - F.least(place, at + width - 1)
         last = place - F.greatest(place - run + 1, at)
         parts = passages.withColumn("part", F.explode(F.sequence(((place - run + 1) / width).cast("int"), (place / width).cast("int")))).select(
-            "key", "copies", (F.col("start") + first).alias("start"), (place - first).alias("place"),
-            F.unhex(F.md5(F.substring("data", place - at + 1, F.lit(length - width + 1)))).alias("core"),
+            "row", "copies", (F.col("start") + first).alias("start"), (place - first).alias("place"),
+            F.xxhash64(F.md5(F.substring("data", place - at + 1, F.lit(length - width + 1))), F.lit(width), "part").alias("core"),
             F.substring("data", first + 1, last - first + length).alias("data"),
         ).withColumn("whole", F.unhex(F.md5("data")))
-        kinds = materialize(parts.groupBy("core", "whole").agg(F.sum("copies").alias("n"), F.first(F.struct("key", "start", "place", "data")).alias("one")))
-        twice = kinds.where("n > 1").select("core", "whole")
-        found.append(parts.join(twice, ["core", "whole"]).select("key", "start", (F.col("start") + F.octet_length("data")).alias("end")))
-        mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
-        passages = materialize(kinds.join(mixed, "core").select("one.*", F.col("n").alias("copies")))
-    return reduce(DataFrame.union, found)
+        kinds = materialize(parts.groupBy("core", "whole").agg(F.sum("copies").alias("copies"), F.first(F.struct("row", "start", "place", "data")).alias("one")))
+        # Parts of passages with copies repeat already.
+        whole.append(parts.where("copies = 1").join(kinds.where("copies > 1").select("core", "whole"), ["core", "whole"], "left_semi").select(
+            "row", "start", (F.col("start") + F.octet_length("data")).alias("end")))
+        mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        left = materialize(kinds.join(mixed, "core").select("one.*", "copies", F.col("core").alias("anchor"), "kinds"))
+        fit.append(left.where(F.col("kinds") <= SHARD_PASSAGES))
+        passages = left.where(F.col("kinds") > SHARD_PASSAGES)
+    return reduce(DataFrame.union, fit), reduce(DataFrame.union, whole)
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -236,56 +264,57 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A byte is covered if some ``length`` bytes around it, in UTF-8, start at another place too,
     in the same text or another.  ``key`` is the ``text_key`` of the text; texts without repeats have
-    no row.  Copies of a text count as one with several occurrences.  Anchors with more than
-    4,096 occurrences would overfill a shard, so their passages are ``divided`` instead.
+    no row.
     """
     keyed = texts.drop("key").withColumn("key", text_key(F.col("text")))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = (pa.int32(), pa.int16(), pa.int64(), pa.int16(), pa.int64())
         for batch in batches:
             found = text_anchors([t.encode() for t in batch.column("text").to_pylist()], length)
             offsets = pa.array(np.cumsum([0, *(len(f[0]) for f in found)]), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([f[i] for f in found] or [[]]), t)) for i, t in enumerate((pa.int32(), pa.int16(), pa.int64(), pa.int16()))]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), *lists], names=["key", "start", "run", "anchor", "place"])
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([f[i] for f in found] or [[]]), t)) for i, t in enumerate(types)]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), *lists], names=["key", "start", "run", "anchor", "place", "digest"])
 
     long = keyed.where(F.octet_length("text") >= length).select("key", "text")
-    found = long.mapInArrow(find, "key binary, start array<int>, run array<short>, anchor array<long>, place array<short>")
+    found = long.mapInArrow(find, "key binary, start array<int>, run array<short>, anchor array<long>, place array<short>, digest array<long>")
     found = materialize(found.select(F.monotonically_increasing_id().alias("row"), "*"))  # flat arrays take a third of the space of structs
-    passages = found.select("row", F.inline(F.arrays_zip("start", "run", "anchor", "place")))
-    repeated = materialize(passages.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
-    total, hot = repeated.agg(F.sum(F.when(F.col("n") <= HOT, F.col("n"))), F.count_if(F.col("n") > HOT)).first()
-    wanted = (
-        passages.join(repeated, "anchor").groupBy("row")
-        .agg(F.collect_list(F.struct("start", "run", "anchor", "place", (F.col("n") > HOT).alias("hot"))).alias("passages"))
-        .join(found.select("row", "key"), "row").groupBy("key")
-        .agg(F.count("*").alias("copies"), F.first("passages").alias("passages"))
-        .select(F.col("key").alias("_wanted"), "copies", F.col("passages").alias("_passages"))
-    )
-    # One text of each key is enough.  All columns stay, so that the shuffle by key also serves the removal.
+    passages = found.select("row", F.inline(F.arrays_zip("start", "run", "anchor", "place", "digest")))
+    kinds = passages.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "run", "place")).alias("one"))
+    shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("n")).where("n > 1").drop("n")
+    kinds = materialize(kinds.join(shared, "anchor"))
+    whole = passages.join(kinds.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"], "left_semi").select(
+        "row", "start", (F.col("start") + F.col("run") + length - 1).alias("end"))
+
+    # The different passages around an anchor, each cut from one text that has it.
+    mixed = kinds.where("kinds > 1").select("anchor", "copies", "kinds", "one.*")
+    wanted = mixed.groupBy("row").agg(F.collect_list(F.struct("start", "run", "anchor", "place", "copies", "kinds")).alias("_passages"))
+    wanted = wanted.join(found.select("row", "key"), "row").select("row", F.col("key").alias("_wanted"), "_passages")
+    # All columns stay, so that the shuffle by key also serves the removal.
     held = keyed.join(wanted, F.col("key") == F.col("_wanted")).dropDuplicates(["key"])
-    shards = max(1, -(-(total or 0) * (length + length // 2) // SHARD_BYTES))
-
-    def cut(hot: bool) -> DataFrame:
-        dealt = "place" if hot else "shard"
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-                    text = row["text"].encode()
-                    own = [p for p in row["_passages"] if p["hot"] == hot]
-                    if own:
-                        start, data, last = zip(*((p["start"], text[p["start"] : p["start"] + p["run"] + length - 1], p["place"] if hot else p["anchor"] % shards) for p in own), strict=True)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([row["key"]] * len(own), pa.binary()), pa.array([row["copies"]] * len(own), pa.int64()), pa.array(start, pa.int32()), pa.array(data, pa.binary()), pa.array(last, pa.int32())],
-                            names=["key", "copies", "start", "data", dealt],
-                        )
-
-        return held.mapInArrow(run, f"key binary, copies long, start int, data binary, {dealt} int")
-
-    marked = cut(False).repartition(shards, "shard").groupBy("shard").applyInArrow(lambda t: _judge(t, length), SPAN)
-    if hot:
-        marked = marked.union(divided(materialize(cut(True)), length))
-    return marked.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["row", "start", "place", "data", "copies", "anchor", "kinds"]
+        types = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
+        for batch in batches:
+            for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
+                text = row["text"].encode()
+                own = zip(*((row["row"], p["start"], p["place"], text[p["start"] : p["start"] + p["run"] + length - 1], p["copies"], p["anchor"], p["kinds"]) for p in row["_passages"]), strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(own, types, strict=True)], names=names)
+
+    pieces = held.mapInArrow(cut, "row long, start int, place int, data binary, copies long, anchor long, kinds long")
+    total, most = mixed.agg(F.count("*"), F.max("kinds")).first()
+    marked = [whole]
+    if (most or 0) > SHARD_PASSAGES:
+        pieces = materialize(pieces)
+        parts, same = divided(pieces.where(F.col("kinds") > SHARD_PASSAGES), length)
+        pieces = pieces.where(F.col("kinds") <= SHARD_PASSAGES).unionByName(parts)
+        marked.append(same)
+    shards = max(1, -(-total * (length + length // 2) // SHARD_BYTES))
+    dealt = pieces.select("row", "start", "data", "copies", F.pmod("anchor", F.lit(shards)).alias("shard")).repartition(shards, "shard")
+    marked.append(dealt.groupBy("shard").applyInArrow(lambda t: _judge(t, length), SPAN))
+    spans_of = reduce(DataFrame.union, marked).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return spans_of.join(found.select("row", "key"), "row").groupBy("key").agg(F.max_by("spans", F.size("spans")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
