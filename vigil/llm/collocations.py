@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.llm.marks import bitmap, holds
 from vigil.llm.near_duplicates import BASE, BYTE_VALUES, INVERSE, LOWER, mix
 from vigil.session import materialize
 
@@ -28,8 +29,6 @@ NO_LANGUAGE = "und"
 BLOCK = 1 << 22  # bytes of text counted together
 TILE = 1 << 9  # ranks along the side of a dense tile
 DENSE_TILES = 2  # tiles along the side of the part that is addressed directly
-BITMAP = (1 << 20, 1 << 30)  # least and most bits
-BITS_PER_PHRASE = 16
 SPACE = np.isin(np.arange(256), [0x20, 0x09])
 BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 
@@ -133,9 +132,9 @@ def phrases(words: Words, size: int, marks: np.ndarray | None, marked: range) ->
         longer[: len(last)] = mix(hashes[: len(last)] * BASE + last)
         hashes = longer
         if marks is not None and length in marked:
-            good = marks[(hashes & np.uint64(len(marks) * 8 - 1)) >> np.uint64(3)] >> (hashes & np.uint64(7)).astype(np.uint8) & 1
+            good = holds(marks, hashes)
             for part in range(size - length + 1):
-                alive[: max(0, len(code) - part)] &= good[part:].astype(bool)
+                alive[: max(0, len(code) - part)] &= good[part:]
     start = np.flatnonzero(alive)
     rank = own[start]
     for length in range(1, size):
@@ -191,16 +190,7 @@ def _marks(texts: DataFrame, sizes: range, least: int) -> np.ndarray:
 
     often = texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     often = materialize(often.select("code"))
-    bits = BITMAP[0]
-    while bits < min(BITMAP[1], BITS_PER_PHRASE * often.count()):
-        bits *= 2
-    place = F.col("code").bitwiseAND(F.lit(bits - 1))
-    # One row of 4,096 bytes for each 32,768 bits, however many phrases there are.
-    rows = often.groupBy(F.shiftright(place, 15).alias("part")).agg(F.expr(f"bitmap_construct_agg(code & {(1 << 15) - 1})").alias("bits")).collect()
-    marks = np.zeros(bits // 8, np.uint8)
-    for row in rows:
-        marks[row["part"] << 12 : (row["part"] + 1) << 12] = np.frombuffer(row["bits"], np.uint8)
-    return marks
+    return bitmap(often, often.count())
 
 
 def phrase_counts(docs: DataFrame, most_words: int, least: int) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.llm.marks import bitmap, holds
 from vigil.session import materialize
 
 LENGTH = 200
@@ -279,7 +280,19 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     long = keyed.where(F.octet_length("text") >= length).select("key", "text")
     found = long.mapInArrow(find, "key binary, start array<int>, run array<short>, anchor array<long>, place array<short>, digest array<long>")
     found = materialize(found.select(F.monotonically_increasing_id().alias("row"), "*"))  # flat arrays take a third of the space of structs
-    passages = found.select("row", F.inline(F.arrays_zip("start", "run", "anchor", "place", "digest")))
+    each = found.select(F.explode("anchor").alias("code")).groupBy("code").agg(F.count("*").alias("n"))
+    repeated = materialize(each.where("n > 1").select("code"))
+    marks = texts.sparkSession.sparkContext.broadcast(bitmap(repeated, repeated.count()))
+
+    def flat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per passage, without most of those whose anchor occurs once."""
+        for batch in batches:
+            lists = {c: batch.column(c) for c in ("start", "run", "anchor", "place", "digest")}
+            row = np.repeat(batch.column("row").to_numpy(), lists["anchor"].value_lengths().to_numpy(zero_copy_only=False))
+            kept = np.flatnonzero(holds(marks.value, lists["anchor"].flatten().to_numpy()))
+            yield pa.RecordBatch.from_arrays([pa.array(row[kept]), *(c.flatten().take(pa.array(kept)) for c in lists.values())], names=["row", *lists])
+
+    passages = found.drop("key").mapInArrow(flat, "row long, start int, run short, anchor long, place short, digest long")
     kinds = passages.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("row", "start", "run", "place")).alias("one"))
     shared = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("n")).where("n > 1").drop("n")
     kinds = materialize(kinds.join(shared, "anchor"))
