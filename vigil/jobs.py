@@ -31,6 +31,7 @@ from vigil.plans.fleet_plan import FleetPlan, Schedule
 from vigil.plans.monitor import MonitorPlan
 from vigil.plans.new_baseline import new_baseline
 from vigil.plans.refresh import ReplayScope, create_history, replace_periods
+from vigil.plans.rolling import rolling_drift, store_summaries
 from vigil.plans.versions import compare_versions
 from vigil.sources import sinks, tables
 from vigil.streaming.refresh import StreamingMonitor, new_state_dir
@@ -608,6 +609,13 @@ def replay_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     return history.filter((F.col(PERIOD) >= F.lit(first - timedelta(days=1))) & (F.col(PERIOD) < F.lit(AS_OF)))
 
 
+def rolling_baseline_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's feature drift against the 30 days before it, from stored summaries of those days."""
+    log = tables.read_table(spark, folder, tables.LOG)
+    summaries = store_summaries(log, standard_config(), _history_table(spark, folder, "vigil_rolling"))
+    return rolling_drift(log, summaries, standard_config())
+
+
 # ---------------------------------------------------------------------- streaming
 def _stream(spark: SparkSession, folder: str, name: str, alerts: bool = False):
     # New state needs new tables: periods of an earlier stream would stay in old ones.

@@ -46,21 +46,23 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
-def replace_periods(rows: DataFrame, table: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Replace the models' periods that are present in ``rows``.
+def replace_partitions(rows: DataFrame, table: str, keys: list[str], fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Replace the partitions of ``table`` that ``rows`` has, by ``keys``, and return the stored table.
 
-    Creates the table, partitioned by model and period, when it does not exist.
-    Returns the stored table with the columns in ``rows``' order.
+    Creates the table when it does not exist.
     """
     spark = rows.sparkSession
-    columns = rows.columns
     if not table_exists(spark, table):
-        write_table(_keyed(rows), table, fmt, KEYS)
+        write_table(rows, table, fmt, keys)
     else:
-        stored_order = spark.table(table).columns
         with dynamic_partition_overwrite(spark):
-            _keyed(rows).select(*stored_order).write.insertInto(table, overwrite=True)
-    return spark.table(table).select(*columns)
+            rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    return spark.table(table)
+
+
+def replace_periods(rows: DataFrame, table: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Replace the models' periods that are present in ``rows``; returns the stored table with the same columns."""
+    return replace_partitions(_keyed(rows), table, KEYS, fmt).select(*rows.columns)
 
 
 def create_history(rows: DataFrame, table: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
