@@ -617,7 +617,7 @@ def rolling_baseline_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------- streaming
-def _stream(spark: SparkSession, folder: str, name: str, alerts: bool = False):
+def _stream(spark: SparkSession, folder: str, name: str, alerts: bool = False) -> StreamingMonitor:
     # New state needs new tables: periods of an earlier stream would stay in old ones.
     namespace = f"vigil_stream_{name}_{uuid.uuid4().hex[:12]}"
     baseline = tables.read_table(spark, folder, tables.BASELINE)
@@ -644,3 +644,12 @@ def stream_alert_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Hallucination and PSI alert rows kept current from the streamed metrics."""
     m = _stream(spark, folder, "alerts", alerts=True)
     return spark.table(m.alerts_table)
+
+
+def compact_stream_partials(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the stream's stored partial results into one per period and republish the metrics from them."""
+    m = _stream(spark, folder, "compacted")
+    m.compact()
+    parts = m.republish()
+    return spark.table(m.targets.metrics).join(parts, PERIOD).select(
+        PERIOD, "partial_count", "request_count", "overall_status", "max_feature_psi", "hallucination_rate_proxy")

@@ -13,6 +13,10 @@ recomputed from the partials of all batches and republished whole, with dynamic
 partition overwrite of ``(model_name, metric_time)``.  A late row simply revises
 its period; rows before the lookback never enter.  No state store is needed, and
 progress is tracked by the stream's checkpoint in the shared checkpoint folder.
+
+Compaction merges a period's partials into one that names the last batch it stands for.  Readers
+take a period's newest merged partial and the batches after it, so it makes no difference where a
+compaction breaks off, and a replayed batch that is merged already isn't counted again.
 """
 
 from __future__ import annotations
@@ -59,6 +63,7 @@ class StreamingMonitor:
         self.scope = Scope.single(self.cfg)
         self.state_dir = self.state_dir.rstrip("/")
         sinks.ensure_schema(self.spark, self.targets.namespace)
+        self._own_folders: set[tuple[str, int, int]] = set()  # partials written by this object
         self._freeze_baseline()
 
     # ------------------------------------------------------------------ baseline
@@ -120,6 +125,7 @@ class StreamingMonitor:
         # The periods this micro-batch touched: a handful of keys within the lookback.
         written = self._read(f"{self.state_dir}/period_sums/{PERIOD_KEY}=*/batch_id={batch_id}", "period_sums")
         touched_keys = sorted({r[0] for r in written.select(PERIOD_KEY).distinct().collect()})
+        self._own_folders |= {(kind, key, batch_id) for kind in self._schemas for key in touched_keys}
         if touched_keys:
             self._republish(touched_keys)
 
@@ -134,11 +140,55 @@ class StreamingMonitor:
                                                                 T.StructField("batch_id", T.LongType())])
             return self.spark.createDataFrame([], schema)
 
+    def _stored(self, kind: str, periods: str = "*") -> DataFrame:
+        """The partials that count: each period's newest merged one, if any, and the batches after it.
+
+        A merged partial that stands for the batches up to ``b`` has the batch id ``-1 - b``.
+        """
+        rows = self._read(f"{self.state_dir}/{kind}/{PERIOD_KEY}={periods}", kind)
+        merged = F.broadcast(rows.groupBy(PERIOD_KEY).agg(F.min("batch_id").alias("_merged")))  # one row per period
+        newest, batch = F.col("_merged"), F.col("batch_id")
+        return rows.join(merged, PERIOD_KEY).filter((newest >= 0) | (batch == newest) | (batch > -1 - newest)).drop("_merged")
+
     def _partials(self, kind: str, touched_keys: list[int]) -> DataFrame:
-        """All batches' partials of the touched periods, read from those periods' folders only."""
+        """The partials of the touched periods, read from those periods' folders only."""
         keys = ",".join(str(k) for k in touched_keys)
-        rows = self._read(f"{self.state_dir}/{kind}/{PERIOD_KEY}={{{keys}}}", kind)
-        return rows.drop("batch_id", PERIOD_KEY)
+        return self._stored(kind, f"{{{keys}}}").drop("batch_id", PERIOD_KEY)
+
+    def compact(self) -> None:
+        """Merge each period's partials into one, so that republishing it doesn't get slower with every batch.
+
+        May run between batches at any time.  The merged partials are written first; of those they replace,
+        the ones that this object wrote are then removed, and older ones are passed over by readers.
+        """
+        batch = F.col("batch_id")
+        covered = F.when(batch < 0, -1 - batch).otherwise(batch)
+        replaced = []
+        for kind in ("bucket_counts", "period_sums"):
+            rows = self._stored(kind)
+            spans = rows.groupBy(PERIOD_KEY).agg(F.max(covered).alias("_upto"), F.count_distinct("batch_id").alias("_parts")).filter("_parts > 1")
+            upto = {r[PERIOD_KEY]: r["_upto"] for r in spans.collect()}  # one row per period
+            if not upto:
+                continue
+            sums = [c for c in rows.columns if c == "n" or c == "request_count" or c.endswith(("_sum", "_n"))]
+            keys = [c for c in rows.columns if c not in (*sums, "batch_id")]
+            new_id = self.spark.createDataFrame([(k, -1 - b) for k, b in upto.items()], f"{PERIOD_KEY} long, batch_id long")
+            merged = rows.drop("batch_id").join(F.broadcast(new_id), PERIOD_KEY).groupBy(*keys, "batch_id").agg(*[F.sum(c).alias(c) for c in sums])
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(PERIOD_KEY, "batch_id").parquet(f"{self.state_dir}/{kind}"))
+            replaced += [(k, key, b) for k, key, b in self._own_folders if k == kind and key in upto and (b if b >= 0 else -1 - b) <= upto[key]]
+            self._own_folders |= {(kind, key, -1 - b) for key, b in upto.items()}
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        files = path(self.state_dir).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        for kind, key, number in replaced:
+            files.delete(path(f"{self.state_dir}/{kind}/{PERIOD_KEY}={key}/batch_id={number}"), True)
+            self._own_folders.discard((kind, key, number))
+
+    def republish(self) -> DataFrame:
+        """Recompute every stored period from its partials; returns each one's number of partials."""
+        counts = self._stored("period_sums").groupBy(PERIOD).agg(F.count_distinct("batch_id").alias("partial_count"))
+        self._republish([r[0] for r in self._stored("period_sums").select(PERIOD_KEY).distinct().collect()])
+        return counts
 
     def _republish(self, touched_keys: list[int]) -> None:
         all_counts = self._partials("bucket_counts", touched_keys)
