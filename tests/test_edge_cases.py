@@ -4,9 +4,10 @@ from datetime import datetime, timezone
 
 import pytest
 
-from vigil import MonitorConfig, Scope
+from vigil import MonitorConfig, MonitorPlan
 from vigil.operators.ks import grid_ks
 from vigil.operators.values import categorical_values, numeric_values
+from vigil.plans.fleet_plan import FleetPlan
 from vigil.sources.tables import read_log_stream
 
 NOW = datetime(2026, 12, 1, tzinfo=timezone.utc)
@@ -44,9 +45,8 @@ def test_scores_do_not_depend_on_the_number_of_models(spark):
         MonitorConfig(model_name=kind, model_type=kind, prediction_column="guess", label_column="truth", numeric_features=(), categorical_features=(), as_of=NOW)
         for kind in ("classification", "regression")
     ]
-    for scope in (Scope.single(models[0]), Scope(tuple(models))):
-        scored = scope.scoring(log).where("model_name = 'classification'").select("_correct").collect()
-        assert sorted(r._correct for r in scored) == [0.0, 0.0, 1.0]
-    for scope in (Scope.single(models[1]), Scope(tuple(models))):
-        errors = [r._abs_err for r in scope.scoring(log).where("model_name = 'regression'").collect()]
-        assert sorted(e for e in errors if e is not None) == [0.0, 2.0]
+    alone = [MonitorPlan(log, log, m).period_metrics.first() for m in models]
+    together = {r.model_name: r for r in FleetPlan(log, log, models).period_metrics.collect()}
+    for found in (alone, [together["classification"], together["regression"]]):
+        assert (found[0].accuracy, found[0].mae) == (pytest.approx(1 / 3), None)
+        assert (found[1].accuracy, found[1].mae) == (None, 1.0)
