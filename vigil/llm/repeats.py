@@ -303,8 +303,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     mixed = kinds.where("kinds > 1").select("anchor", "copies", "kinds", "one.*")
     wanted = mixed.groupBy("row").agg(F.collect_list(F.struct("start", "run", "anchor", "place", "copies", "kinds")).alias("_passages"))
     wanted = wanted.join(found.select("row", "key"), "row").select("row", F.col("key").alias("_wanted"), "_passages")
-    # All columns stay, so that the shuffle by key also serves the removal.
-    held = keyed.join(wanted, F.col("key") == F.col("_wanted")).dropDuplicates(["key"])
+    held = keyed.select("key", "text").join(wanted, F.col("key") == F.col("_wanted")).dropDuplicates(["key"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["row", "start", "place", "data", "copies", "anchor", "kinds"]
@@ -315,11 +314,11 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
                 own = zip(*((row["row"], p["start"], p["place"], text[p["start"] : p["start"] + p["run"] + length - 1], p["copies"], p["anchor"], p["kinds"]) for p in row["_passages"]), strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(own, types, strict=True)], names=names)
 
-    pieces = held.mapInArrow(cut, "row long, start int, place int, data binary, copies long, anchor long, kinds long")
+    # Written once, whether or not some anchors need more steps, so that texts are read alike at any size.
+    pieces = materialize(held.mapInArrow(cut, "row long, start int, place int, data binary, copies long, anchor long, kinds long"))
     total, most = mixed.agg(F.count("*"), F.max("kinds")).first()
     marked = [whole]
     if (most or 0) > SHARD_PASSAGES:
-        pieces = materialize(pieces)
         parts, same = divided(pieces.where(F.col("kinds") > SHARD_PASSAGES), length)
         pieces = pieces.where(F.col("kinds") <= SHARD_PASSAGES).unionByName(parts)
         marked.append(same)
