@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and held-out accuracy, on small rows."""
 
+import base64
 import hashlib
 import os
 import random
@@ -125,6 +126,16 @@ def test_pieces_equal_the_library():
         assert model.decode(ids) == library.decode(ids.tolist())
 
 
+def test_pieces_of_long_texts_without_spaces():
+    # Made-up texts of one word each: random letters and base64, Chinese characters, and repeated syllables.
+    library, model = sentencepiece.SentencePieceProcessor(model_file=PIECES), PieceModel(PIECES)
+    rnd = random.Random(6)
+    texts = ["".join(rnd.choices("etaoinshr", k=300_000)), base64.b64encode(rnd.randbytes(200_000)).decode(),
+             "".join(chr(rnd.randrange(0x4E00, 0x5800)) for _ in range(50_000)), "he" * 100_000, "xthe" * 50_000, "=" * 100_001]
+    for text, ids in zip(texts, model.encode(texts), strict=True):
+        assert np.array_equal(np.frombuffer(ids, "<i4"), library.encode(text))
+
+
 def test_searches_against_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 16)) * rng.uniform(0.5, 2, (600, 1))

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 CACHED_WORDS = 200_000
+CACHED_LENGTH = 64  # longer words hardly come back
 ROWS_AT_ONCE = 512
 NO_PAIR = np.iinfo(np.int64).max
 
@@ -56,13 +57,15 @@ class PieceModel:
             if len(text) == 1:
                 self.symbol_of[ord(text)] = i
         order = {i: n for n, i in enumerate(sorted(normal.values(), key=lambda i: (-model.get_score(i), i)))}
+        # Neighbours that occur in some piece: they may merge at once, or later as parts of larger symbols.
         pairs, self.one_by_one = {}, np.zeros(size, bool)
-        for text, i in normal.items():
+        for text in {t[a:b] for t in normal for a in range(len(t)) for b in range(a + 2, len(t) + 1)}:
+            i = normal.get(text)
             for cut in range(1, len(text)):
                 left, right = symbols.get(text[:cut]), symbols.get(text[cut:])
                 if left is not None and right is not None:
-                    pairs[left * self.span + right] = (order[i], i)
-                    for part in (left, right):  # merging ``part`` can open a pair that ranks before its own
+                    pairs[left * self.span + right] = (NO_PAIR, 0) if i is None else (order[i], i)
+                    for part in (left, right) if i is not None else ():  # merging ``part`` can open a pair that ranks before its own
                         if part < size and order[part] > order[i]:
                             self.one_by_one[part] = True
         self.keys = np.array(sorted(pairs), np.int64)
@@ -83,63 +86,103 @@ class PieceModel:
             self.words.clear()
         new = list(set(chain.from_iterable(split)) - self.words.keys())
         self.words.update(zip(new, self.merge(new), strict=True))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        found = [b"".join(map(self.words.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > CACHED_LENGTH:
+                del self.words[word]
+        return found
 
     def merge(self, words: list[str]) -> list[bytes]:
-        """Merge every word to its pieces."""
+        """Merge every word to its pieces.
+
+        Where no piece holds two neighbours side by side, no later merge can join them, so the
+        word falls into stretches that merge on their own.  That keeps the number of rounds
+        small for words of any length.
+        """
         code = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
-        symbol, word = self.symbol_of[code].astype(np.int64), np.repeat(np.arange(len(words)), [len(w) for w in words])
-        done = []
+        ends = np.cumsum([len(w) for w in words])
+        merged, left = self.symbol_of[code].astype(np.int64), np.ones(len(code), bool)
+        symbol, place, opens = merged, np.arange(len(code)), np.zeros(len(code) + 1, bool)
+        opens[0] = opens[ends] = True
+        rank, product = self._pairs(symbol, opens, place)
         while len(symbol):
-            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-            rank, product = self._pairs(symbol, word)
+            first = np.flatnonzero(opens[:-1])
+            lengths = np.diff(np.append(first, len(symbol)))
             best = np.minimum.reduceat(rank, first)
-            active = best < NO_PAIR
-            lengths = np.diff(np.append(first, len(word)))
-            going = np.repeat(active, lengths)
-            done.append((word[~going], symbol[~going], code[~going]))
-            symbol, word, code, rank, product = (x[going] for x in (symbol, word, code, rank, product))
-            if not len(symbol):
-                break
-            lengths = lengths[active]
-            chosen = np.flatnonzero(rank == np.repeat(best[active], lengths))
+            going = np.repeat(best < NO_PAIR, lengths)
+            if not going.all():
+                merged[place[~going]] = symbol[~going]
+                symbol, place, rank, product = (x[going] for x in (symbol, place, rank, product))
+                opens = np.append(opens[:-1][going], True)
+                best, lengths = best[best < NO_PAIR], lengths[best < NO_PAIR]
+                if not len(symbol):
+                    break
+            chosen = np.flatnonzero(rank == np.repeat(best, lengths))
             # Overlapping occurrences: every second one of a run, from the left.
-            start = np.append(True, (np.diff(chosen) > 1) | (word[chosen[1:]] != word[chosen[:-1]]))
-            place = np.arange(len(chosen))
-            chosen = chosen[(place - np.maximum.accumulate(np.where(start, place, 0))) % 2 == 0]
-            leftmost = np.append(True, word[chosen[1:]] != word[chosen[:-1]])
-            chosen = chosen[leftmost | ~self.one_by_one[product[chosen]]]
+            start = np.append(True, (np.diff(chosen) > 1) | opens[chosen[1:]])
+            turn = np.arange(len(chosen))
+            chosen = chosen[(turn - np.maximum.accumulate(np.where(start, turn, 0))) % 2 == 0]
+            chosen = self._until_better(chosen, symbol, product, opens, best)
             symbol[chosen] = product[chosen]
             kept = np.ones(len(symbol), bool)
             kept[chosen + 1] = False
-            symbol, word, code = symbol[kept], word[kept], code[kept]
-        return self._ids(len(words), done)
-
-    def _pairs(self, symbol: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank and product of the pair that each symbol begins."""
-        rank, product = np.full(len(symbol), NO_PAIR), np.zeros(len(symbol), np.int64)
-        at = np.flatnonzero((word[1:] == word[:-1]) & (symbol[1:] >= 0) & (symbol[:-1] >= 0))
-        key = symbol[at] * self.span + symbol[at + 1]
+            left[place[chosen + 1]] = False
+            symbol, place, rank, product, opens = symbol[kept], place[kept], rank[kept], product[kept], opens[np.append(kept, True)]
+            # Only pairs beside a merge have changed.
+            chosen = chosen - np.arange(len(chosen))
+            changed = np.zeros(len(symbol) + 1, bool)
+            changed[chosen] = changed[chosen - 1] = True
+            beside = np.flatnonzero(changed[:-1])
+            rank[beside], product[beside] = self._pairs(symbol, opens, beside)
+        return self._ids(merged[left], code[left], np.append(0, np.cumsum(left))[ends])
+
+    def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the pairs of symbols stand in the table, and whether they do."""
+        key = left * self.span + right
         near = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        known = self.keys[near] == key
-        rank[at[known]], product[at[known]] = self.ranks[near[known]], self.products[near[known]]
+        return near, (self.keys[near] == key) & (left >= 0) & (right >= 0)
+
+    def _pairs(self, symbol: np.ndarray, opens: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and product of the pairs that begin ``at``; a stretch ends where no piece can hold the pair."""
+        rank, product = np.full(len(at), NO_PAIR), np.zeros(len(at), np.int64)
+        inside = np.flatnonzero(~opens[at + 1])
+        begin = at[inside]
+        near, known = self._look_up(symbol[begin], symbol[begin + 1])
+        opens[begin[~known] + 1] = True
+        rank[inside[known]], product[inside[known]] = self.ranks[near[known]], self.products[near[known]]
         return rank, product
 
-    def _ids(self, words: int, done: list[tuple[np.ndarray, ...]]) -> list[bytes]:
-        """The ids of each word in order; characters without a piece become their UTF-8 bytes."""
-        word, symbol, code = (np.concatenate([d[i] for d in done] or [np.zeros(0, np.int64)]) for i in range(3))
-        order = np.argsort(word, kind="stable")
-        word, symbol, code = word[order], symbol[order], code[order]
+    def _until_better(self, chosen: np.ndarray, symbol: np.ndarray, product: np.ndarray, opens: np.ndarray, best: np.ndarray) -> np.ndarray:
+        """The merges of each stretch up to the first that opens a better pair, which has to come before the rest."""
+        risky = np.flatnonzero(self.one_by_one[product[chosen]])
+        if not len(risky):
+            return chosen
+        stretch = np.cumsum(opens[:-1])[chosen] - 1
+        at, made, limit = chosen[risky], product[chosen[risky]], best[stretch[risky]]
+        after_merge = np.append(False, np.diff(chosen) == 2)[risky]
+        before = np.where(after_merge, made, symbol[at - 1])
+        better = np.zeros(len(chosen), bool)
+        for inside, a, b in ((~opens[at], before, made), (~opens[at + 2], made, symbol[np.minimum(at + 2, len(symbol) - 1)])):
+            near, known = self._look_up(a, b)
+            better[risky] |= inside & known & (self.ranks[near] < limit)
+        earlier = np.cumsum(better) - better
+        first = np.append(True, stretch[1:] != stretch[:-1])
+        return chosen[earlier == np.maximum.accumulate(np.where(first, earlier, 0))]
+
+    def _ids(self, symbol: np.ndarray, code: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The ids of each word, which stop at ``ends``; characters without a piece become their UTF-8 bytes."""
         unknown = np.flatnonzero((symbol < 0) | (symbol >= self.size))
         if len(unknown):
             spelled = [self.byte_ids[list(chr(c).encode("utf-8", "surrogatepass"))] for c in code[unknown].tolist()]
             repeat = np.ones(len(symbol), np.int64)
             repeat[unknown] = [len(s) for s in spelled]
-            at = np.repeat(np.isin(np.arange(len(symbol)), unknown), repeat)
-            word, symbol = np.repeat(word, repeat), np.repeat(symbol, repeat)
-            symbol[at] = np.concatenate(spelled)
-        data, ends = symbol.astype("<i4").tobytes(), np.cumsum(np.bincount(word, minlength=words)) * 4
-        return [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=False)]
+            spells = np.zeros(len(symbol), bool)
+            spells[unknown] = True
+            symbol, spells = np.repeat(symbol, repeat), np.repeat(spells, repeat)
+            symbol[spells] = np.concatenate(spelled)
+            ends = np.append(0, np.cumsum(repeat))[ends]
+        data, ends = symbol.astype("<i4").tobytes(), (ends * 4).tolist()
+        return [data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that form no character each give U+FFFD."""
