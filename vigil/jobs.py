@@ -26,8 +26,10 @@ from vigil.operators.ks import exact_ks, grid_ks
 from vigil.operators.report import DETAIL_COLUMNS, METRIC_COLUMNS, drift_summary
 from vigil.operators.scope import MODEL, PERIOD, Scope
 from vigil.operators.values import SIDE, unreadable_values
+from vigil.plans.causes import classifier_errors, hallucination_causes
 from vigil.plans.fleet import configs_from_table, prediction_drift_configs, validate_configs
 from vigil.plans.fleet_plan import FleetPlan, Schedule
+from vigil.plans.missing import missing_features
 from vigil.plans.monitor import MonitorPlan
 from vigil.plans.new_baseline import new_baseline
 from vigil.plans.refresh import ReplayScope, create_history, replace_periods
@@ -428,6 +430,23 @@ def prediction_drift_in_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return plan.publish(_targets("vigil_prediction_metrics"))
 
 
+def missing_feature_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Features of the configured models that go missing or take values their baseline never had."""
+    return missing_features(FleetPlan(*_inputs(spark, folder), _configs(spark, folder)))
+
+
+def split_hallucination_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each LLM model's hallucination rate, split into missing texts, failed retrieval and ignored context."""
+    configs = [c for c in _configs(spark, folder) if c.model_type == "llm_agent" and c.has_context]
+    return hallucination_causes(FleetPlan(*_inputs(spark, folder), configs))
+
+
+def explain_classifier_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Which classes each configured classifier gets wrong, beside its baseline, and what it takes them for."""
+    configs = [c for c in _configs(spark, folder) if c.model_type == "classification"]
+    return classifier_errors(FleetPlan(*_inputs(spark, folder), configs))
+
+
 def calibrate_psi_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """How often each configured model's drift thresholds fire on its own baseline, where every alarm is a false one."""
     baseline = tables.read_table(spark, folder, tables.BASELINE)

@@ -26,11 +26,11 @@ def _require(df: DataFrame, features: list[str]) -> None:
         raise ValueError(f"features that the table does not have: {', '.join(missing)}")
 
 
-def numeric_values(df: DataFrame, features: list[str], extra: list[str] | None = None) -> DataFrame:
+def numeric_values(df: DataFrame, features: list[str], extra: list[str] | None = None, missing: bool = False) -> DataFrame:
     """``(model_name, [metric_time,] feature_name, value)`` for usable numeric values.
 
     Values are read as doubles (text by the number rule); null and NaN drop out,
-    infinities stay.
+    infinities stay.  With ``missing``, unusable values stay as nulls.
     """
     extra = extra or []
     _require(df, features)
@@ -41,6 +41,8 @@ def numeric_values(df: DataFrame, features: list[str], extra: list[str] | None =
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     cast = df.select(*ids, *[as_double(F.col(f), types[f]).alias(f) for f in features])
     long = cast.unpivot(ids, features, "feature_name", "value")
+    if missing:
+        return long.withColumn("value", F.when(usable(F.col("value")), F.col("value")))
     return long.filter(usable(F.col("value")))
 
 

@@ -112,7 +112,7 @@ class FleetPlan:
             found += [(c, c.prediction_column, kinds[c.model_type], PREDICTION) for c in self.scope.configs if c.model_type in kinds]
         return found
 
-    def _feature_columns(self, kind: str) -> list[str]:
+    def feature_columns(self, kind: str) -> list[str]:
         return list(dict.fromkeys(f for _, f, k, _ in self._features() if k == kind))
 
     def _models(self, kind: str | None = None, snapshots: bool = False) -> DataFrame:
@@ -130,11 +130,11 @@ class FleetPlan:
     def _text_pair(self, c: MonitorConfig) -> int | None:
         return self.scope.text_pairs().index((c.response_column, c.context_column if c.has_context else None)) if c.model_type == "llm_agent" else None
 
-    def _label_pairs(self) -> list[tuple[str, str, str]]:
+    def label_pairs(self) -> list[tuple[str, str, str]]:
         return list(dict.fromkeys((c.model_type, c.prediction_column, c.label_column) for c in self.scope.configs if c.model_type != "llm_agent"))
 
     def _label_pair(self, c: MonitorConfig) -> int | None:
-        return None if c.model_type == "llm_agent" else self._label_pairs().index((c.model_type, c.prediction_column, c.label_column))
+        return None if c.model_type == "llm_agent" else self.label_pairs().index((c.model_type, c.prediction_column, c.label_column))
 
     # ------------------------------------------------------------------ baseline snapshots
     @property
@@ -188,22 +188,28 @@ class FleetPlan:
         return rows.filter(landed)
 
     # ------------------------------------------------------------------ drift
-    def _matched(self, counts: DataFrame, kind: str | None, baseline: bool = False) -> DataFrame:
-        """``counts`` once for each model (and feature role) that they belong to."""
+    def per_model(self, counts: DataFrame, kind: str | None = None, baseline: bool = False) -> DataFrame:
+        """``counts`` once for each model (and feature role) that they belong to.
+
+        They come from :attr:`log_rows` or :attr:`baseline_rows`, grouped by ``_agent``, ``_hour`` and for
+        the log ``_lookback``; with a ``kind`` of features, also by ``feature_name``.  Counts of the log get
+        their model's period and baseline snapshot, those of the baseline the snapshots that hold them.
+        """
         models = self._models(kind, snapshots=baseline).alias("m")
         cond = F.col("m._only").isNull() | (F.col("m._only") == F.col("c._agent"))
         if kind is not None:
             cond &= F.col("m.feature_name") == F.col("c.feature_name")
         cond &= F.col("c._hour") >= F.col(f"m.{SNAPSHOT}") if baseline else F.col("m._lookback") == F.col("c._lookback")
-        return counts.alias("c").join(models, cond).select("c.*", *[f"m.{c}" for c in models.columns if c not in counts.columns])
+        matched = counts.alias("c").join(models, cond).select("c.*", *[f"m.{c}" for c in models.columns if c not in counts.columns])
+        return matched if baseline else self._periods(matched)
 
     @property
     def baseline_values(self) -> DataFrame:
         """``(model_name, snapshot, role, feature_name, value, n)``: the baseline's numeric values, counted."""
         def build():
-            long = values.numeric_values(self.baseline_rows, self._feature_columns("numeric"), ["_agent", "_hour"])
+            long = values.numeric_values(self.baseline_rows, self.feature_columns("numeric"), ["_agent", "_hour"])
             counts = long.groupBy("_agent", "_hour", "feature_name", "value").agg(F.count("*").alias("n"))
-            return self._matched(counts, "numeric", baseline=True).groupBy(MODEL, SNAPSHOT, ROLE, "feature_name", "value").agg(F.sum("n").alias("n"))
+            return self.per_model(counts, "numeric", baseline=True).groupBy(MODEL, SNAPSHOT, ROLE, "feature_name", "value").agg(F.sum("n").alias("n"))
         return self._once("baseline_values", build)
 
     @property
@@ -211,11 +217,11 @@ class FleetPlan:
         """Bin edges per model, baseline snapshot and feature; a few numbers each, written once."""
         return self._once("edges", lambda: materialize(edges_op.usable_features(edges_op.exact_edges(self.baseline_values, self.cfg.bins))))
 
-    def _placed(self, long: DataFrame) -> DataFrame:
+    def placed(self, long: DataFrame, edges: DataFrame, how: str = "inner") -> DataFrame:
         """``long`` with ``_cell``: which gap between the edges of all models a value lies in, or which edge it equals."""
-        cuts = self.edges.select("feature_name", F.explode("edges").alias("edge")).groupBy("feature_name").agg(F.array_sort(F.collect_set("edge")).alias("_cuts"))
+        cuts = edges.select("feature_name", F.explode("edges").alias("edge")).groupBy("feature_name").agg(F.array_sort(F.collect_set("edge")).alias("_cuts"))
         most = (self.cfg.bins + 1) * sum(len(self._snapshots(c)) for c in self.scope.configs)
-        found = long.join(F.broadcast(cuts), "feature_name").withColumn("_cell", F.lit(0))
+        found = long.join(F.broadcast(cuts), "feature_name", how).withColumn("_cell", F.lit(0))
         # Binary search for the number of edges up to the value, one projection per halving.
         for power in reversed(range(most.bit_length())):
             ahead = F.get("_cuts", F.col("_cell") + (1 << power) - 1) <= F.col("value")
@@ -231,20 +237,20 @@ class FleetPlan:
             columns = [MODEL, SNAPSHOT, ROLE, SIDE, PERIOD, "feature_name", "feature_type", "bucket", "n"]
             no_period = F.lit(None).cast("timestamp")
             parts = []
-            if numeric := self._feature_columns("numeric"):
+            if numeric := self.feature_columns("numeric"):
                 edges = F.broadcast(self.edges.drop("edge_count"))
                 keys = [MODEL, SNAPSHOT, ROLE, "feature_name"]
                 bucket = edges_op.bucket_of(F.col("value"), F.col("edges"), self.cfg.bins)
-                placed = self._placed(values.numeric_values(self.log_rows, numeric, ids))
+                placed = self.placed(values.numeric_values(self.log_rows, numeric, ids), self.edges)
                 counts = placed.groupBy(*ids, "feature_name", "_cell").agg(F.count("*").alias("n"), F.min("value").alias("value"))
-                scored = self._periods(self._matched(counts, "numeric")).join(edges, keys)
+                scored = self.per_model(counts, "numeric").join(edges, keys)
                 base = self.baseline_values.join(edges, keys).withColumn(SIDE, F.lit("baseline")).withColumn(PERIOD, no_period)
                 parts += [d.withColumn("bucket", bucket).withColumn("feature_type", F.lit("numeric")) for d in (scored, base)]
-            if categorical := self._feature_columns("categorical"):
+            if categorical := self.feature_columns("categorical"):
                 counts = values.categorical_values(self.log_rows, categorical, ids).groupBy(*ids, "feature_name", "bucket").agg(F.count("*").alias("n"))
                 base = values.categorical_values(self.baseline_rows, categorical, ids[:2]).groupBy(*ids[:2], "feature_name", "bucket").agg(F.count("*").alias("n"))
-                base = self._matched(base, "categorical", baseline=True).withColumn(SIDE, F.lit("baseline")).withColumn(PERIOD, no_period)
-                parts += [d.withColumn("feature_type", F.lit("categorical")) for d in (self._periods(self._matched(counts, "categorical")), base)]
+                base = self.per_model(base, "categorical", baseline=True).withColumn(SIDE, F.lit("baseline")).withColumn(PERIOD, no_period)
+                parts += [d.withColumn("feature_type", F.lit("categorical")) for d in (self.per_model(counts, "categorical"), base)]
             found = parts[0].select(*columns)
             for part in parts[1:]:
                 found = found.unionByName(part.select(*columns))
@@ -275,7 +281,7 @@ class FleetPlan:
                                  self.cfg.min_token_length, self.cfg.grounding_threshold, self.cfg.certainty_phrases)
             for measure, column in TEXT_MEASURES.items():
                 picks[measure].append(("_texts", i, F.col(f"_text{i}_{column}")))
-        for i, (kind, prediction, label) in enumerate(self._label_pairs()):
+        for i, (kind, prediction, label) in enumerate(self.label_pairs()):
             if kind == "classification":
                 picks["accuracy"].append(("_labels", i, F.when(F.col(prediction) == F.col(label), 1.0).otherwise(0.0)))
             else:
@@ -284,7 +290,7 @@ class FleetPlan:
             for _, i, value in options:
                 sums += [F.sum(value.cast("double")).alias(f"_{measure}{i}_sum"), F.count(value).alias(f"_{measure}{i}_n")]
         counts = df.groupBy("_agent", "_hour", "_lookback").agg(*sums)
-        matched = self._periods(self._matched(counts, None))
+        matched = self.per_model(counts)
         total = [F.sum("_rows").alias("request_count"), F.sum("_rows").alias("prediction_count")]
         for measure, options in picks.items():
             of_model = {part: F.lit(None).cast("double") for part in ("sum", "n")}
