@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -242,3 +243,24 @@ def test_repeated_passages_job_with_a_line_in_a_third_of_the_documents(spark, tm
         spans = sum(a + 1 != b for a, b in zip(gone, gone[1:], strict=False)) + bool(gone)
         kept = bytes(b for k, b in enumerate(d) if k not in set(gone))
         assert tuple(found[i])[1:] == (len(d), len(gone), spans, hashlib.sha256(kept).hexdigest())
+
+
+def test_short_common_lines_alone_bring_no_passages_together():
+    # Made-up texts; the first ones have a line in common that is shorter than half a passage, the last two a long one.
+    line, long = "a line of some sixty bytes that stands in many texts of a site", words(70, 60)
+    texts = [words(i, 60) + line + words(100 + i, 60) for i in range(50)] + [words(60, 60) + long, long + words(61, 60)]
+    codes = [set(found[2].tolist()) for found in repeats.text_anchors([t.encode() for t in texts], 200)]
+    assert sum(map(len, codes[:50])) == len(set().union(*codes[:50]))
+    assert codes[50] & codes[51]
+
+
+def test_index_of_a_shard_takes_little_memory():
+    # Made-up passages, each followed by one that shares most of its bytes.
+    whole = [words(i, 60).encode()[:280] for i in range(2000)]
+    passages = [p for w in whole for p in (w[:260], w[20:])]
+    tracemalloc.start()
+    found = repeats.repeated_starts(passages, [1] * len(passages), 200)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(len(f) == 41 for f in found)
+    assert peak < 75 * sum(map(len, passages))

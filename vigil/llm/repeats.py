@@ -2,9 +2,10 @@
 
 Equal substrings of ``length`` bytes contain equal anchors: of all 32-byte strings inside,
 the one with the smallest hash.  Every text is cut into passages, each holding the
-substrings that share an anchor.  Passages that are equal as a whole repeat as a whole; they are
-found by digest, and one of them stands for all.  Different passages around one anchor may still
-share a part.  They meet in shards by anchor, so each shard can be judged alone.
+substrings that share an anchor and half of the bytes beside it.  Passages that are equal as a
+whole repeat as a whole; they are found by digest, and one of them stands for all.  Different
+passages around one anchor may still share a part.  They meet in shards by anchor and half, so
+each shard can be judged alone.
 
 A shard's passages form one text with a run-compressed Burrows-Wheeler transform.
 The match lengths at the ends of its runs are measured; everywhere else a match is one byte
@@ -30,6 +31,7 @@ LENGTH = 200
 GRAM = 32
 BLOCK = 1 << 19  # bytes searched for anchors at a time
 PLACE = np.uint64((1 << 20) - 1)  # low bits that hold a position within a block
+COMPARED = 1 << 16  # pairs of suffixes compared at a time
 SHARD_BYTES = 2 << 20
 SHARD_PASSAGES = 4_096  # different passages around one anchor that fit a shard; more are divided by what surrounds it
 WIDTHS = (43, 11, 3, 1)  # substrings in each part of a divided passage, step by step
@@ -70,8 +72,8 @@ def digests(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
 def anchors(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Passages of the texts that lie at ``starts`` to ``ends`` in ``data``.
 
-    Returns text number, first substring, number of substrings, anchor hash, the anchor's
-    distance from the first substring and a digest of each.
+    Returns text number, first substring, number of substrings, hash of the anchor and the half
+    beside it, the anchor's distance from the first substring and a digest of each.
     """
     grams = length - GRAM + 1
     count = len(data) - length + 1
@@ -94,13 +96,19 @@ def anchors(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int)
     np.add.at(inside, starts[long], 1)
     np.add.at(inside, ends[long] - length + 1, -1)
     inside = np.cumsum(inside)[:count] > 0
-    change = np.append(True, anchor[1:] != anchor[:-1])
+    # Half of the bytes beside its anchor lie before or behind it in every substring, and are compared with it.
+    half = grams // 2
+    behind = anchor - np.arange(count) < half
+    change = np.append(True, (anchor[1:] != anchor[:-1]) | (behind[1:] != behind[:-1]))
     change[starts[long]] = True
     first = np.flatnonzero(change & inside)
     stop = np.flatnonzero(np.append(change | ~inside, True))
     run = stop[np.searchsorted(stop, first, side="right")] - first
     text = np.searchsorted(starts, first, side="right") - 1
-    return text, first - starts[text], run, value[anchor[first]].view(np.int64), anchor[first] - first, digests(data, first, first + run + length - 1)
+    at, behind = anchor[first], behind[first]
+    core = at - np.where(behind, 0, half), at + GRAM + np.where(behind, grams - half, 0)
+    whole, shared = np.split(digests(data, np.append(first, core[0]), np.append(first + run + length - 1, core[1])), 2)
+    return text, first - starts[text], run, value[at].view(np.int64) ^ shared, at - first, whole
 
 
 def text_anchors(texts: list[bytes], length: int) -> list[tuple[np.ndarray, ...]]:
@@ -126,43 +134,45 @@ def text_anchors(texts: list[bytes], length: int) -> list[tuple[np.ndarray, ...]
 
 def suffix_order(data: np.ndarray, word: np.ndarray) -> np.ndarray:
     """The suffix array, by doubling the number of bytes compared until no two suffixes tie."""
-    order, step = np.argsort(word), 8
-    key = word[order]
+    order = np.argsort(word).astype(np.int32)
+    rank = np.full(len(data) + 1, -1, np.int32)  # of each suffix, the first row of those it ties with
+    rows, own, step = np.arange(len(data), dtype=np.int32), word[order], 8
+    again = order
     while True:
-        rank = np.empty(len(data), np.int64)
-        fresh = np.append(True, key[1:] != key[:-1])
-        rank[order] = np.cumsum(fresh)
-        if fresh.all():
-            return order
-        # Only suffixes that still tie are sorted again, each within the places of its group.
+        fresh = np.append(True, own[1:] != own[:-1])
+        rank[again] = np.maximum.accumulate(np.where(fresh, rows, 0))
+        # Only suffixes that still tie are sorted again, each within the rows of its group.
         tied = ~fresh | ~np.append(fresh[1:], True)
-        key = rank[order] << 32
-        again = order[tied]
-        following = np.where(again + step < len(data), rank[np.minimum(again + step, len(data) - 1)], 0)
-        own = key[tied] | following
+        rows, again = rows[tied], again[tied]
+        if not len(rows):
+            return order
+        own = rank[again].astype(np.int64) << 32 | rank[np.minimum(again + step, len(data))] + 1
         sorting = np.argsort(own)
-        order[tied], key[tied] = again[sorting], own[sorting]
+        own, again = own[sorting], again[sorting]
+        order[rows] = again
         step *= 2
 
 
 def common_length(word: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """How many bytes the suffixes at ``a`` and ``b`` have in common."""
-    length, open_ = np.zeros(len(a), np.int64), np.arange(len(a))
-    padded = np.append(word, np.uint64(0))
-    while len(open_):
-        left, right = (padded[np.minimum(x[open_] + length[open_], len(word))] for x in (a, b))
-        different = left ^ right
-        same = different == 0
-        part = different[~same]
-        zeros = np.zeros(len(part), np.int64)
-        for bits in (32, 16, 8):
-            empty = (part >> np.uint64(64 - bits)) == 0
-            zeros += np.where(empty, bits // 8, 0)
-            part = np.where(empty, part << np.uint64(bits), part)
-        length[open_[~same]] += zeros
-        open_ = open_[same]
-        length[open_] += 8
-    return length
+    lengths, padded = np.zeros(len(a), np.int32), np.append(word, np.uint64(0))
+    for at in range(0, len(a), COMPARED):
+        length = lengths[at : at + COMPARED]
+        sides, open_ = [x[at : at + COMPARED] for x in (a, b)], np.arange(len(length))
+        while len(open_):
+            left, right = (padded[np.minimum(x[open_] + length[open_], len(word))] for x in sides)
+            different = left ^ right
+            same = different == 0
+            part = different[~same]
+            zeros = np.zeros(len(part), np.int32)
+            for bits in (32, 16, 8):
+                empty = (part >> np.uint64(64 - bits)) == 0
+                zeros += np.where(empty, np.int32(bits // 8), np.int32(0))
+                part = np.where(empty, part << np.uint64(bits), part)
+            length[open_[~same]] += zeros
+            open_ = open_[same]
+            length[open_] += 8
+    return lengths
 
 
 def match_lengths(data: np.ndarray) -> np.ndarray:
@@ -172,14 +182,14 @@ def match_lengths(data: np.ndarray) -> np.ndarray:
     before = data[order - 1].astype(np.int16)  # the Burrows-Wheeler transform; its runs are few in repetitive text
     before[order == 0] = -1
     turn = np.flatnonzero(before[1:] != before[:-1]) + 1
-    longest = np.zeros(len(data), np.int64)
+    longest, row = np.zeros(len(data), np.int32), np.arange(len(data), dtype=np.int32)
     # Matches with the row above are sampled at the first rows of runs, those with the row below at the last.
     for ends, others, outer in ((turn, turn - 1, order[0]), (turn - 1, turn, order[-1])):
-        known = np.full(len(data), -1, np.int64)
+        known = np.full(len(data), -1, np.int32)
         known[outer] = 0
         known[order[ends]] = common_length(word, order[ends], order[others])
-        at = np.maximum.accumulate(np.where(known >= 0, np.arange(len(data)), 0))
-        longest = np.maximum(longest, known[at] - (np.arange(len(data)) - at))
+        at = np.maximum.accumulate(np.where(known >= 0, row, 0))
+        longest = np.maximum(longest, known[at] - (row - at))
     return longest
 
 
@@ -306,16 +316,20 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     held = keyed.select("key", "text").join(wanted, F.col("key") == F.col("_wanted")).dropDuplicates(["key"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["row", "start", "place", "data", "copies", "anchor", "kinds"]
-        types = (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
         for batch in batches:
-            for row in (r for i in range(batch.num_rows) for r in batch.slice(i, 1).to_pylist()):
-                text = row["text"].encode()
-                own = zip(*((row["row"], p["start"], p["place"], text[p["start"] : p["start"] + p["run"] + length - 1], p["copies"], p["anchor"], p["kinds"]) for p in row["_passages"]), strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(own, types, strict=True)], names=names)
+            texts, lists = [t.encode() for t in batch.column("text").to_pylist()], batch.column("_passages")
+            text = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy(zero_copy_only=False))
+            passages = pa.Table.from_batches([pa.RecordBatch.from_struct_array(lists.flatten())])
+            passages = passages.append_column("row", batch.column("row").take(pa.array(text)))
+            for at in range(0, len(text), SHARD_PASSAGES):
+                part = passages.slice(at, SHARD_PASSAGES)
+                start, run = (part.column(c).to_pylist() for c in ("start", "run"))
+                data = [texts[i][a : a + n + length - 1] for i, a, n in zip(text[at : at + SHARD_PASSAGES], start, run, strict=True)]
+                part = part.append_column("data", pa.array(data, pa.binary())).select(["row", "start", "place", "data", "copies", "anchor", "kinds"])
+                yield from part.combine_chunks().to_batches()
 
     # Written once, whether or not some anchors need more steps, so that texts are read alike at any size.
-    pieces = materialize(held.mapInArrow(cut, "row long, start int, place int, data binary, copies long, anchor long, kinds long"))
+    pieces = materialize(held.mapInArrow(cut, "row long, start int, place short, data binary, copies long, anchor long, kinds long"))
     total, most = mixed.agg(F.count("*"), F.max("kinds")).first()
     marked = [whole]
     if (most or 0) > SHARD_PASSAGES:
